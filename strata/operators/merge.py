@@ -42,6 +42,7 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str]) -> DataFrame:
     """For each key, the values of the row greatest by ``order`` (NULL lowest)."""
-    packed = F.struct(*[F.col(o) for o in order], *[F.col(v) for v in values])
+    packed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+                      *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
+    return best.select(*keys, *[F.col(f"_best._v{i}").alias(v) for i, v in enumerate(values)])
