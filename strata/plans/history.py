@@ -200,14 +200,15 @@ def integrity_report(history: DataFrame) -> DataFrame:
     return out
 
 
-def history_integrity_check(spark: SparkSession, root: str,
-                            fail_on_violation: bool = True) -> DataFrame:
+def history_integrity_check(spark: SparkSession, root: str, fail_on_violation: bool = True,
+                            target: str | None = None) -> DataFrame:
     """Validate the history; fails when a check other than repeated_rows is violated.
 
-    The report has seven rows, so collecting it to decide is cheap.
+    The seven-row report is stored first (so a failed run still leaves it
+    for inspection), then read back to decide.
     """
     wh = Warehouse(spark, root)
-    report = integrity_report(wh.table(PRODUCT_HISTORY)).cache()
+    report = save(spark, integrity_report(wh.table(PRODUCT_HISTORY)), "integrity_report", target)
     bad = {r["check_name"]: r["violations"] for r in report.collect()
            if r["check_name"] != "repeated_rows" and r["violations"]}
     if bad and fail_on_violation:

@@ -25,8 +25,8 @@ RAW_TO_STAGING = [
     ("price", "price", "double"),
     ("category", "category", "string"),
     ("description", "description", "string"),
-    (F.col("rating").getField("rate"), "rating_rate", "double"),
-    (F.col("rating").getField("count"), "rating_count", "int"),
+    ("rating.rate", "rating_rate", "double"),
+    ("rating.count", "rating_count", "int"),
 ]
 
 
