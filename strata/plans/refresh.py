@@ -28,6 +28,7 @@ from strata.plans.stats import DAILY_STATS_COLUMNS, merge_daily_stats, version_d
 from strata.plans.steps import (daily_stats, raw_day_to_staging as upsert_raw_day, snapshot,
                                 snapshot_source, summary, utc)
 from strata.operators.aggregates import category_stats
+from strata.plans.replay import ReplayLog, replay
 from strata.session import fresh_path, path_exists, touch
 from strata.sources.raw import landed_days, read_raw_day
 from strata.sources.sinks import write_table
@@ -166,42 +167,77 @@ def replayed_history(state: ReplayState, base: DataFrame, days: list[str]) -> Da
             .unionByName(state.read(done[-1], "open").select(*HISTORY_COLUMNS)))
 
 
-def catch_up_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Replay all landed days through staging, history and daily statistics.
+def _replay_inputs(spark: SparkSession, root: str):
+    wh = Warehouse(spark, root)
+    raw = wh.table(RAW_PRODUCTS)
+    days = landed_days(raw)
+    missing = _calendar_gaps(days)
+    if missing:
+        log.warning("replay: days never landed, skipped: %s", ", ".join(missing))
+    staging = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY),
+                                               *STAGING_COLUMNS[1:])
+    history = distinct_versions(wh.table(PRODUCT_HISTORY)).select(*HISTORY_COLUMNS)
+    return wh, raw, days, staging, history
+
 
-    Resumable (see :func:`replay_days`); returns the accumulated daily
-    statistics and writes the final staging, history and summary next to
-    the per-day commits.
+def catch_up_refresh(spark: SparkSession, root: str, state_dir: str | None = None,
+                     days_per_job: int | None = None, method: str = "single_plan") -> DataFrame:
+    """Replay every landed day in date order; return the accumulated daily statistics.
+
+    Each day's staging, history and statistics are committed on their own,
+    and a rerun with the same ``state_dir`` resumes at the first
+    uncommitted day.  ``method="single_plan"`` computes the remaining days
+    in one plan (see :mod:`strata.plans.replay`); ``"day_by_day"`` runs the
+    daily steps one day after another.  Days never landed are reported and
+    skipped.  The final staging, history and summary are written too.
     """
-    wh = Warehouse(spark, root)
-    state, days = replay_days(spark, root, state_dir)
-    done = _committed_days(state, days)
-    if not done:
+    state_dir = state_dir or fresh_path(spark, "catch-up")
+    if method == "day_by_day":
+        return _catch_up_day_by_day(spark, root, state_dir)
+    wh, raw, days, staging, history = _replay_inputs(spark, root)
+    replay_log = ReplayLog(spark, state_dir)
+    staging, history = replay(spark, replay_log, staging, history, raw, days, days_per_job)
+    stats = replay_log.read("daily_stats", days)
+    if stats is None:
         return spark.createDataFrame([], DAILY_STATS_SCHEMA)
-    accumulated = state.read_days(done, "daily_stats")
-    final = f"{state.folder}/final"
+    final = f"{state_dir}/final"
     if not path_exists(spark, f"{final}/_COMMITTED"):
-        history = replayed_history(state, distinct_versions(wh.table(PRODUCT_HISTORY)), days)
-        write_table(state.read(done[-1], "staging"), f"{final}/staging", mode="overwrite")
+        write_table(staging, f"{final}/staging", mode="overwrite")
         write_table(history, f"{final}/history", mode="overwrite")
-        write_table(summary(spark.read.parquet(f"{final}/history"), utc(done[-1], 4))
+        write_table(summary(spark.read.parquet(f"{final}/history"), utc(days[-1], 4))
                     .select(*SUMMARY_COLUMNS), f"{final}/summary", mode="overwrite")
-        write_table(accumulated.select(*DAILY_STATS_COLUMNS), f"{final}/daily_stats",
-                    mode="overwrite")
+        write_table(stats.select(*DAILY_STATS_COLUMNS), f"{final}/daily_stats", mode="overwrite")
         touch(spark, f"{final}/_COMMITTED")
     return spark.read.parquet(f"{final}/daily_stats")
 
 
-def rebuild_history_from_raw(spark: SparkSession, root: str,
-                             state_dir: str | None = None) -> DataFrame:
+def rebuild_history_from_raw(spark: SparkSession, root: str, state_dir: str | None = None,
+                             days_per_job: int | None = None,
+                             method: str = "single_plan") -> DataFrame:
     """The type-2 history the daily runs would have built from all landed raw days.
 
-    Shares the resumable per-day replay of :func:`catch_up_refresh`.
+    Shares the resumable replay of :func:`catch_up_refresh`.
     """
+    state_dir = state_dir or fresh_path(spark, "rebuild-history")
+    if method == "day_by_day":
+        wh = Warehouse(spark, root)
+        state, days = replay_days(spark, root, state_dir)
+        history = replayed_history(state, distinct_versions(wh.table(PRODUCT_HISTORY)), days)
+    else:
+        wh, raw, days, staging, history = _replay_inputs(spark, root)
+        _, history = replay(spark, ReplayLog(spark, state_dir), staging, history, raw, days,
+                            days_per_job)
+    return save(spark, history.select(*HISTORY_COLUMNS), "history",
+                f"{state_dir}/rebuilt_history")
+
+
+def _catch_up_day_by_day(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     wh = Warehouse(spark, root)
     state, days = replay_days(spark, root, state_dir)
-    history = replayed_history(state, distinct_versions(wh.table(PRODUCT_HISTORY)), days)
-    return save(spark, history, "history", f"{state.folder}/rebuilt_history")
+    done = _committed_days(state, days)
+    if not done:
+        return spark.createDataFrame([], DAILY_STATS_SCHEMA)
+    return state.read_days(done, "daily_stats").select(*DAILY_STATS_COLUMNS)
 
 
 # Fill values for NULLs in serving tables, whose columns are not nullable.
