@@ -127,11 +127,14 @@ def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
 class ReplayLog:
     """Per-day outputs and commit markers of one replay, in a state folder.
 
-        <folder>/staging_delta/day=<d>   survivors applied on day d
-        <folder>/opened/day=<d>          versions opened on day d
-        <folder>/closes/day=<d>          versions closed on day d
-        <folder>/daily_stats/day=<d>     statistics of day d
-        <folder>/commits/<d>             marker: day d is complete
+        <folder>/staging_delta/chunk=<last>   survivors applied, with their day
+        <folder>/opened/chunk=<last>          versions opened, with their day
+        <folder>/closes/chunk=<last>          versions closed, with their day
+        <folder>/daily_stats/chunk=<last>     statistics, with their day
+        <folder>/commits/<d>                  marker: day d is complete
+
+    Rows of a day count only once its marker exists, so the remains of a
+    chunk that stopped half-written are ignored and replaced on restart.
     """
 
     PARTS = ("staging_delta", "opened", "closes", "daily_stats")
@@ -145,16 +148,15 @@ class ReplayLog:
     def write(self, outputs: ReplayOutputs, days: list[str]) -> None:
         for part in self.PARTS:
             df = getattr(outputs, part)
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(f"{self.folder}/{part}"))
+            df.write.mode("overwrite").parquet(f"{self.folder}/{part}/chunk={days[-1]}")
         for day in days:
             touch(self.spark, f"{self.folder}/commits/{day}")
 
     def read(self, part: str, days: list[str]) -> DataFrame | None:
         if not days or not path_exists(self.spark, f"{self.folder}/{part}"):
             return None
-        df = self.spark.read.parquet(f"{self.folder}/{part}")
-        return df.where(F.col("day").cast("string").isin(days))
+        df = self.spark.read.parquet(f"{self.folder}/{part}").drop("chunk")
+        return df.where(F.col("day").isin(days))
 
 
 def state_after(log: ReplayLog, staging: DataFrame, history: DataFrame,
