@@ -8,6 +8,7 @@ from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_EXTRA_MEMBERS, K
                             PRICE_CORRECTIONS, RAW_COLUMNS, RAW_PRODUCTS, STAGING_COLUMNS,
                             UPSERT_COMPARED)
 from strata.functions import iso_utc_text, same_values
+from strata.operators.dedupe import dedupe_by_key
 from strata.operators.merge import latest_per_key, upsert
 from strata.operators.projection import lookup_key, stamp_batch
 from strata.plans.common import Warehouse, day, instant, log, save
@@ -135,13 +136,10 @@ def latest_landed_rows(cast_rows: DataFrame) -> DataFrame:
     Ordering by ``dt`` first and then by the day's survivor order picks the
     same row as deduplicating each day and keeping the latest day.
     """
-    rows = cast_rows.where(F.col(KEY).isNotNull())
-    order = [F.col("dt")] + survivor_order()
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in STAGING_COLUMNS[1:-1]])
-    best = rows.groupBy(KEY).agg(F.max(packed).alias("_b"))
-    return best.select(KEY, *[F.col(f"_b.{c}").alias(c) for c in STAGING_COLUMNS[1:-1]],
-                       F.col("_b._o0").alias("dt"))
+    rows = cast_rows.where(F.col(KEY).isNotNull()).select(KEY, *STAGING_COLUMNS[1:-1],
+                                                          "ingested_at", "dt")
+    best = dedupe_by_key(rows, [KEY], ["dt"] + survivor_order())
+    return best.select(KEY, *STAGING_COLUMNS[1:-1], "dt")
 
 
 def bulk_upsert_staging(spark: SparkSession, root: str,

@@ -53,13 +53,12 @@ def cast_raw(raw: DataFrame) -> DataFrame:
     return cast_and_rename(raw, RAW_TO_STAGING, carry=["ingested_at", "dt"])
 
 
-def survivor_order() -> list[Column]:
+def survivor_order() -> list[Column | str]:
     """Which of a product's rows in one day wins: latest landing, then
     highest price, greatest title, greatest description (NULL lowest; text
     by code point), then the remaining columns so reruns always agree."""
-    return [parse_instant(F.col("ingested_at")), F.col("ingested_at"), F.col("price"),
-            F.col("title"), F.col("description"), F.col("category"),
-            F.col("rating_rate"), F.col("rating_count")]
+    return [parse_instant(F.col("ingested_at")), "ingested_at", "price", "title",
+            "description", "category", "rating_rate", "rating_count"]
 
 
 def day_survivors(cast_rows: DataFrame) -> DataFrame:

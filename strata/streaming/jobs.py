@@ -95,7 +95,7 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
 
 def _arrival_order():
     """Greatest wins: latest landing, then latest day, then the day's survivor order."""
-    return [parse_instant(F.col("ingested_at")), F.col("dt")] + survivor_order()[1:]
+    return [parse_instant(F.col("ingested_at")), "dt"] + survivor_order()[1:]
 
 
 def _best_rows(rows: DataFrame) -> DataFrame:
