@@ -25,8 +25,15 @@ def _ts(at: datetime | str | Column) -> Column:
     return F.lit(at).cast("timestamp")
 
 
-def distinct_versions(history: DataFrame) -> DataFrame:
-    """Each stored row once: a repeated export's copies collapse."""
+def distinct_versions(history: DataFrame, key: str | None = None) -> DataFrame:
+    """Each stored row once: a repeated export's copies collapse.
+
+    With ``key`` the rows are hash-partitioned by it first, so the
+    deduplication and a following join or window on the key share one
+    shuffle.
+    """
+    if key is not None:
+        history = history.repartition(key)
     return history.dropDuplicates()
 
 

@@ -86,7 +86,7 @@ def snapshot_source(staging: DataFrame) -> DataFrame:
 
 def snapshot(history: DataFrame, staging: DataFrame, at) -> DataFrame:
     """History after snapshotting staging at ``at`` (copies taken once)."""
-    return scd2_apply(distinct_versions(history), snapshot_source(staging), KEY, TRACKED, at)
+    return scd2_apply(distinct_versions(history, KEY), snapshot_source(staging), KEY, TRACKED, at)
 
 
 def daily_stats(staging: DataFrame, agg_date) -> DataFrame:
