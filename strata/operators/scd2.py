@@ -101,9 +101,15 @@ def scd2_apply(history: DataFrame, source: DataFrame, key: str,
     o_present = F.col("_o").isNotNull()
     s_present = F.col("_s").isNotNull()
     differs = ~same_values([F.col(c) for c in tracked], [F.col(f"_s_{c}") for c in tracked])
-    changed = o_present & s_present & differs
-    opens = s_present & (~o_present | differs)
-
+    # A key whose stored history holds several open versions changes when any
+    # of them differs; then all of them close and one version opens.  The
+    # windows run on the join key, so they reuse the join's partitioning.
+    per_key = Window.partitionBy(F.coalesce(F.col(key), F.col(f"_s_{key}")))
+    any_differs = F.max(F.coalesce(o_present & s_present & differs, F.lit(False))).over(per_key)
+    first_of_key = F.row_number().over(per_key.orderBy(F.col("scd_id").asc_nulls_first())) == 1
+    j = j.withColumn("_changed", any_differs).withColumn("_first", first_of_key)
+    changed = o_present & s_present & F.col("_changed")
+    opens = s_present & F.col("_first") & (~o_present | F.col("_changed"))
     closing_to = F.when(F.col("valid_from") >= t,
                         F.raise_error(F.concat(F.lit("snapshot time is not after the open "
                                                      "version's start for key "),

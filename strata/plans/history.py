@@ -49,7 +49,7 @@ def snapshot_product_history(spark: SparkSession, root: str, at="2026-02-15 03:0
 def scd2_initial_load(spark: SparkSession, root: str, at="2026-02-15 03:00:00") -> DataFrame:
     """A new history: each staging product opens one version at ``at``."""
     wh = Warehouse(spark, root)
-    source = snapshot_source(wh.table(CATALOG_CURRENT)).select(*STAGING_COLUMNS)
+    source = wh.table(CATALOG_CURRENT).where(F.col(KEY).isNotNull()).select(*STAGING_COLUMNS)
     return scd2_init(source, KEY, instant(at)).select(*HISTORY_COLUMNS)
 
 

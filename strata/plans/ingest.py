@@ -206,14 +206,17 @@ def staging_upsert_audit(spark: SparkSession, root: str, ds="2026-02-15") -> Dat
     staging = wh.table(CATALOG_CURRENT)
     cur = staging.where(F.col(KEY).isNotNull()).select(
         F.col(KEY).alias("_k"), *[F.col(c).alias(f"_c_{c}") for c in UPSERT_COMPARED])
-    matched = survivors.join(cur, F.col(KEY) == F.col("_k"), "left")
     same = same_values([F.col(c) for c in UPSERT_COMPARED],
                        [F.col(f"_c_{c}") for c in UPSERT_COMPARED])
+    # A survivor counts once even when staging repeats its product id.
+    matched = (survivors.join(cur, F.col(KEY) == F.col("_k"), "left").groupBy(KEY)
+               .agg(F.max(F.col("_k").isNotNull()).alias("_hit"),
+                    F.max(F.col("_k").isNotNull() & ~same).alias("_differs")))
     labels = [
         cast_rows.select(F.when(F.col(KEY).isNull(), "rejected")
                          .otherwise("day_row").alias("kind")),
-        matched.select(F.when(F.col("_k").isNull(), "inserted")
-                       .when(same, "touched").otherwise("updated").alias("kind")),
+        matched.select(F.when(~F.col("_hit"), "inserted")
+                       .when(F.col("_differs"), "updated").otherwise("touched").alias("kind")),
         staging.join(survivors.select(KEY), KEY, "left_anti").select(F.lit("untouched").alias("kind")),
     ]
     kinds = labels[0].unionByName(labels[1]).unionByName(labels[2])

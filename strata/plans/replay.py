@@ -29,9 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from strata.catalog import HISTORY_COLUMNS, KEY, STAGING_COLUMNS, TRACKED
 from strata.functions import same_values, scd_id
 from strata.operators.aggregates import category_stats
-from strata.operators.dedupe import dedupe_by_key
 from strata.operators.merge import upsert
-from strata.plans.steps import cast_raw, day_survivors
+from strata.plans.steps import cast_raw, day_survivors, snapshot_source
 from strata.session import path_exists, touch
 
 DAILY = ["category", "agg_date", "product_count", "avg_price", "min_price", "max_price",
@@ -62,27 +61,27 @@ def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
 
     # Snapshot states per product: the starting staging row on the first day
     # (one per product), then each day's survivor; a survivor wins its day.
-    start = (staging.where(F.col(KEY).isNotNull())
+    start = (snapshot_source(staging)
              .select(*STAGING_COLUMNS, F.lit(first_day).alias("day"), F.lit(0).alias("_prio")))
     states = start.unionByName(surv.select(*STAGING_COLUMNS, F.col("dt").alias("day"),
                                            F.lit(1).alias("_prio")))
     states = states.repartition(KEY)
-    same_day = Window.partitionBy(KEY, "day").orderBy(
-        F.col("_prio").desc(), *[F.col(c).desc_nulls_last() for c in STAGING_COLUMNS[1:]])
+    same_day = Window.partitionBy(KEY, "day").orderBy(F.col("_prio").desc())
     states = states.withColumn("_r", F.row_number().over(same_day)).where(F.col("_r") == 1)
 
-    o = dedupe_by_key(open_versions, [KEY], [F.col("valid_from"), F.col("scd_id")])
-    o = o.select(F.col(KEY).cast("int").alias(KEY),
-                             *[F.col(c).alias(f"_o_{c}") for c in TRACKED],
-                             F.col("scd_id").alias("_o_scd_id"),
-                             F.col("valid_from").alias("_o_valid_from"))
+    # Open versions per product: normally one.  When a dirty history holds
+    # several that disagree, the product counts as changed on its first day.
+    tracked = F.struct(*[F.col(c) for c in TRACKED])
+    o = (open_versions.groupBy(F.col(KEY).cast("int").alias(KEY))
+         .agg(F.min(tracked).alias("_o_min"), F.max(tracked).alias("_o_max")))
     by_day = Window.partitionBy(KEY).orderBy("day")
     j = (states.join(o, KEY, "left")
          .withColumn("_n", F.row_number().over(by_day)))
     first = F.col("_n") == 1
-    prev = [F.when(first, F.col(f"_o_{c}")).otherwise(F.lag(c).over(by_day)) for c in TRACKED]
-    has_prev = ~first | F.col("_o_scd_id").isNotNull()
-    opens = ~has_prev | ~same_values([F.col(c) for c in TRACKED], prev)
+    prev = [F.when(first, F.col(f"_o_max.{c}")).otherwise(F.lag(c).over(by_day)) for c in TRACKED]
+    has_prev = ~first | F.col("_o_max").isNotNull()
+    mixed = first & F.col("_o_max").isNotNull() & ~F.col("_o_min").eqNullSafe(F.col("_o_max"))
+    opens = ~has_prev | mixed | ~same_values([F.col(c) for c in TRACKED], prev)
     flagged = j.withColumn("_opens", opens).where(F.col("_opens")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -98,11 +97,14 @@ def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
     own_close = chained.where(F.col("_next_day").isNotNull()).select(
         scd_id(F.col(KEY), valid_from).alias("scd_id"),
         _at(F.col("_next_day"), "03:00:00").alias("valid_to"), F.col("_next_day").alias("day"))
-    guard = F.when(valid_from <= F.col("_o_valid_from"), F.raise_error(F.concat(
+    first_open = chained.where(F.col("_k") == 1).select(
+        KEY, valid_from.alias("_first_from"), F.col("day").alias("_first_day"))
+    starting = open_versions.select(F.col(KEY).cast("int").alias(KEY), "scd_id", "valid_from")
+    guard = F.when(F.col("_first_from") <= F.col("valid_from"), F.raise_error(F.concat(
         F.lit("snapshot time is not after the open version's start for key "),
-        F.col(KEY).cast("string")))).otherwise(valid_from)
-    start_close = chained.where((F.col("_k") == 1) & F.col("_o_scd_id").isNotNull()).select(
-        F.col("_o_scd_id").alias("scd_id"), guard.alias("valid_to"), "day")
+        F.col(KEY).cast("string")))).otherwise(F.col("_first_from"))
+    start_close = starting.join(first_open, KEY).select(
+        "scd_id", guard.alias("valid_to"), F.col("_first_day").alias("day"))
     closes = own_close.unionByName(start_close)
 
     # Daily statistics: every staging row, NULL ids and repeated keys included,

@@ -1,3 +1,4 @@
+-- When staging repeats a product id, the row a snapshot would read stands for it.
 SELECT s.product_id,
        CASE WHEN o.product_id IS NULL THEN 'new'
             WHEN len(list_filter([CASE WHEN s.title IS DISTINCT FROM o.title THEN 'title' END,
@@ -12,5 +13,9 @@ SELECT s.product_id,
                     CASE WHEN s.rating_rate IS DISTINCT FROM o.rating_rate THEN 'rating_rate' END,
                     CASE WHEN s.rating_count IS DISTINCT FROM o.rating_count THEN 'rating_count' END],
                    lambda x: x IS NOT NULL) END AS changed_columns
-FROM (SELECT * FROM catalog_current WHERE product_id IS NOT NULL) s
+FROM (SELECT * EXCLUDE (src_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY stg_updated_at DESC, price DESC NULLS LAST,
+               title DESC NULLS LAST, description DESC NULLS LAST, category DESC NULLS LAST,
+               rating_rate DESC NULLS LAST, rating_count DESC NULLS LAST) AS src_rank
+    FROM catalog_current WHERE product_id IS NOT NULL) ranked WHERE src_rank = 1) s
 LEFT JOIN (SELECT DISTINCT product_id, scd_id, title, price, category, rating_rate, rating_count FROM product_history WHERE valid_to IS NULL) o ON s.product_id = o.product_id

@@ -19,19 +19,22 @@ FROM raw_products) c
 ) s
 WHERE rn = 1) s WHERE dt = '2026-02-15'),
 m AS (
-    SELECT s.*, c.product_id AS cid,
-           (s.title IS NOT DISTINCT FROM c.title AND s.price IS NOT DISTINCT FROM c.price
-            AND s.category IS NOT DISTINCT FROM c.category AND s.description IS NOT DISTINCT FROM c.description
-            AND s.rating_rate IS NOT DISTINCT FROM c.rating_rate
-            AND s.rating_count IS NOT DISTINCT FROM c.rating_count) AS same
+    SELECT s.product_id, bool_or(c.product_id IS NOT NULL) AS matched,
+           bool_or(c.product_id IS NOT NULL AND NOT
+               (s.title IS NOT DISTINCT FROM c.title AND s.price IS NOT DISTINCT FROM c.price
+                AND s.category IS NOT DISTINCT FROM c.category
+                AND s.description IS NOT DISTINCT FROM c.description
+                AND s.rating_rate IS NOT DISTINCT FROM c.rating_rate
+                AND s.rating_count IS NOT DISTINCT FROM c.rating_count)) AS differs
     FROM surv s LEFT JOIN (SELECT * FROM catalog_current WHERE product_id IS NOT NULL) c
       ON s.product_id = c.product_id
+    GROUP BY s.product_id
 )
 SELECT '2026-02-15' AS ds,
        (SELECT count(*) FROM day WHERE product_id IS NULL) AS rejected,
        (SELECT count(*) FROM day WHERE product_id IS NOT NULL) - (SELECT count(*) FROM surv) AS duplicates_dropped,
-       (SELECT count(*) FROM m WHERE cid IS NULL) AS inserted,
-       (SELECT count(*) FROM m WHERE cid IS NOT NULL AND NOT same) AS updated,
-       (SELECT count(*) FROM m WHERE cid IS NOT NULL AND same) AS touched,
+       (SELECT count(*) FROM m WHERE NOT matched) AS inserted,
+       (SELECT count(*) FROM m WHERE matched AND differs) AS updated,
+       (SELECT count(*) FROM m WHERE matched AND NOT differs) AS touched,
        (SELECT count(*) FROM catalog_current c
          WHERE c.product_id IS NULL OR c.product_id NOT IN (SELECT product_id FROM surv)) AS untouched

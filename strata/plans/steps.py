@@ -79,9 +79,21 @@ def raw_day_to_staging(staging: DataFrame, day_raw: DataFrame, at) -> DataFrame:
     return upsert_day(staging, day_survivors(cast_raw(day_raw)), at)
 
 
+# Which staging row a snapshot reads when staging repeats a product id:
+# latest load, then highest price, greatest title, description, category,
+# rating rate and rating count (NULL lowest).
+SOURCE_ORDER = ["stg_updated_at", "price", "title", "description", "category", "rating_rate",
+                "rating_count"]
+
+
 def snapshot_source(staging: DataFrame) -> DataFrame:
-    """Staging rows a history snapshot reads: those with a product id."""
-    return staging.where(F.col(KEY).isNotNull())
+    """Staging rows a history snapshot reads: one per non-NULL product id.
+
+    Grouping by the product id partitions the rows by it, so the
+    snapshot's join on the id reuses this shuffle.
+    """
+    rows = staging.where(F.col(KEY).isNotNull())
+    return dedupe_by_key(rows, [KEY], SOURCE_ORDER)
 
 
 def snapshot(history: DataFrame, staging: DataFrame, at) -> DataFrame:

@@ -90,7 +90,8 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
             *FEED_EXTRA_MEMBERS, "ingested_at", "dt"]
     if landed is None:
         return spark.createDataFrame([], "id bigint").limit(0)
-    return landed.select(*cols)
+    # dt comes back as a partition folder name; keep it as the day's text.
+    return landed.withColumn("dt", F.col("dt").cast("string")).select(*cols)
 
 
 def _arrival_order():
