@@ -103,11 +103,14 @@ def repair_history_duplicates(spark: SparkSession, root: str,
 
 
 def incremental_history_export(spark: SparkSession, root: str, since="2026-02-01 00:00:00",
-                               until="2026-02-15 00:00:00") -> DataFrame:
+                               until="2026-02-15 00:00:00", serving: str | None = None,
+                               serving_target: str | None = None) -> DataFrame:
     """History rows opened or closed in (since, until], tagged ``open`` or ``close``.
 
     Replacing the serving rows with the same scd_id by these rows brings a
-    copy taken at ``since`` up to date as of ``until``.
+    copy taken at ``since`` up to date as of ``until``; given the stored
+    serving copy ``serving``, the refreshed copy is written to
+    ``serving_target`` (a fresh location by default).
     """
     lo = F.lit(instant(since)).cast("timestamp")
     hi = F.lit(instant(until)).cast("timestamp")
@@ -115,9 +118,12 @@ def incremental_history_export(spark: SparkSession, root: str, since="2026-02-01
     h = wh.table(PRODUCT_HISTORY)
     opened = (F.col("valid_from") > lo) & (F.col("valid_from") <= hi)
     closed = (F.col("valid_to") > lo) & (F.col("valid_to") <= hi)
-    rows = distinct_versions(h.where(opened | closed))
-    return rows.select(*HISTORY_COLUMNS,
-                       F.when(opened, "open").otherwise("close").alias("op"))
+    rows = distinct_versions(h.where(opened | closed)).select(
+        *HISTORY_COLUMNS, F.when(opened, "open").otherwise("close").alias("op"))
+    if serving is not None:
+        refreshed = upsert_by_scd_id(spark.read.parquet(serving), rows)
+        save(spark, refreshed, "serving_history", serving_target, sort_by=[KEY, "valid_from"])
+    return rows
 
 
 def upsert_by_scd_id(serving: DataFrame, changes: DataFrame) -> DataFrame:

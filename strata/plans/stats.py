@@ -95,13 +95,23 @@ def version_days(history: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def backfill_daily_stats_from_history(spark: SparkSession, root: str, start="2026-01-01",
-                                      end="2026-02-14") -> DataFrame:
-    """Daily category statistics for past days from the versions valid at each day's end."""
+                                      end="2026-02-14", daily_stats_table: str | None = None,
+                                      target: str | None = None) -> DataFrame:
+    """Daily category statistics for past days from the versions valid at each day's end.
+
+    Given the stored statistics table ``daily_stats_table``, the backfilled
+    rows are merged into it by (category, agg_date) and the merged table is
+    written to ``target`` (a fresh location by default).
+    """
     wh = Warehouse(spark, root)
     versions = distinct_versions(wh.table(PRODUCT_HISTORY)).select(
-        "category", "price", "rating_rate", "valid_from", "valid_to")
+        "scd_id", "category", "price", "rating_rate", "valid_from", "valid_to")
     rows = version_days(versions, day(start), day(end))
-    return category_stats(rows, ["category", "agg_date"]).select(*DAILY_STATS_COLUMNS)
+    stats = category_stats(rows, ["category", "agg_date"]).select(*DAILY_STATS_COLUMNS)
+    if daily_stats_table is not None:
+        merged = merge_daily_stats(spark.read.parquet(daily_stats_table), stats)
+        save(spark, merged, "daily_stats", target, sort_by=["agg_date", "category"])
+    return stats
 
 
 def feed_daily_category_stats(spark: SparkSession, root: str) -> DataFrame:

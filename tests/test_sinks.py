@@ -67,3 +67,24 @@ def test_quantiles_are_prices_of_the_group_near_the_exact_rank(spark, data_root)
             ranks = [i + 1 for i, p in enumerate(prices) if p == value]
             target = math.ceil(level * n)
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_incremental_export_brings_an_old_copy_up_to_date(spark, data_root, tmp_path):
+    from strata.plans.history import incremental_history_export
+    from strata.operators.scd2 import distinct_versions, versions_valid_at
+    folder = f"{data_root}/sf0.01"
+    history = distinct_versions(spark.read.parquet(f"{folder}/product_history.parquet"))
+    since, until = "2026-02-01 00:00:00", "2026-02-15 00:00:00"
+    old = history.where(F.col("valid_from") <= F.lit(since).cast("timestamp")).withColumn(
+        "valid_to", F.when(F.col("valid_to") > F.lit(since).cast("timestamp"), None)
+        .otherwise(F.col("valid_to")))
+    old.write.parquet(str(tmp_path / "old"))
+    target = str(tmp_path / "new")
+    incremental_history_export(spark, folder, since, until, serving=str(tmp_path / "old"),
+                               serving_target=target)
+    cut = F.lit(until).cast("timestamp")
+    expected = history.where(F.col("valid_from") <= cut).withColumn(
+        "valid_to", F.when(F.col("valid_to") > cut, None).otherwise(F.col("valid_to")))
+    got = spark.read.parquet(target)
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    assert expected.select(*got.columns).exceptAll(got).count() == 0
