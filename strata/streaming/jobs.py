@@ -10,7 +10,7 @@ result does not depend on how arrivals are grouped into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_EXTRA_MEMBERS, HISTORY_COLUMNS,
                             KEY, PRODUCT_HISTORY, RAW_PRODUCTS, STAGING_COLUMNS, TRACKED)
@@ -24,7 +24,7 @@ from strata.plans.steps import cast_raw, day_survivors, snapshot_source, survivo
 from strata.session import _fs_path, ensure_utc, fresh_path
 from strata.sources import feed
 from strata.sources.tables import table_path
-from strata.streaming.state import EpochStore, run_until_caught_up
+from strata.streaming.state import DayPartitionedStore, EpochStore, run_until_caught_up
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -172,35 +172,33 @@ def stream_feed_category_stats(spark: SparkSession, root: str, state_dir: str |
                                ) -> DataFrame:
     """Per-day, per-category feed statistics kept current as raw rows arrive.
 
-    State is the surviving row per (dt, product); a batch merges its rows
-    into the survivors of the days it touches and recomputes only those
-    days' statistics, so late rows update their own day and a restart
-    does not count anything twice.
+    State is the surviving row per (dt, product), stored per day.  A batch
+    merges its rows into the survivors of the days it touches and
+    recomputes only those days' statistics, so late rows update their own
+    day, untouched days are not rewritten, and a restart does not count
+    anything twice.
     """
     state_dir = _state_dir(spark, "stream-feed-stats", state_dir)
-    survivors_store = EpochStore(spark, f"{state_dir}/survivors")
-    stats_store = EpochStore(spark, f"{state_dir}/stats")
+    survivors_store = DayPartitionedStore(spark, f"{state_dir}/survivors")
+    stats_store = DayPartitionedStore(spark, f"{state_dir}/stats")
+    survivor_schema = T.StructType([f for f in _survivor_fields() if f.name != "dt"])
+    stats_schema = T.StructType([T.StructField(n, t) for n, t in STATS_FIELDS])
 
     def process(batch: DataFrame, epoch: int) -> None:
         rows = cast_raw(batch)
-        touched = rows.select("dt").distinct()
-        previous = survivors_store.latest_before(epoch)
-        merged = rows if previous is None else rows.unionByName(
-            previous.select(*rows.columns))
-        survivors = day_survivors(merged)
-        survivors_store.write(survivors, epoch)
-        fresh = survivors_store.latest_before(epoch + 1).join(F.broadcast(touched), "dt",
-                                                              "left_semi")
-        stats = category_stats(fresh, ["dt", "category"])
-        old = stats_store.latest_before(epoch)
-        if old is not None:
-            stats = old.join(F.broadcast(touched), "dt", "left_anti").unionByName(
-                stats.select(*old.columns))
-        stats_store.write(stats, epoch)
+        # The days of one batch: bounded by the calendar, so collected.
+        days = [r[0] for r in rows.select("dt").distinct().collect() if r[0] is not None]
+        if not days:
+            return
+        previous = survivors_store.read_days(survivor_schema, days, before=epoch)
+        merged = rows if previous is None else rows.unionByName(previous.select(*rows.columns))
+        survivors_store.write(day_survivors(merged), epoch, partition_by=["dt"])
+        fresh = survivors_store.read_days(survivor_schema, days, before=epoch + 1)
+        stats_store.write(category_stats(fresh, ["dt", "category"]), epoch, partition_by=["dt"])
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_feed_category_stats",
                         process, f"{state_dir}/checkpoint")
-    result = stats_store.latest_before()
+    result = stats_store.read_days(stats_schema)
     cols = ["dt", "category", "product_count", "avg_price", "min_price", "max_price",
             "avg_rating"]
     if result is None:
@@ -208,6 +206,20 @@ def stream_feed_category_stats(spark: SparkSession, root: str, state_dir: str |
     return result.select(*cols)
 
 
+STATS_FIELDS = [("category", T.StringType()), ("product_count", T.LongType()),
+                ("avg_price", T.DoubleType()), ("min_price", T.DoubleType()),
+                ("max_price", T.DoubleType()), ("avg_rating", T.DoubleType())]
+
+
+def _survivor_fields():
+    return [T.StructField("product_id", T.IntegerType()), T.StructField("title", T.StringType()),
+            T.StructField("price", T.DoubleType()), T.StructField("category", T.StringType()),
+            T.StructField("description", T.StringType()),
+            T.StructField("rating_rate", T.DoubleType()),
+            T.StructField("rating_count", T.IntegerType()),
+            T.StructField("ingested_at", T.StringType()), T.StructField("dt", T.StringType())]
+
+
 def _complete_aggregate(spark: SparkSession, stream_agg: DataFrame, name: str,
                         state_dir: str) -> DataFrame:
     """Run a streaming aggregation in complete mode, keeping the latest result."""

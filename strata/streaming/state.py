@@ -53,6 +53,46 @@ class EpochStore:
         writer.parquet(self.path(epoch))
 
 
+class DayPartitionedStore(EpochStore):
+    """Epoch-keyed state partitioned by day: a batch rewrites only its days.
+
+    ``<root>/epoch=<n>/dt=<day>`` holds the state of ``day`` as of batch n;
+    the current state of a day is its folder in the newest complete epoch
+    that wrote it.  A batch therefore costs the size of the days it
+    touches, not of everything seen so far.
+    """
+
+    def latest_paths(self, days: list[str] | None = None,
+                     before: int | None = None) -> dict[str, str]:
+        fs, _ = _fs_path(self.spark, self.root)
+        chosen: dict[str, str] = {}
+        for epoch in self.epochs():
+            if before is not None and epoch >= before:
+                continue
+            _, p = _fs_path(self.spark, self.path(epoch))
+            for status in fs.listStatus(p):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("dt="):
+                    day = name[3:]
+                    if days is None or day in days:
+                        chosen[day] = f"{self.path(epoch)}/{name}"
+        return chosen
+
+    def read_days(self, schema, days: list[str] | None = None,
+                  before: int | None = None) -> DataFrame | None:
+        """Current rows of ``days`` (all days when None), with ``dt`` as text."""
+        from pyspark.sql import functions as F
+        paths = self.latest_paths(days, before)
+        if not paths:
+            return None
+        parts = [self.spark.read.schema(schema).parquet(path).withColumn("dt", F.lit(day))
+                 for day, path in sorted(paths.items())]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+
 def run_until_caught_up(spark: SparkSession, stream: DataFrame, name: str,
                         process: Callable[[DataFrame, int], None],
                         checkpoint: str | None = None) -> str:
