@@ -79,47 +79,40 @@ def scd2_changes(history_open: DataFrame, source: DataFrame, key: str,
 
 def scd2_apply(history: DataFrame, source: DataFrame, key: str,
                tracked: Sequence[str], at) -> DataFrame:
-    """Apply one snapshot of ``source`` taken at ``at`` to the history.
+    """Apply one snapshot of ``source`` (one row per key) taken at ``at``.
 
     Per source key: with no open version a version opens; if the open
     version differs on a tracked column it closes at ``at`` and a version
     opens; otherwise nothing changes and untracked columns keep their old
-    values.  Open versions of keys missing from the source stay open.  The
-    job fails when ``at`` is not after the start of a version it closes.
-
-    One full outer join of open versions with the source produces both the
-    (possibly closed) old row and the new row of each key in a single pass.
+    values.  Open versions of keys missing from the source stay open.  A
+    dirty history holding several open versions of a key counts as changed
+    when any of them differs; all of them close and one version opens.
+    The job fails when ``at`` is not after the start of a version it closes.
+
+    Closed versions pass through untouched.  Open versions are summarised
+    per key (min and max of the tracked values) where they are already
+    partitioned, the one-row-per-key summary is joined with the source,
+    and the open rows of changed keys are marked through the changed keys.
     """
     t = _ts(at)
     columns = history.columns
     values = [c for c in columns if c not in ("scd_id", "updated_at", "valid_from", "valid_to")]
-    open_ = history.where(F.col("valid_to").isNull()).withColumn("_o", F.lit(True))
+    open_ = history.where(F.col("valid_to").isNull())
     closed = history.where(F.col("valid_to").isNotNull())
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in values], F.lit(True).alias("_s"))
-    j = open_.join(s, open_[key] == s[f"_s_{key}"], "full_outer")
 
-    o_present = F.col("_o").isNotNull()
+    state = F.struct(*[F.col(c) for c in tracked])
+    summary = open_.groupBy(F.col(key).alias("_ok")).agg(F.min(state).alias("_o_min"),
+                                                         F.max(state).alias("_o_max"))
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in values], F.lit(True).alias("_s"))
+    j = summary.join(s, F.col("_ok") == F.col(f"_s_{key}"), "full_outer")
+    o_present = F.col("_ok").isNotNull()
     s_present = F.col("_s").isNotNull()
-    differs = ~same_values([F.col(c) for c in tracked], [F.col(f"_s_{c}") for c in tracked])
-    # A key whose stored history holds several open versions changes when any
-    # of them differs; then all of them close and one version opens.  The
-    # windows run on the join key, so they reuse the join's partitioning.
-    per_key = Window.partitionBy(F.coalesce(F.col(key), F.col(f"_s_{key}")))
-    any_differs = F.max(F.coalesce(o_present & s_present & differs, F.lit(False))).over(per_key)
-    first_of_key = F.row_number().over(per_key.orderBy(F.col("scd_id").asc_nulls_first())) == 1
-    j = j.withColumn("_changed", any_differs).withColumn("_first", first_of_key)
-    changed = o_present & s_present & F.col("_changed")
-    opens = s_present & F.col("_first") & (~o_present | F.col("_changed"))
-    closing_to = F.when(F.col("valid_from") >= t,
-                        F.raise_error(F.concat(F.lit("snapshot time is not after the open "
-                                                     "version's start for key "),
-                                               F.col(key).cast("string")))
-                        ).otherwise(t)
-    old_fields = [F.col(c).alias(c) for c in columns if c != "valid_to"]
-    old_row = F.when(o_present, F.struct(
-        *old_fields,
-        F.when(changed, closing_to).otherwise(F.col("valid_to")).alias("valid_to"),
-    ))
+    mixed = ~F.col("_o_min").eqNullSafe(F.col("_o_max"))
+    differs = ~same_values([F.col(f"_o_max.{c}") for c in tracked],
+                           [F.col(f"_s_{c}") for c in tracked])
+    changed = o_present & s_present & (mixed | differs)
+    opens = s_present & (~o_present | changed)
+
     new_fields = []
     for c in columns:
         if c in values:
@@ -130,10 +123,17 @@ def scd2_apply(history: DataFrame, source: DataFrame, key: str,
             new_fields.append(t.alias(c))
         else:
             new_fields.append(F.lit(None).cast("timestamp").alias(c))
-    new_row = F.when(opens, F.struct(*new_fields))
-    touched = (j.select(F.explode(F.array(old_row, new_row)).alias("_r"))
-               .where(F.col("_r").isNotNull()).select("_r.*"))
-    return closed.unionByName(touched)
+    opened = j.where(opens).select(*new_fields)
+
+    changed_keys = j.where(changed).select(F.col("_ok").alias("_ck"))
+    marked = open_.join(changed_keys, F.col(key) == F.col("_ck"), "left")
+    closing_to = F.when(F.col("valid_from") >= t, F.raise_error(F.concat(
+        F.lit("snapshot time is not after the open version's start for key "),
+        F.col(key).cast("string")))).otherwise(t)
+    old_open = marked.select(*[F.when(F.col("_ck").isNotNull(), closing_to)
+                               .otherwise(F.col(c)).alias(c) if c == "valid_to" else F.col(c)
+                               for c in columns])
+    return closed.unionByName(old_open).unionByName(opened)
 
 
 def version_history(history: DataFrame, key: str, value, columns: Sequence[str]) -> DataFrame:
