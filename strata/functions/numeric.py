@@ -30,23 +30,41 @@ def to_decimal(c: Column) -> Column:
         .otherwise(c.cast(EXACT_TYPE))
 
 
+# Integer arithmetic on unscaled values: decimal(38,0) holds them exactly.
+_INT = "decimal(38,0)"
+_SCALE = 10 ** 18
+
+
+def _unscaled(c: Column) -> Column:
+    """The printed decimal of a double in units of 1e-18, as an integer."""
+    return (to_decimal(c) * F.lit(_SCALE).cast("decimal(19,0)")).cast(_INT)
+
+
 def exact_mean(c: Column, mode: str = "half_up", scale: int = 2) -> Column:
     """Aggregate: mean of the printed decimal values, rounded to ``scale``.
 
     ``mode`` is ``half_up`` (ties away from zero, 10.125 -> 10.13) or
-    ``half_even`` (banker's rounding, 10.125 -> 10.12).  The mean is the
-    exact decimal sum divided by the count of non-null values; NULL when
-    there are none.  The quotient carries 18 fraction digits before the
-    final rounding, so only a mean within 1e-18 of a tie could round the
-    other way.
+    ``half_even`` (banker's rounding, 10.125 -> 10.12).  NULL when there
+    are no values.  Each value is taken exactly as an integer of 1e-18
+    units, the integers are summed exactly, and the rounded quotient is
+    found with integer division and its remainder, so ties are decided
+    exactly however many values are averaged.
     """
-    total = F.sum(to_decimal(c))
+    if mode not in ("half_up", "half_even"):
+        raise ValueError(f"unknown rounding mode {mode!r}")
+    total = F.sum(_unscaled(c))
     n = F.count(c)
-    mean = total / n.cast("decimal(20,0)")
+    den = (n.cast("decimal(20,0)") * F.lit(_SCALE).cast("decimal(19,0)")).cast(_INT)
+    num = (F.abs(total) * F.lit(10 ** scale).cast("decimal(19,0)")).cast(_INT)
+    q0 = F.floor(num / den).cast(_INT)
+    r0 = (num - q0 * den).cast(_INT)
+    # The decimal division may land one off; the exact remainder fixes it.
+    q = (F.when(r0 < 0, q0 - 1).when(r0 >= den, q0 + 1).otherwise(q0)).cast(_INT)
+    twice_r = ((num - q * den) * 2).cast(_INT)
     if mode == "half_up":
-        rounded = F.round(mean, scale)
-    elif mode == "half_even":
-        rounded = F.bround(mean, scale)
+        up = twice_r >= den
     else:
-        raise ValueError(f"unknown rounding mode {mode!r}")
-    return rounded.cast("double")
+        up = (twice_r > den) | ((twice_r == den) & (F.pmod(q, F.lit(2)) == 1))
+    rounded = q + F.when(up, 1).otherwise(0)
+    value = F.signum(total) * rounded.cast("double") / float(10 ** scale)
+    return F.when(n > 0, value)

@@ -62,3 +62,11 @@ def test_conform_serving_fills_and_rejects(spark):
     bad = spark.createDataFrame([(-1,)], "id bigint")
     with pytest.raises(Exception, match="outside the serving range"):
         conform_serving(bad, unsigned=["id"]).collect()
+
+
+def test_exact_mean_decides_ties_beyond_eighteen_digits(spark):
+    # 3999 x 10.125 and one 10.124999999999998: the mean is 5e-19 below the tie.
+    values = [10.125] * 3999 + [10.124999999999998]
+    assert mean_of(spark, values, "half_up") == 10.12
+    assert mean_of(spark, [10.125] * 4000, "half_up") == 10.13
+    assert mean_of(spark, [10.125] * 4000, "half_even") == 10.12
