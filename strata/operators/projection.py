@@ -59,6 +59,17 @@ def _safe_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
 
+def staging_view(df: DataFrame, columns: Sequence[str], name: str | None = None) -> DataFrame:
+    """An unstored projection of staging that feeds the marts.
+
+    With ``name`` it is also registered as a temporary view for SQL users.
+    """
+    view = df.select(*columns)
+    if name:
+        view.createOrReplaceTempView(name)
+    return view
+
+
 def current_versions(history: DataFrame, valid_to: str = "valid_to") -> DataFrame:
     """Rows of a type-2 history whose validity is still open."""
     return history.where(F.col(valid_to).isNull())

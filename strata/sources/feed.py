@@ -117,3 +117,28 @@ def earliest_parsing_fetch_per_page(parsed: DataFrame) -> DataFrame:
     return (parsed.where(F.col("parses"))
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
+
+
+class MalformedFeedError(RuntimeError):
+    """A landed feed payload is not a JSON array of objects."""
+
+
+def read_json_feed(spark, paths, extra_members: Sequence[str] = (), fail_fast: bool = True
+                   ) -> DataFrame:
+    """Product rows of landed JSON payload files (one JSON array per file).
+
+    Each file is read whole as one text value and parsed like a fetched
+    page, so files are spread over tasks and no payload passes through the
+    driver.  With ``fail_fast`` a payload that does not parse fails the
+    read, like a failed fetch; otherwise it yields no rows.
+    """
+    texts = spark.read.option("wholetext", True).text(list(paths) if not isinstance(paths, str)
+                                                      else paths)
+    parsed = with_parsed_body(texts.select(F.col("value").alias("body"),
+                                           F.input_file_name().alias("source_file")),
+                              extra_members)
+    if fail_fast:
+        parsed = parsed.withColumn("parses", F.when(
+            F.col("parses"), F.lit(True)).otherwise(F.raise_error(F.concat(
+                F.lit("malformed feed payload: "), F.col("source_file")))))
+    return explode_products(parsed, ["source_file"], extra_members)
