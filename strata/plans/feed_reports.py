@@ -87,7 +87,7 @@ def missing_raw_days(spark: SparkSession, root: str, start="2026-02-15",
     """Calendar days in [start, end] with no landed raw rows."""
     wh = Warehouse(spark, root)
     landed = wh.table(RAW_PRODUCTS).select("dt").distinct()
-    calendar = landed.limit(1).select(F.explode(F.sequence(
+    calendar = spark.range(1).select(F.explode(F.sequence(
         F.lit(day(start)).cast("date"), F.lit(day(end)).cast("date"))).alias("d")) \
         .select(F.date_format("d", "yyyy-MM-dd").alias("dt"))
     return calendar.join(F.broadcast(landed), "dt", "left_anti")
@@ -181,14 +181,14 @@ def products_absent_from_feed(spark: SparkSession, root: str) -> DataFrame:
                  .groupBy(KEY).agg(F.max("dt").alias("last_seen_dt")))
     staged = wh.table(CATALOG_CURRENT).select(KEY).where(F.col(KEY).isNotNull()).distinct()
     known = staged.join(last_seen, KEY, "full_outer")
-    total = days.agg(F.max("day_no").alias("_total"), F.max("dt").alias("_latest"))
+    # Number of landed days and the latest one: one row, bounded by the calendar.
+    total, latest = days.agg(F.count(F.lit(1)), F.max("dt")).first()
     idx = days.select(F.col("dt").alias("last_seen_dt"), "day_no")
-    joined = (known.join(F.broadcast(idx), "last_seen_dt", "left")
-              .join(F.broadcast(total), F.lit(True), "inner"))
-    absent = F.col("last_seen_dt").isNull() | (F.col("last_seen_dt") != F.col("_latest"))
+    joined = known.join(F.broadcast(idx), "last_seen_dt", "left")
+    absent = F.col("last_seen_dt").isNull() | (F.col("last_seen_dt") != F.lit(latest))
     return joined.where(absent).select(
         KEY, "last_seen_dt",
-        (F.col("_total") - F.coalesce(F.col("day_no"), F.lit(0))).cast("bigint").alias("days_absent"))
+        (F.lit(total) - F.coalesce(F.col("day_no"), F.lit(0))).cast("bigint").alias("days_absent"))
 
 
 def daily_feed_diff(spark: SparkSession, root: str) -> DataFrame:
