@@ -137,14 +137,20 @@ def stream_raw_to_staging(spark: SparkSession, root: str, state_dir: str | None
 def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | None = None
                             ) -> DataFrame:
     """Record type-2 history continuously: after each applied batch of raw rows,
-    staging is snapshotted at the batch's latest landing time (whole seconds)."""
+    staging is snapshotted at the batch's latest landing time (whole seconds).
+
+    Versions a batch closes are appended under that batch; only the open
+    versions (one per product) are rewritten, so a batch costs the size of
+    the catalogue, not of the growing history.
+    """
     state_dir = _state_dir(spark, "stream-history", state_dir)
     best_store = EpochStore(spark, f"{state_dir}/latest_rows")
-    history_store = EpochStore(spark, f"{state_dir}/history")
+    open_store = EpochStore(spark, f"{state_dir}/open")
+    closed_store = EpochStore(spark, f"{state_dir}/closed")
     wh = Warehouse(spark, root)
     start = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY),
                                              *STAGING_COLUMNS[1:])
-    base = distinct_versions(wh.table(PRODUCT_HISTORY))
+    base = distinct_versions(wh.table(PRODUCT_HISTORY), KEY).select(*HISTORY_COLUMNS)
 
     def process(batch: DataFrame, epoch: int) -> None:
         rows = cast_raw(batch).select(*STAGING_COLUMNS[:-1], "ingested_at", "dt")
@@ -157,15 +163,25 @@ def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | Non
         best_store.write(_best_rows(rows), epoch)
         staging = upsert(start, best_store.latest_before(epoch + 1).select(*STAGING_COLUMNS),
                          [KEY])
-        history = history_store.latest_before(epoch)
-        history = base if history is None else history
+        open_versions = open_store.latest_before(epoch)
+        if open_versions is None:
+            open_versions = base.where(F.col("valid_to").isNull())
         at = at.replace(microsecond=0)
-        history_store.write(scd2_apply(history.select(*HISTORY_COLUMNS),
-                                       snapshot_source(staging), KEY, TRACKED, at), epoch)
+        applied = scd2_apply(open_versions.select(*HISTORY_COLUMNS), snapshot_source(staging),
+                             KEY, TRACKED, at)
+        closed_store.write(applied.where(F.col("valid_to").isNotNull()), epoch)
+        open_store.write(applied.where(F.col("valid_to").isNull()), epoch)
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_snapshot_history",
                         process, f"{state_dir}/checkpoint")
-    return (history_store.latest_before() or base).select(*HISTORY_COLUMNS)
+    history = base.where(F.col("valid_to").isNotNull())
+    closed = closed_store.all_before()
+    if closed is not None:
+        history = history.unionByName(closed.select(*HISTORY_COLUMNS))
+    open_versions = open_store.latest_before()
+    if open_versions is None:
+        open_versions = base.where(F.col("valid_to").isNull())
+    return history.unionByName(open_versions.select(*HISTORY_COLUMNS))
 
 
 def stream_feed_category_stats(spark: SparkSession, root: str, state_dir: str | None = None

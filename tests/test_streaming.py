@@ -12,13 +12,14 @@ from tests.test_replay import inputs
 
 @pytest.fixture()
 def warehouse(spark, tmp_path):
-    raw, staging, _ = inputs(spark)
+    raw, staging, history = inputs(spark)
     root = str(tmp_path / "wh")
     early = raw.where(F.col("dt") != "2026-02-02")
     late = raw.where(F.col("dt") == "2026-02-02")
     early.write.parquet(f"{root}/raw_products.parquet")
     staging.withColumn("product_id", F.col("product_id").cast("bigint")) \
         .write.parquet(f"{root}/catalog_current.parquet")
+    history.write.parquet(f"{root}/product_history.parquet")
     return root, late, raw
 
 
@@ -58,3 +59,20 @@ def test_price_events_across_restart_equal_one_pass(spark, warehouse, tmp_path):
     resumed = spark_rows(stream_price_change_events(spark, root, state))[1]
     once = spark_rows(stream_price_change_events(spark, root, str(tmp_path / "fresh")))[1]
     assert same_multiset(resumed, once)
+
+
+def test_snapshot_stream_keeps_history_invariants(spark, warehouse, tmp_path):
+    from strata.streaming.jobs import stream_snapshot_history
+    root, late, _ = warehouse
+    state = str(tmp_path / "state")
+    stream_snapshot_history(spark, root, state)
+    arrive(late, root)
+    rows = stream_snapshot_history(spark, root, state).collect()
+    assert len({r.scd_id for r in rows}) == len(rows)
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r.product_id, []).append(r)
+    for versions in by_key.values():
+        versions.sort(key=lambda r: r.valid_from)
+        assert sum(r.valid_to is None for r in versions) == 1
+        assert all(a.valid_to == b.valid_from for a, b in zip(versions, versions[1:]))
