@@ -35,22 +35,34 @@ from strata.sources.sinks import write_table
 
 
 def daily_refresh(spark: SparkSession, root: str, ds="2026-02-15", run_dir: str | None = None,
-                  daily_stats_table: str | None = None) -> DataFrame:
+                  daily_stats_table: str | None = None, staging_table: str | None = None,
+                  history_table: str | None = None) -> DataFrame:
     """Run one scheduled day end to end and return the rebuilt category summary.
 
     Staging = the day's raw rows upserted at ds 02:00 UTC; history = staging
     snapshotted at ds 03:00; the day's statistics are merged into the
     daily statistics table (``daily_stats_table``, empty when not given);
     the summary of the open versions is rebuilt at ds 04:00.  A day never
-    landed fails before anything is written; outputs go to ``run_dir``.
+    landed fails before anything is written; outputs go to ``run_dir``
+    (``staging``, ``history``, ``daily_stats``, ``summary``).
+
+    Staging and history come from the warehouse folder unless
+    ``staging_table`` and ``history_table`` name the previous run's
+    outputs, so runs chain day after day:
+    ``daily_refresh(spark, root, ds2, staging_table=f"{run1}/staging",
+    history_table=f"{run1}/history", daily_stats_table=f"{run1}/daily_stats")``.
     """
     ds = day(ds)
     wh = Warehouse(spark, root)
     day_rows = read_raw_day(wh.table(RAW_PRODUCTS), ds)
     run_dir = run_dir or fresh_path(spark, f"daily-{ds}")
-    staging = save(spark, upsert_raw_day(wh.table(CATALOG_CURRENT), day_rows, utc(ds, 2))
+    start_staging = (spark.read.parquet(staging_table) if staging_table
+                     else wh.table(CATALOG_CURRENT))
+    start_history = (spark.read.parquet(history_table) if history_table
+                     else wh.table(PRODUCT_HISTORY))
+    staging = save(spark, upsert_raw_day(start_staging, day_rows, utc(ds, 2))
                    .select(*STAGING_COLUMNS), "staging", f"{run_dir}/staging")
-    history = save(spark, snapshot(wh.table(PRODUCT_HISTORY), staging, utc(ds, 3))
+    history = save(spark, snapshot(start_history, staging, utc(ds, 3))
                    .select(*HISTORY_COLUMNS), "history", f"{run_dir}/history")
     existing = (spark.read.parquet(daily_stats_table) if daily_stats_table
                 else spark.createDataFrame([], DAILY_STATS_SCHEMA))

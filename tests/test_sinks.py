@@ -88,3 +88,18 @@ def test_incremental_export_brings_an_old_copy_up_to_date(spark, data_root, tmp_
     got = spark.read.parquet(target)
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
     assert expected.select(*got.columns).exceptAll(got).count() == 0
+
+
+def test_daily_refresh_chains_runs_like_a_replay(spark, data_root, tmp_path):
+    from strata.plans.refresh import catch_up_refresh, daily_refresh
+    from tests.compare import same_multiset, spark_rows
+    folder = f"{data_root}/sf0.001"
+    run1, run2 = str(tmp_path / "d1"), str(tmp_path / "d2")
+    daily_refresh(spark, folder, "2026-02-15", run_dir=run1)
+    daily_refresh(spark, folder, "2026-02-16", run_dir=run2,
+                  staging_table=f"{run1}/staging", history_table=f"{run1}/history",
+                  daily_stats_table=f"{run1}/daily_stats")
+    chained = spark.read.parquet(f"{run2}/daily_stats")
+    replayed = catch_up_refresh(spark, folder).where(
+        F.col("agg_date") <= F.lit("2026-02-16").cast("date"))
+    assert same_multiset(spark_rows(chained)[1], spark_rows(replayed.select(*chained.columns))[1])
