@@ -67,7 +67,7 @@ def daily_refresh(spark: SparkSession, root: str, ds="2026-02-15", run_dir: str
     existing = (spark.read.parquet(daily_stats_table) if daily_stats_table
                 else spark.createDataFrame([], DAILY_STATS_SCHEMA))
     save(spark, merge_daily_stats(existing, daily_stats(staging, ds)), "daily_stats",
-         f"{run_dir}/daily_stats", sort_by=["agg_date", "category"])
+         f"{run_dir}/daily_stats")
     return replace(spark, summary(history, utc(ds, 4)).select(*SUMMARY_COLUMNS),
                    f"{run_dir}/summary", sort_by=["category"])
 

@@ -50,7 +50,7 @@ def merge_daily_category_stats(spark: SparkSession, root: str, existing: DataFra
     wh = Warehouse(spark, root)
     today = stats_for_day(wh.table(CATALOG_CURRENT), day(agg_date))
     merged = merge_daily_stats(existing, today)
-    return save(spark, merged, "daily_stats", target, sort_by=["agg_date", "category"])
+    return save(spark, merged, "daily_stats", target)
 
 
 def rebuild_category_summary(spark: SparkSession, root: str, at="2026-02-15 04:00:00",
@@ -110,7 +110,7 @@ def backfill_daily_stats_from_history(spark: SparkSession, root: str, start="202
     stats = category_stats(rows, ["category", "agg_date"]).select(*DAILY_STATS_COLUMNS)
     if daily_stats_table is not None:
         merged = merge_daily_stats(spark.read.parquet(daily_stats_table), stats)
-        save(spark, merged, "daily_stats", target, sort_by=["agg_date", "category"])
+        save(spark, merged, "daily_stats", target)
     return stats
 
 
