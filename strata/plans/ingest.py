@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_EXTRA_MEMBERS, KEY,
                             PRICE_CORRECTIONS, RAW_COLUMNS, RAW_PRODUCTS, STAGING_COLUMNS,
                             UPSERT_COMPARED)
-from strata.functions import iso_utc_text, same_values
+from strata.functions import same_values
 from strata.operators.dedupe import dedupe_by_key
 from strata.operators.merge import latest_per_key, upsert
 from strata.operators.projection import lookup_key, stamp_batch

@@ -23,7 +23,7 @@ from strata.catalog import (CATALOG_CURRENT, DAILY_STATS_SCHEMA, HISTORY_COLUMNS
                             TRACKED)
 from strata.operators.projection import conform_serving
 from strata.operators.scd2 import distinct_versions, scd2_apply
-from strata.plans.common import Warehouse, day, instant, log, replace, save
+from strata.plans.common import Warehouse, day, log, replace, save
 from strata.plans.stats import DAILY_STATS_COLUMNS, merge_daily_stats, version_days
 from strata.plans.steps import (daily_stats, raw_day_to_staging as upsert_raw_day, snapshot,
                                 snapshot_source, summary, utc)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.catalog import (CATALOG_CURRENT, DAILY_STATS_SCHEMA, FEED_BATCHES, PRICE_CORRECTIONS,
@@ -14,7 +12,7 @@ from strata.operators.aggregates import (approx_distinct, approx_quantiles, cate
 from strata.operators.merge import merge_null_safe
 from strata.operators.scd2 import distinct_versions, versions_valid_at
 from strata.plans.common import Warehouse, day, instant, replace, save
-from strata.plans.steps import cast_raw, day_survivors, end_of_day, summary
+from strata.plans.steps import cast_raw, day_survivors, summary
 from strata.session import fresh_path
 
 DAILY_STATS_COLUMNS = [f.name for f in DAILY_STATS_SCHEMA.fields]

@@ -71,7 +71,7 @@ def test_quantiles_are_prices_of_the_group_near_the_exact_rank(spark, data_root)
 
 def test_incremental_export_brings_an_old_copy_up_to_date(spark, data_root, tmp_path):
     from strata.plans.history import incremental_history_export
-    from strata.operators.scd2 import distinct_versions, versions_valid_at
+    from strata.operators.scd2 import distinct_versions
     folder = f"{data_root}/sf0.01"
     history = distinct_versions(spark.read.parquet(f"{folder}/product_history.parquet"))
     since, until = "2026-02-01 00:00:00", "2026-02-15 00:00:00"
