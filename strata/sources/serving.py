@@ -35,18 +35,48 @@ class ParquetTable:
 class JdbcTable:
     """A serving table in a database reached through JDBC.
 
-    The table is created from the first rows' schema when absent; a
-    refresh issues TRUNCATE (``truncate=true``) and inserts, keeping the
-    table's own DDL.  Rows are inserted in key order.
+    A refresh empties the table with an explicit ``TRUNCATE TABLE`` (one
+    statement from the driver), keeping the table's own DDL on any
+    database, then appends the rows in key order from the tasks.  A table
+    that does not exist yet is created from the rows' schema by the first
+    append.  Truncate and insert are not atomic: a failed insert leaves
+    the table empty or partial until the next refresh.
     """
 
+    # SQLSTATEs meaning "no such table" in common databases.
+    MISSING_TABLE_STATES = ("42X05", "42P01", "42S02", "42000")
+
     def __init__(self, spark: SparkSession, url: str, table: str, properties: dict):
         self.spark, self.url, self.table, self.properties = spark, url, table, dict(properties)
 
+    def _truncate(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            props.setProperty(key, str(value))
+        driver = self.properties.get("driver")
+        if driver:
+            jvm.java.lang.Class.forName(driver)
+        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        try:
+            stmt = conn.createStatement()
+            try:
+                stmt.execute(f"TRUNCATE TABLE {self.table}")
+                return True
+            except Exception as exc:
+                if any(state in str(exc) for state in self.MISSING_TABLE_STATES) or \
+                        "does not exist" in str(exc):
+                    return False
+                raise
+            finally:
+                stmt.close()
+        finally:
+            conn.close()
+
     def refresh(self, df: DataFrame, sort_keys: Sequence[str]) -> int:
+        self._truncate()
         ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-        (ordered.write.mode("overwrite").option("truncate", "true")
-         .jdbc(self.url, self.table, properties=self.properties))
+        ordered.write.mode("append").jdbc(self.url, self.table, properties=self.properties)
         return self.read().count()
 
     def read(self) -> DataFrame:

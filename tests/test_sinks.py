@@ -103,3 +103,21 @@ def test_daily_refresh_chains_runs_like_a_replay(spark, data_root, tmp_path):
     replayed = catch_up_refresh(spark, folder).where(
         F.col("agg_date") <= F.lit("2026-02-16").cast("date"))
     assert same_multiset(spark_rows(chained)[1], spark_rows(replayed.select(*chained.columns))[1])
+
+
+def test_jdbc_refresh_keeps_the_target_definition(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    url = "jdbc:derby:memory:strata_ddl_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # A target made beforehand with its own column type for the price.
+    spark.createDataFrame([], "category string, agg_date date, product_count bigint, "
+                              "avg_price double, min_price double, max_price double, "
+                              "avg_rating double") \
+        .write.option("createTableColumnTypes", "category VARCHAR(200), avg_price DECIMAL(12,2)") \
+        .jdbc(url, "price_daily_agg", properties=props)
+    for _ in range(2):
+        export_serving_tables(spark, folder, jdbc_url=url, jdbc_properties=props)
+    stats = spark.read.jdbc(url, "price_daily_agg", properties=props)
+    assert dict(stats.dtypes)["avg_price"] == "decimal(12,2)"
+    keys = stats.select("category", "agg_date")
+    assert keys.count() == keys.distinct().count() > 0
