@@ -77,6 +77,19 @@ def scd2_changes(history_open: DataFrame, source: DataFrame, key: str,
     )
 
 
+def repair_open_versions(history: DataFrame, key: str) -> DataFrame:
+    """Close versions whose end was lost: an open version that is not the
+    key's latest ends where the key's next version starts.
+
+    Afterwards each key has at most one open version and its intervals
+    are contiguous; no other value changes.
+    """
+    w = Window.partitionBy(key).orderBy("valid_from", "scd_id")
+    nxt = F.lead("valid_from").over(w)
+    return history.withColumn("valid_to", F.when(F.col("valid_to").isNull(), nxt)
+                              .otherwise(F.col("valid_to")))
+
+
 def scd2_apply(history: DataFrame, source: DataFrame, key: str,
                tracked: Sequence[str], at) -> DataFrame:
     """Apply one snapshot of ``source`` (one row per key) taken at ``at``.
@@ -84,15 +97,16 @@ def scd2_apply(history: DataFrame, source: DataFrame, key: str,
     Per source key: with no open version a version opens; if the open
     version differs on a tracked column it closes at ``at`` and a version
     opens; otherwise nothing changes and untracked columns keep their old
-    values.  Open versions of keys missing from the source stay open.  A
-    dirty history holding several open versions of a key counts as changed
-    when any of them differs; all of them close and one version opens.
-    The job fails when ``at`` is not after the start of a version it closes.
-
-    Closed versions pass through untouched.  Open versions are summarised
-    per key (min and max of the tracked values) where they are already
-    partitioned, the one-row-per-key summary is joined with the source,
-    and the open rows of changed keys are marked through the changed keys.
+    values.  Open versions of keys missing from the source stay open.  When
+    a dirty history holds several open versions of a key, the latest one
+    (by valid_from) is the open version; the others are left as they are
+    (see :func:`repair_open_versions`).  The job fails when ``at`` is not
+    after the start of a version it closes.
+
+    Closed versions pass through untouched.  The latest open version of
+    each key is found by an aggregate where the rows are already
+    partitioned, the one-row-per-key result is joined with the source, and
+    the versions to close are marked through the changed keys.
     """
     t = _ts(at)
     columns = history.columns
@@ -100,17 +114,16 @@ def scd2_apply(history: DataFrame, source: DataFrame, key: str,
     open_ = history.where(F.col("valid_to").isNull())
     closed = history.where(F.col("valid_to").isNotNull())
 
-    state = F.struct(*[F.col(c) for c in tracked])
-    summary = open_.groupBy(F.col(key).alias("_ok")).agg(F.min(state).alias("_o_min"),
-                                                         F.max(state).alias("_o_max"))
+    latest = F.max(F.struct(F.col("valid_from"), F.col("scd_id"),
+                            *[F.col(c) for c in tracked])).alias("_o")
+    summary = open_.groupBy(F.col(key).alias("_ok")).agg(latest)
     s = source.select(*[F.col(c).alias(f"_s_{c}") for c in values], F.lit(True).alias("_s"))
     j = summary.join(s, F.col("_ok") == F.col(f"_s_{key}"), "full_outer")
     o_present = F.col("_ok").isNotNull()
     s_present = F.col("_s").isNotNull()
-    mixed = ~F.col("_o_min").eqNullSafe(F.col("_o_max"))
-    differs = ~same_values([F.col(f"_o_max.{c}") for c in tracked],
+    differs = ~same_values([F.col(f"_o.{c}") for c in tracked],
                            [F.col(f"_s_{c}") for c in tracked])
-    changed = o_present & s_present & (mixed | differs)
+    changed = o_present & s_present & differs
     opens = s_present & (~o_present | changed)
 
     new_fields = []
@@ -125,8 +138,9 @@ def scd2_apply(history: DataFrame, source: DataFrame, key: str,
             new_fields.append(F.lit(None).cast("timestamp").alias(c))
     opened = j.where(opens).select(*new_fields)
 
-    changed_keys = j.where(changed).select(F.col("_ok").alias("_ck"))
-    marked = open_.join(changed_keys, F.col(key) == F.col("_ck"), "left")
+    closing = j.where(changed).select(F.col("_ok").alias("_ck"), F.col("_o.scd_id").alias("_cid"))
+    marked = open_.join(closing, (F.col(key) == F.col("_ck")) & (F.col("scd_id") == F.col("_cid")),
+                        "left")
     closing_to = F.when(F.col("valid_from") >= t, F.raise_error(F.concat(
         F.lit("snapshot time is not after the open version's start for key "),
         F.col(key).cast("string")))).otherwise(t)

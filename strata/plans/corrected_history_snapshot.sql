@@ -14,13 +14,15 @@ FROM (SELECT c.*, CASE WHEN f.product_id IS NOT NULL THEN f.price ELSE c.price E
     ) x WHERE k = 1) f
         ON c.product_id = f.product_id) c
 ) st WHERE product_id IS NOT NULL) ranked WHERE src_rank = 1),
-o AS (SELECT * FROM h WHERE valid_to IS NULL),
-changed AS (SELECT s.product_id FROM src s JOIN o ON s.product_id = o.product_id WHERE s.title IS DISTINCT FROM o.title OR s.price IS DISTINCT FROM o.price OR s.category IS DISTINCT FROM o.category OR s.rating_rate IS DISTINCT FROM o.rating_rate OR s.rating_count IS DISTINCT FROM o.rating_count),
+o AS (SELECT * EXCLUDE (o_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY valid_from DESC, scd_id DESC) AS o_rank
+    FROM h WHERE valid_to IS NULL) latest WHERE o_rank = 1),
+changed AS (SELECT s.product_id, o.scd_id FROM src s JOIN o ON s.product_id = o.product_id WHERE s.title IS DISTINCT FROM o.title OR s.price IS DISTINCT FROM o.price OR s.category IS DISTINCT FROM o.category OR s.rating_rate IS DISTINCT FROM o.rating_rate OR s.rating_count IS DISTINCT FROM o.rating_count),
 opening AS (SELECT * FROM src WHERE product_id NOT IN (SELECT product_id FROM o)
                                   OR product_id IN (SELECT product_id FROM changed)),
 new_history AS (
     SELECT product_id, title, price, category, description, rating_rate, rating_count, stg_updated_at, scd_id, updated_at, valid_from,
-           CASE WHEN valid_to IS NULL AND product_id IN (SELECT product_id FROM changed)
+           CASE WHEN valid_to IS NULL AND scd_id IN (SELECT scd_id FROM changed)
                 THEN TIMESTAMPTZ '2026-04-01 03:00:00+00' ELSE valid_to END AS valid_to
     FROM h
     UNION ALL

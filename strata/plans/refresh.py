@@ -22,7 +22,7 @@ from strata.catalog import (CATALOG_CURRENT, DAILY_STATS_SCHEMA, HISTORY_COLUMNS
                             PRODUCT_HISTORY, RAW_PRODUCTS, STAGING_COLUMNS, SUMMARY_COLUMNS,
                             TRACKED)
 from strata.operators.projection import conform_serving
-from strata.operators.scd2 import distinct_versions, scd2_apply
+from strata.operators.scd2 import distinct_versions, repair_open_versions, scd2_apply
 from strata.plans.common import Warehouse, day, log, replace, save
 from strata.plans.stats import DAILY_STATS_COLUMNS, merge_daily_stats, version_days
 from strata.plans.steps import (daily_stats, raw_day_to_staging as upsert_raw_day, snapshot,
@@ -117,7 +117,8 @@ def replay_days(spark: SparkSession, root: str, state_dir: str | None = None,
     missing = _calendar_gaps(days)
     if missing:
         log.warning("replay: days never landed, skipped: %s", ", ".join(missing))
-    base = distinct_versions(wh.table(PRODUCT_HISTORY))
+    base = repair_open_versions(distinct_versions(wh.table(PRODUCT_HISTORY), KEY), KEY) \
+        .select(*HISTORY_COLUMNS)
     staging = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY),
                                                *STAGING_COLUMNS[1:])
     open_versions = base.where(F.col("valid_to").isNull())
@@ -188,7 +189,8 @@ def _replay_inputs(spark: SparkSession, root: str):
         log.warning("replay: days never landed, skipped: %s", ", ".join(missing))
     staging = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY),
                                                *STAGING_COLUMNS[1:])
-    history = distinct_versions(wh.table(PRODUCT_HISTORY)).select(*HISTORY_COLUMNS)
+    history = repair_open_versions(distinct_versions(wh.table(PRODUCT_HISTORY), KEY), KEY) \
+        .select(*HISTORY_COLUMNS)
     return wh, raw, days, staging, history
 
 
@@ -234,7 +236,8 @@ def rebuild_history_from_raw(spark: SparkSession, root: str, state_dir: str | No
     if method == "day_by_day":
         wh = Warehouse(spark, root)
         state, days = replay_days(spark, root, state_dir)
-        history = replayed_history(state, distinct_versions(wh.table(PRODUCT_HISTORY)), days)
+        base = repair_open_versions(distinct_versions(wh.table(PRODUCT_HISTORY), KEY), KEY)
+        history = replayed_history(state, base.select(*HISTORY_COLUMNS), days)
     else:
         wh, raw, days, staging, history = _replay_inputs(spark, root)
         _, history = replay(spark, ReplayLog(spark, state_dir), staging, history, raw, days,

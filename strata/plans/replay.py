@@ -69,19 +69,16 @@ def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
     same_day = Window.partitionBy(KEY, "day").orderBy(F.col("_prio").desc())
     states = states.withColumn("_r", F.row_number().over(same_day)).where(F.col("_r") == 1)
 
-    # Open versions per product: normally one.  When a dirty history holds
-    # several that disagree, the product counts as changed on its first day.
-    tracked = F.struct(*[F.col(c) for c in TRACKED])
+    # The latest open version of each product is the one states compare with.
     o = (open_versions.groupBy(F.col(KEY).cast("int").alias(KEY))
-         .agg(F.min(tracked).alias("_o_min"), F.max(tracked).alias("_o_max")))
+         .agg(F.max(F.struct("valid_from", "scd_id", *TRACKED)).alias("_o")))
     by_day = Window.partitionBy(KEY).orderBy("day")
     j = (states.join(o, KEY, "left")
          .withColumn("_n", F.row_number().over(by_day)))
     first = F.col("_n") == 1
-    prev = [F.when(first, F.col(f"_o_max.{c}")).otherwise(F.lag(c).over(by_day)) for c in TRACKED]
-    has_prev = ~first | F.col("_o_max").isNotNull()
-    mixed = first & F.col("_o_max").isNotNull() & ~F.col("_o_min").eqNullSafe(F.col("_o_max"))
-    opens = ~has_prev | mixed | ~same_values([F.col(c) for c in TRACKED], prev)
+    prev = [F.when(first, F.col(f"_o.{c}")).otherwise(F.lag(c).over(by_day)) for c in TRACKED]
+    has_prev = ~first | F.col("_o").isNotNull()
+    opens = ~has_prev | ~same_values([F.col(c) for c in TRACKED], prev)
     flagged = j.withColumn("_opens", opens).where(F.col("_opens")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -97,14 +94,11 @@ def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
     own_close = chained.where(F.col("_next_day").isNotNull()).select(
         scd_id(F.col(KEY), valid_from).alias("scd_id"),
         _at(F.col("_next_day"), "03:00:00").alias("valid_to"), F.col("_next_day").alias("day"))
-    first_open = chained.where(F.col("_k") == 1).select(
-        KEY, valid_from.alias("_first_from"), F.col("day").alias("_first_day"))
-    starting = open_versions.select(F.col(KEY).cast("int").alias(KEY), "scd_id", "valid_from")
-    guard = F.when(F.col("_first_from") <= F.col("valid_from"), F.raise_error(F.concat(
+    guard = F.when(valid_from <= F.col("_o.valid_from"), F.raise_error(F.concat(
         F.lit("snapshot time is not after the open version's start for key "),
-        F.col(KEY).cast("string")))).otherwise(F.col("_first_from"))
-    start_close = starting.join(first_open, KEY).select(
-        "scd_id", guard.alias("valid_to"), F.col("_first_day").alias("day"))
+        F.col(KEY).cast("string")))).otherwise(valid_from)
+    start_close = chained.where((F.col("_k") == 1) & F.col("_o").isNotNull()).select(
+        F.col("_o.scd_id").alias("scd_id"), guard.alias("valid_to"), "day")
     closes = own_close.unionByName(start_close)
 
     # Daily statistics: every staging row, NULL ids and repeated keys included,
