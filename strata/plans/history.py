@@ -309,3 +309,19 @@ def price_reverts(spark: SparkSession, root: str) -> DataFrame:
                 & (F.col("first_held_at") < F.col("valid_from")))
     return v.where(reverted).select(KEY, F.col("valid_from").alias("reverted_at"), "price",
                                     "first_held_at")
+
+
+def stale_open_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Open versions that are not their product's latest version.
+
+    Such a row lost its end: a later version of the product exists.  Each
+    is listed with ``repaired_valid_to``, the start of the product's next
+    version, which is where a replay closes it.  One shuffle by product
+    serves the deduplication and the window.
+    """
+    wh = Warehouse(spark, root)
+    rows = distinct_versions(wh.table(PRODUCT_HISTORY), KEY)
+    w = Window.partitionBy(KEY).orderBy("valid_from", "scd_id")
+    flagged = rows.withColumn("repaired_valid_to", F.lead("valid_from").over(w))
+    return flagged.where(F.col("valid_to").isNull() & F.col("repaired_valid_to").isNotNull()) \
+        .select(KEY, "scd_id", "valid_from", "repaired_valid_to")
