@@ -80,17 +80,24 @@ class DayPartitionedStore(EpochStore):
 
     def read_days(self, schema, days: list[str] | None = None,
                   before: int | None = None) -> DataFrame | None:
-        """Current rows of ``days`` (all days when None), with ``dt`` as text."""
-        from pyspark.sql import functions as F
+        """Current rows of ``days`` (all days when None), with ``dt`` as text.
+
+        One scan of the store; the (epoch, day) pairs chosen from the
+        folder listing prune it to the current folder of each day.
+        """
+        from functools import reduce
+
+        from pyspark.sql import functions as F, types as T
         paths = self.latest_paths(days, before)
         if not paths:
             return None
-        parts = [self.spark.read.schema(schema).parquet(path).withColumn("dt", F.lit(day))
-                 for day, path in sorted(paths.items())]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        chosen: dict[str, int] = {day: int(p.rsplit("/epoch=", 1)[1].split("/", 1)[0])
+                                  for day, p in paths.items()}
+        full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.IntegerType()),
+                                                   T.StructField("dt", T.StringType())])
+        keep = reduce(lambda a, b: a | b, [(F.col("epoch") == e) & (F.col("dt") == d)
+                                          for d, e in chosen.items()])
+        return self.spark.read.schema(full).parquet(self.root).where(keep).drop("epoch")
 
 
 def run_until_caught_up(spark: SparkSession, stream: DataFrame, name: str,
