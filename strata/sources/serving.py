@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import path_exists
-from strata.sources.sinks import write_sorted, write_table
+from strata.sources.sinks import write_sorted
 
 
 class ParquetTable:
@@ -83,4 +83,4 @@ class JdbcTable:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
 
 
-__all__ = ["ParquetTable", "JdbcTable", "write_table"]
+__all__ = ["ParquetTable", "JdbcTable"]
