@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, KEY, PRICE_CORRECTIONS, RAW_COLUMNS,
                             RAW_PRODUCTS, TRACKED)
 from strata.functions import fit_int32, normalize_label, parse_instant, same_values
+from strata.functions.numeric import INT32_MAX, INT32_MIN
 from strata.plans.common import Warehouse, day
 from strata.plans.steps import cast_raw, day_survivors
 from strata.sources import feed
 
-INT32 = (-2147483648, 2147483647)
+INT32 = (INT32_MIN, INT32_MAX)
 
 
 def _count_if(cond, weight=None):

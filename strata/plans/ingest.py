@@ -8,6 +8,7 @@ from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_EXTRA_MEMBERS, K
                             PRICE_CORRECTIONS, RAW_COLUMNS, RAW_PRODUCTS, STAGING_COLUMNS,
                             UPSERT_COMPARED)
 from strata.functions import same_values
+from strata.functions.numeric import INT32_MAX, INT32_MIN
 from strata.operators.dedupe import dedupe_by_key
 from strata.operators.merge import latest_per_key, upsert
 from strata.operators.projection import lookup_key, stamp_batch
@@ -122,8 +123,7 @@ def raw_day_to_staging(spark: SparkSession, root: str, ds="2026-02-15", at=None,
     wh = Warehouse(spark, root)
     day_rows = raw_day(wh.table(RAW_PRODUCTS), ds)
     target = staging_target or fresh_path(spark, "staging")
-    rejected = day_rows.where(F.col("id").isNull()
-                              | ~F.col("id").between(-2147483648, 2147483647))
+    rejected = day_rows.where(F.col("id").isNull() | ~F.col("id").between(INT32_MIN, INT32_MAX))
     n_rejected = write_table(rejected, f"{target}_rejected")
     log.info("raw_day_to_staging: %d day rows set aside", n_rejected)
     staging = upsert_raw_day(wh.table(CATALOG_CURRENT), day_rows, at)
