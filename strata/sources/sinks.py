@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
@@ -45,7 +46,7 @@ def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
     if _reads_path(df, path):
         raise ValueError(f"{path} is read by the plan that would replace it")
     if sort_by:
-        df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        return write_sorted(df, path, sort_by, mode="overwrite")
     return write_table(df, path, mode="overwrite")
 
 
@@ -53,9 +54,17 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "ove
     """Store rows in key order: range-partitioned, sorted within each file.
 
     Parquet min/max statistics on the keys then let readers skip files.
+    Range partitioning samples its input in a separate pass, so the input
+    is persisted (memory, spilling to disk) for the sample and the write to
+    share instead of computing it twice; a lost executor's blocks are
+    recomputed from the plan.
     """
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return write_table(ordered, path, mode=mode)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = kept.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return write_table(ordered, path, mode=mode)
+    finally:
+        kept.unpersist()
 
 
 def write_raw_partition(df: DataFrame, root: str, ds: str) -> int:
