@@ -1,8 +1,9 @@
 """Epoch-keyed state for ``foreachBatch`` sinks.
 
-Each micro-batch writes its output to ``<root>/epoch=<n>`` with overwrite,
-so a batch replayed after a failure replaces its own earlier attempt
-instead of appending twice.  The newest epoch folder below the current
+Each micro-batch writes its output to ``<root>/epoch=<n>`` with overwrite
+and then a ``_COMMITTED`` marker, so a batch replayed after a failure
+replaces its own earlier attempt instead of appending twice, and a folder
+without its marker is never read.  The newest epoch folder below the current
 batch is the state the batch builds on; the streaming checkpoint decides
 which batch runs next, so a restart neither loses nor repeats arrivals.
 """
@@ -13,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import _fs_path, fresh_path
+from strata.session import _fs_path, fresh_path, touch
 
 
 class EpochStore:
@@ -31,7 +32,7 @@ class EpochStore:
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("epoch="):
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                if fs.exists(status.getPath().suffix("/_COMMITTED")):
                     out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
@@ -51,6 +52,7 @@ class EpochStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(epoch))
+        touch(self.spark, f"{self.path(epoch)}/_COMMITTED")
 
 
 class DayPartitionedStore(EpochStore):
