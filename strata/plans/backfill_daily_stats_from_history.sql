@@ -14,8 +14,8 @@ WITH g AS (
     FROM (SELECT h.*, d.d::DATE AS agg_date
      FROM (SELECT DISTINCT * FROM product_history) h
      JOIN generate_series(DATE '2026-01-01', DATE '2026-02-14', INTERVAL 1 DAY) AS d(d)
-       ON h.valid_from <= d.d + INTERVAL '23:59:59'
-      AND (h.valid_to IS NULL OR h.valid_to > d.d + INTERVAL '23:59:59'))
+       ON timezone('UTC', h.valid_from) <= d.d + INTERVAL '23:59:59'
+      AND (h.valid_to IS NULL OR timezone('UTC', h.valid_to) > d.d + INTERVAL '23:59:59'))
     GROUP BY category, agg_date
 )
 SELECT category, agg_date,

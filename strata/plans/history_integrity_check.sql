@@ -9,4 +9,4 @@ UNION ALL SELECT 'gap_or_overlap', (SELECT count(*) FROM f WHERE valid_to IS NOT
                                                              AND valid_to <> next_from)
 UNION ALL SELECT 'updated_at_mismatch', (SELECT count(*) FROM d WHERE updated_at IS DISTINCT FROM valid_from)
 UNION ALL SELECT 'scd_id_mismatch', (SELECT count(*) FROM d WHERE scd_id IS DISTINCT FROM
-                                     md5(CAST(product_id AS VARCHAR) || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S')))
+                                     md5(CAST(product_id AS VARCHAR) || '|' || strftime(timezone('UTC', valid_from), '%Y-%m-%d %H:%M:%S')))

@@ -15,3 +15,17 @@ def test_job_matches_reference_sql(spark, data_root, name):
     assert s_cols == d_cols
     assert len(s_rows) == len(d_rows), diff(s_rows, d_rows)
     assert same_multiset(s_rows, d_rows), diff(s_rows, d_rows)
+
+
+ZONE_SENSITIVE = ["scd_id_audit", "history_integrity_check", "late_landed_days",
+                  "backfill_daily_stats_from_history", "price_history_daily",
+                  "stream_landing_volume", "stream_payload_error_counts",
+                  "stream_land_feed_payloads", "catalog_as_of", "daily_refresh"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_reference_sql_does_not_depend_on_the_sql_time_zone(spark, data_root, name):
+    folder = f"{data_root}/sf0.01"
+    _, s_rows = spark_rows(find_job(name)(spark, folder))
+    _, d_rows = duckdb_rows(folder, reference_sql(name), time_zone="Asia/Kolkata")
+    assert same_multiset(s_rows, d_rows), diff(s_rows, d_rows)
