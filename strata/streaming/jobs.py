@@ -1,5 +1,11 @@
 """Streaming jobs over the feed and the raw layer.
 
+Jobs run until caught up and return their result.  Given
+``trigger_interval`` a job instead leaves its stream running on that
+processing-time trigger and returns the running query (a
+``StreamingQuery``); stop it and call the job again with the same
+``state_dir`` to read the result.
+
 Sources are Parquet folders read as file streams (new files are new
 arrivals).  Every job runs until it has caught up with what is available
 and returns its result table; rerunning with the same ``state_dir`` resumes
@@ -10,6 +16,8 @@ result does not depend on how arrivals are grouped into batches.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_EXTRA_MEMBERS, HISTORY_COLUMNS,
@@ -24,7 +32,8 @@ from strata.plans.steps import cast_raw, day_survivors, snapshot_source, survivo
 from strata.session import _fs_path, ensure_utc, fresh_path
 from strata.sources import feed
 from strata.sources.tables import table_path
-from strata.streaming.state import DayPartitionedStore, EpochStore, run_until_caught_up
+from strata.streaming.state import (DayPartitionedStore, EpochStore, StreamStarted,
+                                   run_until_caught_up)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -47,11 +56,24 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(stream_source_path(spark, path))
 
 
+def returns_running_stream(job):
+    """Let a job hand back its running query when started on a trigger."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        try:
+            return job(*args, **kwargs)
+        except StreamStarted as started:
+            return started.query
+    return run
+
+
 def _state_dir(spark, name, state_dir):
     return state_dir or fresh_path(spark, name)
 
 
-def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | None = None
+@returns_running_stream
+def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | None = None,
+                              trigger_interval: str | None = None
                               ) -> DataFrame:
     """Land each new successful page once, as it arrives, into the raw layer.
 
@@ -84,7 +106,7 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
         first.unpersist()
 
     run_until_caught_up(spark, _stream(spark, root, FEED_BATCHES), "stream_land_feed_payloads",
-                        process, f"{state_dir}/checkpoint")
+                        process, f"{state_dir}/checkpoint", trigger_interval)
     landed = raw.all_before()
     cols = ["id", "title", "price", "description", "category", "image", "rating",
             *FEED_EXTRA_MEMBERS, "ingested_at", "dt"]
@@ -105,7 +127,9 @@ def _best_rows(rows: DataFrame) -> DataFrame:
     return best.withColumn("stg_updated_at", parse_instant(F.col("ingested_at")))
 
 
-def stream_raw_to_staging(spark: SparkSession, root: str, state_dir: str | None = None
+@returns_running_stream
+def stream_raw_to_staging(spark: SparkSession, root: str, state_dir: str | None = None,
+                          trigger_interval: str | None = None
                           ) -> DataFrame:
     """Keep staging current as raw rows arrive, in landing order.
 
@@ -130,11 +154,13 @@ def stream_raw_to_staging(spark: SparkSession, root: str, state_dir: str | None
         staging_store.write(upsert(start, best.select(*STAGING_COLUMNS), [KEY]), epoch)
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_raw_to_staging",
-                        process, f"{state_dir}/checkpoint")
+                        process, f"{state_dir}/checkpoint", trigger_interval)
     return staging_store.latest_before() or start
 
 
-def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | None = None
+@returns_running_stream
+def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | None = None,
+                            trigger_interval: str | None = None
                             ) -> DataFrame:
     """Record type-2 history continuously: after each applied batch of raw rows,
     staging is snapshotted at the batch's latest landing time (whole seconds).
@@ -173,7 +199,7 @@ def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | Non
         open_store.write(applied.where(F.col("valid_to").isNull()), epoch)
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_snapshot_history",
-                        process, f"{state_dir}/checkpoint")
+                        process, f"{state_dir}/checkpoint", trigger_interval)
     history = base.where(F.col("valid_to").isNotNull())
     closed = closed_store.all_before()
     if closed is not None:
@@ -184,7 +210,9 @@ def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | Non
     return history.unionByName(open_versions.select(*HISTORY_COLUMNS))
 
 
-def stream_feed_category_stats(spark: SparkSession, root: str, state_dir: str | None = None
+@returns_running_stream
+def stream_feed_category_stats(spark: SparkSession, root: str, state_dir: str | None = None,
+                               trigger_interval: str | None = None
                                ) -> DataFrame:
     """Per-day, per-category feed statistics kept current as raw rows arrive.
 
@@ -213,7 +241,7 @@ def stream_feed_category_stats(spark: SparkSession, root: str, state_dir: str |
         stats_store.write(category_stats(fresh, ["dt", "category"]), epoch, partition_by=["dt"])
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_feed_category_stats",
-                        process, f"{state_dir}/checkpoint")
+                        process, f"{state_dir}/checkpoint", trigger_interval)
     result = stats_store.read_days(stats_schema)
     cols = ["dt", "category", "product_count", "avg_price", "min_price", "max_price",
             "avg_rating"]
@@ -285,7 +313,9 @@ def stream_landing_volume(spark: SparkSession, root: str, state_dir: str | None
     return result.select(F.col("w.start").alias("window_start"), "rows", "days", "late_rows")
 
 
-def stream_price_change_events(spark: SparkSession, root: str, state_dir: str | None = None
+@returns_running_stream
+def stream_price_change_events(spark: SparkSession, root: str, state_dir: str | None = None,
+                               trigger_interval: str | None = None
                                ) -> DataFrame:
     """A price change event whenever a product's day row shows a different price
     than its previous arrival.
@@ -315,7 +345,7 @@ def stream_price_change_events(spark: SparkSession, root: str, state_dir: str |
         last_store.write(latest, epoch)
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_price_change_events",
-                        process, f"{state_dir}/checkpoint")
+                        process, f"{state_dir}/checkpoint", trigger_interval)
     events = events_store.all_before()
     if events is None:
         return spark.createDataFrame([], "product_id int").limit(0)

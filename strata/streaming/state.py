@@ -102,19 +102,33 @@ class DayPartitionedStore(EpochStore):
         return self.spark.read.schema(full).parquet(self.root).where(keep).drop("epoch")
 
 
+class StreamStarted(Exception):
+    """Raised inside a job to hand back a stream left running on a trigger."""
+
+    def __init__(self, query):
+        super().__init__(f"stream {query.name} is running")
+        self.query = query
+
+
 def run_until_caught_up(spark: SparkSession, stream: DataFrame, name: str,
                         process: Callable[[DataFrame, int], None],
-                        checkpoint: str | None = None) -> str:
+                        checkpoint: str | None = None,
+                        trigger_interval: str | None = None) -> str:
     """Run a stream over everything available now, then stop.
 
     Returns the checkpoint folder; running again with the same folder
-    resumes after the last committed batch.
+    resumes after the last committed batch.  With ``trigger_interval``
+    (such as ``"1 minute"``) the stream keeps running on that trigger
+    instead, and :class:`StreamStarted` carries the running query back to
+    the caller.
     """
     checkpoint = checkpoint or fresh_path(spark, f"{name}-checkpoint")
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
-             .start())
+    writer = (stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint)
+              .queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}"))
+    if trigger_interval:
+        raise StreamStarted(writer.trigger(processingTime=trigger_interval).start())
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")

@@ -76,3 +76,18 @@ def test_snapshot_stream_keeps_history_invariants(spark, warehouse, tmp_path):
         versions.sort(key=lambda r: r.valid_from)
         assert sum(r.valid_to is None for r in versions) == 1
         assert all(a.valid_to == b.valid_from for a, b in zip(versions, versions[1:]))
+
+
+def test_stream_left_running_then_read_back(spark, warehouse, tmp_path):
+    root, late, raw = warehouse
+    state = str(tmp_path / "state")
+    query = stream_feed_category_stats(spark, root, state, trigger_interval="1 second")
+    try:
+        arrive(late, root)
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = stream_feed_category_stats(spark, root, state)
+    batch = feed_daily_category_stats(spark, root)
+    assert same_multiset(spark_rows(result)[1], spark_rows(batch.select(*result.columns))[1])
