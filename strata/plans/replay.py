@@ -48,6 +48,11 @@ class ReplayOutputs:
     opened: DataFrame          # versions opened on each day: history columns + day
     closes: DataFrame          # scd_id, valid_to, day: versions closed on each day
     daily_stats: DataFrame     # category statistics of each day + day
+    cached: tuple = ()         # intermediates persisted for the four writes
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
@@ -117,7 +122,7 @@ def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
     stats = category_stats(covered, ["category", "agg_date"])
     daily_stats = stats.select(*[F.col(c) if c != "agg_date" else F.col(c).cast("date").alias(c)
                                  for c in DAILY], F.col("agg_date").alias("day"))
-    return ReplayOutputs(staging_delta, opened, closes, daily_stats)
+    return ReplayOutputs(staging_delta, opened, closes, daily_stats, cached=(surv, flagged))
 
 
 class ReplayLog:
@@ -198,6 +203,9 @@ def replay(spark: SparkSession, log: ReplayLog, staging: DataFrame, history: Dat
         cur_staging, cur_history = state_after(log, staging, history, done)
         outputs = replay_plan(cur_staging, cur_history.where(F.col("valid_to").isNull()),
                               raw, chunk)
-        log.write(outputs, chunk)
+        try:
+            log.write(outputs, chunk)
+        finally:
+            outputs.release()
         done += chunk
     return state_after(log, staging, history, done)
