@@ -47,6 +47,16 @@ FEED_FIELDS = [
 # Feed members besides the fixed schema that the raw layer keeps as text.
 FEED_EXTRA_MEMBERS = ("badge",)
 
+# A fetched page of the feed.
+FEED_BATCHES_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("ds", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 RAW_COLUMNS = ["id", "title", "price", "description", "category", "image",
                "rating", "ingested_at", "dt"]
 

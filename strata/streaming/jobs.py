@@ -20,7 +20,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_EXTRA_MEMBERS, HISTORY_COLUMNS,
+from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_BATCHES_SCHEMA, FEED_EXTRA_MEMBERS, HISTORY_COLUMNS,
                             KEY, PRODUCT_HISTORY, RAW_PRODUCTS, STAGING_COLUMNS, TRACKED)
 from strata.functions import iso_utc_text, parse_instant
 from strata.operators.aggregates import category_stats
@@ -31,6 +31,7 @@ from strata.plans.common import Warehouse
 from strata.plans.steps import cast_raw, day_survivors, snapshot_source, survivor_order
 from strata.session import _fs_path, ensure_utc, fresh_path
 from strata.sources import feed
+from strata.sources.raw import raw_schema
 from strata.sources.tables import table_path
 from strata.streaming.state import (DayPartitionedStore, EpochStore, StreamStarted,
                                    run_until_caught_up)
@@ -49,11 +50,15 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+# Declared schemas of the tables streams read (a stream cannot infer one).
+STREAM_SCHEMAS = {FEED_BATCHES: FEED_BATCHES_SCHEMA, RAW_PRODUCTS: raw_schema()}
+
+
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     ensure_utc(spark)
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).parquet(stream_source_path(spark, path))
+    return (spark.readStream.schema(STREAM_SCHEMAS[name])
+            .parquet(stream_source_path(spark, path)))
 
 
 def returns_running_stream(job):
@@ -97,13 +102,15 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
         if landed is not None:
             first = first.join(landed.select("ds", "page"), ["ds", "page"], "left_anti")
         first = first.cache()
-        pages.write(first.select("ds", "page", "batch_id", "fetched_at"), epoch)
-        rows = feed.explode_products(first, ["ds", "fetched_at"], FEED_EXTRA_MEMBERS)
-        out = rows.select(*[c for c in rows.columns if c not in ("ds", "fetched_at")],
-                          iso_utc_text(F.col("fetched_at")).alias("ingested_at"),
-                          F.col("ds").alias("dt"))
-        raw.write(out, epoch, partition_by=["dt"])
-        first.unpersist()
+        try:
+            pages.write(first.select("ds", "page", "batch_id", "fetched_at"), epoch)
+            rows = feed.explode_products(first, ["ds", "fetched_at"], FEED_EXTRA_MEMBERS)
+            out = rows.select(*[c for c in rows.columns if c not in ("ds", "fetched_at")],
+                              iso_utc_text(F.col("fetched_at")).alias("ingested_at"),
+                              F.col("ds").alias("dt"))
+            raw.write(out, epoch, partition_by=["dt"])
+        finally:
+            first.unpersist()
 
     run_until_caught_up(spark, _stream(spark, root, FEED_BATCHES), "stream_land_feed_payloads",
                         process, f"{state_dir}/checkpoint", trigger_interval)
@@ -111,7 +118,7 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
     cols = ["id", "title", "price", "description", "category", "image", "rating",
             *FEED_EXTRA_MEMBERS, "ingested_at", "dt"]
     if landed is None:
-        return spark.createDataFrame([], "id bigint").limit(0)
+        return spark.createDataFrame([], raw_schema(FEED_EXTRA_MEMBERS)).select(*cols)
     # dt comes back as a partition folder name; keep it as the day's text.
     return landed.withColumn("dt", F.col("dt").cast("string")).select(*cols)
 
@@ -246,7 +253,9 @@ def stream_feed_category_stats(spark: SparkSession, root: str, state_dir: str |
     cols = ["dt", "category", "product_count", "avg_price", "min_price", "max_price",
             "avg_rating"]
     if result is None:
-        return spark.createDataFrame([], "dt string").limit(0)
+        return spark.createDataFrame([], T.StructType(
+            [T.StructField("dt", T.StringType())]
+            + [T.StructField(n, t) for n, t in STATS_FIELDS])).select(*cols)
     return result.select(*cols)
 
 
@@ -348,5 +357,6 @@ def stream_price_change_events(spark: SparkSession, root: str, state_dir: str |
                         process, f"{state_dir}/checkpoint", trigger_interval)
     events = events_store.all_before()
     if events is None:
-        return spark.createDataFrame([], "product_id int").limit(0)
+        return spark.createDataFrame([], "product_id int, dt string, ingested_at string, "
+                                         "old_price double, new_price double")
     return events.select(KEY, "dt", "ingested_at", "old_price", "new_price")

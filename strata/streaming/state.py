@@ -10,11 +10,14 @@ which batch runs next, so a restart neither loses nor repeats arrivals.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import _fs_path, fresh_path, touch
+from pyspark.sql import types as T
+
+from strata.session import _fs_path, fresh_path, read_text, write_text
 
 
 class EpochStore:
@@ -36,23 +39,32 @@ class EpochStore:
                     out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def schema(self, epoch: int) -> T.StructType:
+        """The schema an epoch was written with (kept in its marker, so an
+        epoch whose batch was empty and wrote no file still reads back)."""
+        return T.StructType.fromJson(json.loads(read_text(self.spark,
+                                                          f"{self.path(epoch)}/_COMMITTED")))
+
     def latest_before(self, epoch: int | None = None) -> DataFrame | None:
         """The newest complete epoch's rows before ``epoch`` (all when None)."""
         done = [e for e in self.epochs() if epoch is None or e < epoch]
-        return self.spark.read.parquet(self.path(done[-1])) if done else None
+        if not done:
+            return None
+        return self.spark.read.schema(self.schema(done[-1])).parquet(self.path(done[-1]))
 
     def all_before(self, epoch: int | None = None) -> DataFrame | None:
         done = [e for e in self.epochs() if epoch is None or e < epoch]
         if not done:
             return None
-        return self.spark.read.parquet(*[self.path(e) for e in done])
+        return self.spark.read.schema(self.schema(done[-1])).parquet(
+            *[self.path(e) for e in done])
 
     def write(self, df: DataFrame, epoch: int, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(epoch))
-        touch(self.spark, f"{self.path(epoch)}/_COMMITTED")
+        write_text(self.spark, f"{self.path(epoch)}/_COMMITTED", df.schema.json())
 
 
 class DayPartitionedStore(EpochStore):

@@ -7,6 +7,7 @@ from strata.plans.stats import feed_daily_category_stats
 from strata.streaming.jobs import (stream_feed_category_stats, stream_price_change_events,
                                    stream_raw_to_staging)
 from tests.compare import same_multiset, spark_rows
+from strata.sources.raw import raw_schema
 from tests.test_replay import inputs
 
 
@@ -91,3 +92,18 @@ def test_stream_left_running_then_read_back(spark, warehouse, tmp_path):
     result = stream_feed_category_stats(spark, root, state)
     batch = feed_daily_category_stats(spark, root)
     assert same_multiset(spark_rows(result)[1], spark_rows(batch.select(*result.columns))[1])
+
+
+def test_streams_with_nothing_arrived_keep_their_columns(spark, tmp_path):
+    from strata.streaming.jobs import stream_land_feed_payloads
+    root = str(tmp_path / "empty")
+    spark.createDataFrame([], "batch_id bigint, ds string, page int, fetched_at timestamp, "
+                              "status int, body string").write.parquet(f"{root}/feed_batches.parquet")
+    spark.createDataFrame([], raw_schema()).drop("badge") \
+        .write.parquet(f"{root}/raw_products.parquet")
+    landed = stream_land_feed_payloads(spark, root)
+    assert landed.count() == 0 and landed.columns[-2:] == ["ingested_at", "dt"]
+    stats = stream_feed_category_stats(spark, root)
+    assert stats.count() == 0 and stats.columns[:2] == ["dt", "category"]
+    events = stream_price_change_events(spark, root)
+    assert events.count() == 0 and events.columns[-1] == "new_price"
