@@ -50,25 +50,33 @@ def day_payload_rows(batches: DataFrame, ds: str, at, extra_members=FEED_EXTRA_M
 
 
 def land_feed_payloads(spark: SparkSession, root: str, ds="2026-04-01", at=None,
-                       raw_root: str | None = None) -> DataFrame:
+                       raw_root: str | None = None, extra_members=FEED_EXTRA_MEMBERS
+                       ) -> DataFrame:
     """Land one feed day's pages as raw partition ``dt=ds`` and return it.
 
     Only the day's own partition is replaced; an empty day leaves it empty.
     Unparseable bodies are quarantined with their batch_id and page.
+    Members beyond the fixed schema are kept as text columns:
+    ``extra_members`` names them, or ``"discover"`` finds them in the day's
+    pages.
     """
     ds = day(ds)
     at = instant(at or f"{ds} 01:00:00")
     wh = Warehouse(spark, root)
     batches = wh.table(FEED_BATCHES)
     raw_root = raw_root or fresh_path(spark, "raw")
-    bad = feed.unparseable_pages(batches.where(F.col("ds") == F.lit(ds)))
+    day_batches = batches.where(F.col("ds") == F.lit(ds))
+    if extra_members == "discover":
+        extra_members = feed.discover_extra_members(day_batches)
+    extra_members = tuple(extra_members)
+    bad = feed.unparseable_pages(day_batches)
     write_table(bad, f"{raw_root}_quarantine/dt={ds}", mode="overwrite")
-    rows = day_payload_rows(batches, ds, at)
+    rows = day_payload_rows(batches, ds, at, extra_members)
     landed = write_raw_partition(rows, raw_root, ds)
     log.info("land_feed_payloads: %d rows landed for %s", landed, ds)
-    layer = read_raw_layer(spark, raw_root, FEED_EXTRA_MEMBERS)
+    layer = read_raw_layer(spark, raw_root, extra_members)
     return layer.where(F.col("dt") == F.lit(ds)).select(
-        *FEED_ROW_COLUMNS, *FEED_EXTRA_MEMBERS, "ingested_at", "dt")
+        *FEED_ROW_COLUMNS, *extra_members, "ingested_at", "dt")
 
 
 def feed_day_to_staging(spark: SparkSession, root: str, ds="2026-04-01", at=None,

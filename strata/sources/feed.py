@@ -142,3 +142,18 @@ def read_json_feed(spark, paths, extra_members: Sequence[str] = (), fail_fast: b
             F.col("parses"), F.lit(True)).otherwise(F.raise_error(F.concat(
                 F.lit("malformed feed payload: "), F.col("source_file")))))
     return explode_products(parsed, ["source_file"], extra_members)
+
+
+def discover_extra_members(batches: DataFrame) -> list[str]:
+    """Top-level member names of the product objects beyond the fixed schema.
+
+    One aggregate over the parsing successful pages: each element's keys
+    are listed JVM-side and reduced to the distinct names, a set bounded
+    by the feed's vocabulary, so only those names reach the driver.
+    """
+    fixed = {name for name, _ in FEED_FIELDS}
+    ok = with_parsed_body(batches.where(F.col("status") == OK_STATUS)).where(F.col("parses"))
+    objects = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
+    keys = (ok.select(F.explode(objects).alias("e"))
+            .select(F.explode(F.json_object_keys("e")).alias("k")).distinct())
+    return sorted(r.k for r in keys.collect() if r.k not in fixed)

@@ -68,3 +68,8 @@ def test_relanding_replaces_only_that_day_and_empty_day_empties_it(spark, tmp_pa
     layer = read_raw_layer(spark, root, ("badge",))
     counts = {r.dt: r["count"] for r in layer.groupBy("dt").count().collect()}
     assert counts == {"2026-04-01": 4}
+
+
+def test_extra_members_are_discovered(spark):
+    batches = spark.createDataFrame(PAGES, SCHEMA)
+    assert feed.discover_extra_members(batches) == ["badge"]
