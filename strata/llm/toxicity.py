@@ -100,13 +100,13 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
     return ToxicityModel(chosen, weights * ratios, offset)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Adds `score` (0 to 1, higher where toxic is likelier) to every row; all columns stay.
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
+    """Adds a score (0 to 1, higher where toxic is likelier) to every row; all columns stay.
 
     Whole texts are scored; a null or empty text has no n-gram and gets the score of a text
     without signs. An existing column of that name is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(name)
     sent = docs.sparkSession.sparkContext.broadcast(tuple(model))  # of fixed size: see BITS and FEATURES
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +115,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             column = batch.column(batch.schema.get_field_index(text))
             found = presence(column, ORDERS, BITS, model.chosen, len(model.weights))
             chance = 1 / (1 + np.exp(-np.clip(found @ model.weights + model.offset, -30, 30)))
-            yield batch.append_column("score", pa.array(chance, pa.float64()))
+            yield batch.append_column(name, pa.array(chance, pa.float64()))
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
