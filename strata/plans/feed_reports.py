@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, KEY, PRICE_CORRECTIONS, RAW_COLUMNS,
+from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, KEY, PRICE_CORRECTIONS,
                             RAW_PRODUCTS, TRACKED)
 from strata.functions import fit_int32, normalize_label, parse_instant, same_values
 from strata.functions.numeric import INT32_MAX, INT32_MIN
@@ -34,7 +34,8 @@ def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
     weighted sum over the collapsed rows.
     """
     wh = Warehouse(spark, root)
-    grouped = wh.table(RAW_PRODUCTS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    raw = wh.table(RAW_PRODUCTS)
+    grouped = raw.groupBy(*(f"`{c}`" for c in raw.columns)).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     return grouped.groupBy("dt").agg(
         F.sum(n).cast("bigint").alias("rows"),
@@ -53,7 +54,7 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Products appearing more than once in a landed day, and whether the copies disagree."""
     wh = Warehouse(spark, root)
     raw = wh.table(RAW_PRODUCTS).where(F.col("id").isNotNull())
-    grouped = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = raw.groupBy(*(f"`{c}`" for c in raw.columns)).agg(F.count(F.lit(1)).alias("_n"))
     per_key = grouped.groupBy("dt", "id").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

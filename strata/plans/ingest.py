@@ -50,15 +50,15 @@ def day_payload_rows(batches: DataFrame, ds: str, at, extra_members=FEED_EXTRA_M
 
 
 def land_feed_payloads(spark: SparkSession, root: str, ds="2026-04-01", at=None,
-                       raw_root: str | None = None, extra_members=FEED_EXTRA_MEMBERS
+                       raw_root: str | None = None, extra_members=None
                        ) -> DataFrame:
     """Land one feed day's pages as raw partition ``dt=ds`` and return it.
 
     Only the day's own partition is replaced; an empty day leaves it empty.
     Unparseable bodies are quarantined with their batch_id and page.
     Members beyond the fixed schema are kept as text columns:
-    ``extra_members`` names them, or ``"discover"`` finds them in the day's
-    pages.
+    ``extra_members`` names them; by default they are the known ones and every
+    other member found in the day's pages.
     """
     ds = day(ds)
     at = instant(at or f"{ds} 01:00:00")
@@ -66,8 +66,10 @@ def land_feed_payloads(spark: SparkSession, root: str, ds="2026-04-01", at=None,
     batches = wh.table(FEED_BATCHES)
     raw_root = raw_root or fresh_path(spark, "raw")
     day_batches = batches.where(F.col("ds") == F.lit(ds))
-    if extra_members == "discover":
-        extra_members = feed.discover_extra_members(day_batches)
+    if extra_members is None or extra_members == "discover":
+        found = feed.discover_extra_members(day_batches)
+        known = FEED_EXTRA_MEMBERS if extra_members is None else ()
+        extra_members = [*known, *(m for m in found if m not in (*known, "ingested_at", "dt"))]
     extra_members = tuple(extra_members)
     bad = feed.unparseable_pages(day_batches)
     write_table(bad, f"{raw_root}_quarantine/dt={ds}", mode="overwrite")
@@ -76,7 +78,7 @@ def land_feed_payloads(spark: SparkSession, root: str, ds="2026-04-01", at=None,
     log.info("land_feed_payloads: %d rows landed for %s", landed, ds)
     layer = read_raw_layer(spark, raw_root, extra_members)
     return layer.where(F.col("dt") == F.lit(ds)).select(
-        *FEED_ROW_COLUMNS, *extra_members, "ingested_at", "dt")
+        *FEED_ROW_COLUMNS, *(f"`{m}`" for m in extra_members), "ingested_at", "dt")
 
 
 def feed_day_to_staging(spark: SparkSession, root: str, ds="2026-04-01", at=None,
@@ -103,7 +105,9 @@ def feed_day_to_staging(spark: SparkSession, root: str, ds="2026-04-01", at=None
 def read_raw_day(spark: SparkSession, root: str, ds="2026-02-15") -> DataFrame:
     """Every raw row landed for ``ds``, unchanged; fails for a day never landed."""
     wh = Warehouse(spark, root)
-    return raw_day(wh.table(RAW_PRODUCTS), day(ds)).select(*RAW_COLUMNS)
+    rows = raw_day(wh.table(RAW_PRODUCTS), day(ds))
+    others = [f"`{c}`" for c in rows.columns if c not in RAW_COLUMNS]
+    return rows.select(*RAW_COLUMNS[:-2], *others, *RAW_COLUMNS[-2:])
 
 
 def cast_raw_to_staging(spark: SparkSession, root: str) -> DataFrame:

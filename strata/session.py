@@ -50,11 +50,14 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (a local session or a test), a fresh
-    folder is made and registered as the checkpoint directory.
+    When a local session names none, a fresh folder is made and registered
+    as the checkpoint directory. On a cluster that is an error, as executors
+    would write to their own disks.
     """
     directory = _checkpoint_dir(spark)
     if directory is None:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         directory = tempfile.mkdtemp(prefix="strata-")
         spark.sparkContext.setCheckpointDir(directory)
         directory = spark.sparkContext.getCheckpointDir() or directory

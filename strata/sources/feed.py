@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 from strata.catalog import FEED_FIELDS, RATING_TYPE
 
 OK_STATUS = 200
+# Excludes what a cast would take too, such as "NaN" and "1d".
+_JSON_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 _RATING_TEXT = T.StructType([T.StructField("rate", T.StringType()),
                              T.StructField("count", T.StringType())])
@@ -31,16 +33,18 @@ def is_object_array(body: Column, parsed: Column) -> Column:
     """True when the body is a JSON array whose elements are all objects.
 
     ``from_json`` with an array-of-struct schema wraps a lone object into a
-    one-element array, so the leading ``[`` is checked as well; a truncated
-    body or an array holding a non-object parses to NULL.
+    one-element array and ignores what follows an array, so both brackets are
+    checked as well; a truncated body or an array holding a non-object parses
+    to NULL, and an array with a null element is refused.
     """
-    return body.rlike(r"^\s*\[") & parsed.isNotNull()
+    return (body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$") & parsed.isNotNull()
+            & ~F.exists(parsed, lambda element: element.isNull()))
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
-    return text.try_cast(data_type)
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast(data_type))
 
 
 def _typed_rating(text: Column) -> Column:
@@ -76,7 +80,7 @@ def explode_products(parsed: DataFrame, carry: Sequence[str],
             fields.append(_typed_rating(F.col("e.rating")).alias("rating"))
         else:
             fields.append(_typed(F.col(f"e.{name}"), data_type).alias(name))
-    extras = [F.col(f"e.{m}").alias(m) for m in extra_members]
+    extras = [F.col("e").getField(m).alias(m) for m in extra_members]
     return rows.select(*carry, *fields, *extras)
 
 

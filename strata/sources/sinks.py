@@ -31,10 +31,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 def _reads_path(df: DataFrame, path: str) -> bool:
     target = path.rstrip("/").split(":", 1)[-1].lstrip("/")
-    for f in df.inputFiles():
-        if f.split(":", 1)[-1].lstrip("/").startswith(target):
-            return True
-    return False
+    files = (f.split(":", 1)[-1].lstrip("/") for f in df.inputFiles())
+    return any(f == target or f.startswith(f"{target}/") for f in files)
 
 
 def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from strata.session import ensure_utc
 
@@ -12,6 +12,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The whole of table ``name`` stored as ``<root>/<name>.parquet``."""
+    """The whole of table ``name`` stored as ``<root>/<name>.parquet``.
+
+    The day of ``dt=<day>`` folders is text, as in a flat file; filters on it
+    still choose folders.
+    """
     ensure_utc(spark)
-    return spark.read.parquet(table_path(root, name))
+    table = spark.read.parquet(table_path(root, name))
+    if "dt" in table.columns and isinstance(table.schema["dt"].dataType, T.DateType):
+        table = table.withColumn("dt", F.col("dt").cast("string"))
+    return table
