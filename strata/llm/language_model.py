@@ -1,190 +1,156 @@
-"""Language-model scores of texts: a unigram base and a backoff automaton.
-
-The automaton is built from smoothed n-grams of text bytes. Its states are the contexts
-that training saw often enough; where a state has no arc for a byte, a failure arc leads
-to the state of the shorter context at the cost of its backoff weight. Failure arcs are
-followed once, when the arcs are laid out, so a text is scored in one traversal from left
-to right with one step per byte. A state depends on the last few bytes only. A text can
-therefore be cut into pieces that begin a little early, and all pieces advance together.
+"""Language-model scores of texts: a unigram base and a backoff automaton over words.
+
+The automaton's states are the last two words, the last word, and none. A state has an
+arc for each word that training saw follow it, and a failure arc to the next shorter
+state; both are weighted by smoothed counts, so that the weights out of a state sum to
+one. A text is traversed once from left to right: the count of the words just read is
+the weight of the state that the next word starts from.
+
+The automaton grows with the corpus and is never held in one place. Texts are packed into
+slices of a few megabytes. A slice asks for the counts of the distinct n-grams it holds,
+which are spread over the cluster by hash, and gets the part of the automaton that its
+own texts can reach. So a very frequent word costs one number a slice, not one a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm.grams import _FOLD, in_slices
-from strata.llm.storage import collected_arrays, stored, table
-from strata.llm.words import distinct, hashed_words, text_bytes
-
-#: Bytes of an n-gram; the n-grams and contexts that the automaton keeps, by count.
-ORDER = 5
-NGRAMS = 1 << 20
-STATES = 1 << 14
-DISCOUNT = 0.75
-PIECE_BYTES = 512
-END = 0x0A  # stands for the end of a text; line feeds inside count as blanks
-WORD_BUCKETS = 256
-
-
-class Automaton(NamedTuple):
-    arcs: np.ndarray    # state, byte -> next state
-    scores: np.ndarray  # state, byte -> log10 probability
-
-
-def ngram_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each run of ORDER bytes occurs in all texts, each text led in by blanks."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, text, 1 << 25, 50_000):
-            data, _ = _framed(batch.column(0))
-            codes = np.zeros(max(len(data) - ORDER + 1, 0), np.int64)
-            for k in range(ORDER):
-                codes = codes << 8 | data[k:len(data) - ORDER + 1 + k]
-            codes = np.sort(codes[data[:len(codes)] != END]) if len(codes) else codes
-            starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))[:len(codes)])
-            yield pa.RecordBatch.from_arrays([pa.array(codes[starts]), pa.array(np.diff(np.append(starts, len(codes))))],
-                                             names=["ngram", "n"])
-
-    return docs.select(text).mapInArrow(count, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
-
-
-def _framed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts one behind the other, each with ORDER - 1 blanks before and END behind it."""
-    data, offsets = text_bytes(column)
-    lengths = np.diff(offsets)
-    framed = np.full(len(data) + ORDER * len(lengths), 0x20, np.uint8)
-    ends = np.cumsum(lengths + ORDER)
-    framed[np.arange(len(data)) + np.repeat(np.arange(len(lengths)) * ORDER + ORDER - 1, lengths)] = _FOLD[data]
-    framed[ends - 1] = END
-    return framed, ends
-
-
-def built_automaton(ngrams: np.ndarray, counts: np.ndarray) -> Automaton:
-    """Lays out states and arcs of all orders from counted n-grams of the highest order."""
-    tables = [(ngrams, counts.astype(np.float64))]
-    for k in range(ORDER - 1, 0, -1):  # a shorter n-gram occurs as often as the longer ones that end in it
-        codes = tables[0][0] & ((1 << 8 * k) - 1)
-        shorter = distinct(codes)
-        tables.insert(0, (shorter, np.bincount(np.searchsorted(shorter, codes), tables[0][1], len(shorter))))
-    row = np.full(256, 1 / 256)
-    contexts, rows = [np.zeros(1, np.int64)], []
-    starts = [0]
-    for order, (codes, times) in enumerate(tables):
-        before = codes >> 8
-        kept = distinct(before)
-        totals = np.bincount(np.searchsorted(kept, before), times, len(kept))
-        if order:
-            share = max(1, STATES // (ORDER - 1)) if order < ORDER - 1 else STATES
-            kept = np.sort(kept[np.argsort(-totals, kind="stable")[:share]])
-            kept = kept[_found(contexts[-1], kept & ((1 << 8 * (order - 1)) - 1))[1]]
-        at, known = _found(kept, before)
-        at, last, times = at[known], (codes & 255)[known], times[known]
-        dense = np.zeros((len(kept), 256))
-        dense[at, last] = np.maximum(times - DISCOUNT, 0)
-        total = np.bincount(at, times, len(kept))
-        kinds = np.bincount(at, minlength=len(kept))
-        shorter = rows[-1][_found(contexts[-1], kept & ((1 << 8 * (order - 1)) - 1))[0]] if order else row[None, :]
-        dense = (dense + DISCOUNT * kinds[:, None] * shorter) / np.maximum(total, 1)[:, None] if len(kept) else dense
-        if order:
-            starts.append(starts[-1] + len(contexts[-1]))
-            contexts.append(kept)
-        rows.append(dense if len(dense) else row[None, :].repeat(len(kept) or (order == 0), 0))
-    arcs = np.zeros((sum(map(len, contexts)), 256), np.int32)
-    for order, kept in enumerate(contexts):
-        reached = kept[:, None] << 8 | np.arange(256)
-        for length in range(1, min(order + 1, ORDER - 1) + 1):
-            at, known = _found(contexts[length], reached & ((1 << 8 * length) - 1))
-            part = arcs[starts[order]:starts[order] + len(kept)]
-            part[known] = starts[length] + at[known]
-    return Automaton(arcs, np.log10(np.concatenate(rows)).astype(np.float32))
-
-
-def _found(among: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the values in a sorted array, and which of them are there."""
-    if not len(among):
-        return np.zeros(values.shape, np.int64), np.zeros(values.shape, bool)
-    at = np.searchsorted(among, values).clip(0, len(among) - 1)
-    return at, among[at] == values
-
-
-def traversed(column: pa.Array, automaton: Automaton) -> np.ndarray:
-    """The log10 probability of each text, its end included."""
-    data, ends = _framed(column)
-    if not len(ends):
-        return np.zeros(0)
-    lead = ORDER - 1
-    starts = np.concatenate(([0], ends[:-1]))
-    pieces = -(-(ends - starts - lead) // PIECE_BYTES)
-    owner = np.repeat(np.arange(len(ends)), pieces)
-    turn = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    at = starts[owner] + turn * PIECE_BYTES
-    stop = np.minimum(at + lead + PIECE_BYTES, ends[owner])
-    order = np.argsort(at - stop, kind="stable")
-    at, length, owner = at[order], (stop - at)[order], owner[order]
-    state, total = np.zeros(len(at), np.int32), np.zeros(len(at))
-    active = np.searchsorted(-length, -np.arange(int(length.max())), side="left")
-    for step, n in enumerate(active.tolist()):
-        symbols = data[at[:n] + step]
-        if step >= lead:
-            total[:n] += automaton.scores[state[:n], symbols]
-        state[:n] = automaton.arcs[state[:n], symbols]
-    return np.bincount(owner, total, len(ends))
-
-
-def _word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts and bucket of words: training counts, and which row has which word how often."""
-    for batch in in_slices(batches, "text", 1 << 24, 20_000):
-        keys, learnt = np.asarray(batch.column(0)), ~np.asarray(batch.column(1).to_numpy(zero_copy_only=False), dtype=bool)
-        first, hashes = hashed_words(batch.column(2))
-        owner = np.repeat(np.arange(len(batch)), np.diff(first))
-        order = np.lexsort((owner, hashes))
-        hashes, owner = hashes[order], owner[order]
-        fresh = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])))[:len(hashes)]
-        starts = np.flatnonzero(fresh)
-        times = np.diff(np.append(starts, len(hashes)))
-        words, owner = hashes[starts], owner[starts]
-        cuts = np.searchsorted(words >> np.uint64(56), np.arange(WORD_BUCKETS + 1).astype(np.uint64))
-        rows = []
-        for bucket in np.flatnonzero(np.diff(cuts)):
-            a, b = cuts[bucket], cuts[bucket + 1]
-            own = words[a:b]
-            change = np.concatenate(([True], own[1:] != own[:-1]))
-            begin = np.flatnonzero(change)
-            rows.append((int(bucket), own[begin].tobytes(), np.diff(np.append(begin, b - a)).astype(np.uint32).tobytes(),
-                         keys[owner[a:b]].tobytes(), times[a:b].astype(np.uint32).tobytes(), np.packbits(learnt[owner[a:b]]).tobytes()))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))],
-                                             names=["bucket", "words", "holders", "keys", "times", "learnt"])
-
-
-def _word_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums log10(count + 0.1) over the words of each row; key -1 has all and distinct training words."""
-    parts = []
+from strata.llm.grams import in_slices
+from strata.llm.storage import stored, table
+from strata.llm.words import hashed_words, mix
+
+#: Weight of the shorter state's prediction, in words seen, after one and after two words.
+SMOOTHING = (30.0, 3.0)
+SLICE_BYTES = 1 << 23
+END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for what precedes its first word
+_ROW = "slice bigint, part int, data binary, learnt binary"
+
+
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, each text closed by END, and where each text starts."""
+    first, words = hashed_words(column)
+    starts = first + np.arange(len(first))
+    tokens = np.full(starts[-1], END)
+    inside = np.ones(len(tokens), bool)
+    inside[starts[1:] - 1] = False
+    tokens[inside] = words
+    return tokens, starts
+
+
+def _ngrams(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the one, two and three tokens that end at each place; END comes before a text."""
+    last = np.concatenate(([END], tokens[:-1]))
+    before = np.concatenate(([END], last[:-1]))
+    before[starts[:-1]] = END
+    pair = tokens + last * np.uint64(0x9E3779B97F4A7C15)
+    return [tokens, mix(pair), mix(pair + before * np.uint64(0xD6E8FEB86659FD93))]
+
+
+def _kinds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in ascending order, and which of them each code is."""
+    order = np.argsort(codes)
+    ranked = codes[order]
+    fresh = np.concatenate(([True], ranked[1:] != ranked[:-1]))[:len(codes)]
+    place = np.empty(len(codes), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return ranked[fresh], place
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      names=["slice", "part", "data", "learnt"])
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for _, words, holders, keys, times, learnt in zip(*(c.to_pylist() for c in batch.columns)):
-            holders, times = np.frombuffer(holders, np.uint32), np.frombuffer(times, np.uint32).astype(np.int64)
-            learnt = np.unpackbits(np.frombuffer(learnt, np.uint8), count=len(times)).astype(bool)
-            word = np.repeat(np.arange(len(holders)), holders)
-            parts.append((np.frombuffer(words, np.uint64), word, np.frombuffer(keys, np.int64), times,
-                          np.bincount(word, times * learnt, len(holders)).astype(np.int64)))
-    if not parts:
-        return
-    everything = np.concatenate([p[0] for p in parts])
-    names = distinct(everything)
-    counts = np.bincount(np.searchsorted(names, everything), np.concatenate([p[4] for p in parts]), len(names)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([float(counts.sum())]), pa.array([int((counts > 0).sum())])],
-                                     names=["key", "part", "known"])
-    for words, word, keys, times, _ in parts:
-        own = counts[np.searchsorted(names, words)][word]
-        rows = distinct(keys)
-        at = np.searchsorted(rows, keys)
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, times * np.log10(own + 0.1), len(rows))),
-                                          pa.array(np.bincount(at, times * (own > 0), len(rows)).astype(np.int64))],
-                                         names=["key", "part", "known"])
+        for i in range(len(batch)):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row a slice of texts, numbered within the stored table."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in in_slices(batches, "text", SLICE_BYTES, 1 << 20):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield _rows([(number, -1, sink.getvalue().to_pybytes(), None)])
+        number += 1
+
+
+def _unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
+
+
+def _asked(buckets: int):
+    """For each slice, order and range of hashes: the distinct n-grams, and how often training texts hold them."""
+    bounds = np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, data, _ in _each(batches):
+            texts = _unpacked(data)
+            tokens, starts = _tokens(texts.column(2))
+            learnt = np.repeat(~texts.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(starts))
+            for order, codes in enumerate(_ngrams(tokens, starts)):
+                kinds, place = _kinds(codes)
+                times = np.bincount(place, learnt, len(kinds)).astype(np.uint32)
+                cuts = [0, *np.searchsorted(kinds, bounds).tolist(), len(kinds)]
+                yield _rows([(number, order * buckets + k, kinds[a:b].tobytes(), times[a:b].tobytes())
+                             for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
+    return ask
+
+
+def _answered(buckets: int):
+    """Adds up each n-gram's counts and answers each slice; slice -1 gets all and distinct words of training."""
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in groupby(_each(batches), key=lambda row: row[1]):
+            numbers, codes, times = zip(*((row[0], np.frombuffer(row[2], np.uint64), np.frombuffer(row[3], np.uint32))
+                                          for row in rows))
+            kinds, place = _kinds(np.concatenate(codes))
+            counts = np.bincount(place, np.concatenate(times), len(kinds)).astype(np.int64)
+            if part < buckets:
+                yield _rows([(-1, int((counts > 0).sum()), counts.sum().tobytes(), None)])
+            ends = np.cumsum([len(c) for c in codes])
+            for number, own in zip(numbers, np.split(place, ends[:-1])):
+                yield _rows([(number, part, counts[own].tobytes(), None)])
+    return answer
+
+
+def _traversed(total: int, distinct: int):
+    """Scores each text of a slice with the counts the slice was sent, which follow its texts."""
+    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_each(batches), key=lambda row: row[0]):
+            texts = _unpacked(next(rows)[2])
+            sent = np.concatenate([np.frombuffer(row[2], np.int64) for row in rows])
+            tokens, starts = _tokens(texts.column(2))
+            owner = np.repeat(np.arange(len(texts)), np.diff(starts))
+            seen = []
+            for codes in _ngrams(tokens, starts):
+                kinds, place = _kinds(codes)
+                seen.append(sent[:len(kinds)][place])
+                sent = sent[len(kinds):]
+            weight = (seen[0] + 0.1) / (total + 0.1 * (distinct + 1))
+            base = np.bincount(owner, np.log10(weight), len(texts))
+            begun = seen[0][-1]  # the last token is an END: as many as training has texts
+            for ngram, state, share in zip(seen[1:], seen, SMOOTHING):
+                state = np.concatenate(([begun], state[:-1]))
+                state[starts[:-1]] = begun
+                weight = (ngram + share * weight) / (state + share)
+            yield pa.RecordBatch.from_arrays(
+                [texts.column(0), texts.column(1), pa.array(np.diff(starts)),
+                 pa.array(np.bincount(owner, seen[0] > 0, len(texts)).astype(np.int64)),
+                 pa.array(np.full(len(texts), total)), pa.array(base),
+                 pa.array(np.bincount(owner, np.log10(weight), len(texts)))],
+                names=["_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    return traverse
 
 
 def scored(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,35 +158,23 @@ def scored(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: s
 
     Returns the id, `held_out`, `n_tokens` (words and one end), `n_known`, `train_tokens`,
     `base_score` (smoothed unigrams) and `score` (the automaton), both as log10. A null text
-    is empty; repeated ids keep their rows; without training texts all bytes are equally likely.
+    is empty; repeated ids keep their rows; without training texts every token has probability one.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_column).alias("_id"),
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counted = ngram_counts(rows.where(~F.col("held_out")))
-    ngrams, counts = collected_arrays(counted.orderBy(F.desc("n"), "ngram").limit(NGRAMS))
-    order = np.argsort(ngrams)
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(built_automaton(ngrams[order], counts[order])))  # STATES bounds it
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
-            words = np.diff(hashed_words(batch.column(3)).first)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(words + 1), pa.array(
-                traversed(batch.column(3), Automaton(*sent.value)))], names=["key", "_id", "held_out", "n_tokens", "score"])
-
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.select(F.col(id_column).alias("_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       F.coalesce(F.col(text), F.lit("")).alias("text"))
+    slices = stored(rows.mapInArrow(_packed, _ROW), "text-slices")
+    counts = stored(slices.mapInArrow(_asked(buckets), _ROW).repartition("part").sortWithinPartitions("part")
+                    .mapInArrow(_answered(buckets), _ROW), "ngram-counts")
+    words = counts.where("slice = -1").select("part", "data").collect()  # one row a bucket
+    total = sum(int(np.frombuffer(row["data"], np.int64)[0]) for row in words)
     kind = rows.schema["_id"].dataType.simpleString()
-    texts = stored(rows.mapInArrow(score, f"key bigint, _id {kind}, held_out boolean, n_tokens bigint, score double"), "model-scores")
-    words = stored(rows.select("key", "held_out", "text")
-                   .mapInArrow(_word_parts, "bucket int, words binary, holders binary, keys binary, times binary, learnt binary")
-                   .repartition(WORD_BUCKETS, "bucket").mapInArrow(_word_scores, "key bigint, part double, known bigint"), "word-scores")
-    total, kinds = words.where("key = -1").agg(F.coalesce(F.sum("part"), F.lit(0.0)), F.coalesce(F.sum("known"), F.lit(0))).first()
-    ends = texts.where(~F.col("held_out")).count()
-    tokens, kinds = int(total) + ends, kinds + (ends > 0)
-    scale = float(np.log10(tokens + 0.1 * (kinds + 1)))
-    sums = words.where("key >= 0").groupBy("key").agg(F.sum("part").alias("part"), F.sum("known").alias("known"))
-    return texts.join(sums, "key", "left").select(
-        F.col("_id").alias(id_column), "held_out", "n_tokens", (F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.coalesce("part", F.lit(0.0)) + float(np.log10(ends + 0.1)) - F.col("n_tokens") * scale).alias("base_score"), "score")
+    return (slices.unionByName(counts.where("slice >= 0")).repartition("slice").sortWithinPartitions("slice", "part")
+            .mapInArrow(_traversed(total, sum(row["part"] for row in words)),
+                        f"_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                        "base_score double, score double")
+            .withColumnRenamed("_id", id_column))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from strata.llm import (decontamination, language, language_model, mixing, quality, sharding, similarity_join,
@@ -152,18 +151,32 @@ def test_language_model_base_is_exact(docs, empty):
     assert language_model.scored(empty, F.lit(False)).count() == 0
 
 
-def test_automaton_arcs_are_probabilities():
-    texts = pa.array([prose(i, 50) for i in range(40)])
-    data, _ = language_model._framed(texts)
-    codes = sum(data[k:len(data) - 4 + k].astype(np.int64) << 8 * (4 - k) for k in range(5))
-    automaton = language_model.built_automaton(*np.unique(codes, return_counts=True))
-    assert np.allclose((10.0 ** automaton.scores).sum(1), 1, atol=1e-3)
-    whole = language_model.traversed(pa.array([prose(99, 3000)]), automaton)
-    state, score = 0, 0.0
-    for k, byte in enumerate(language_model._framed(pa.array([prose(99, 3000)]))[0]):
-        score += automaton.scores[state, byte] if k >= 4 else 0
-        state = automaton.arcs[state, byte]
-    assert whole[0] == pytest.approx(score, rel=1e-4)
+def test_automaton_equals_a_plain_backoff_model(spark, docs):
+    from pyspark.sql import functions as F
+    again = spark.createDataFrame([(910, prose(3, 63) + " unheard", "en", "a", None)], SCHEMA)  # held out, but its copy is not
+    found = by_id(language_model.scored(docs.unionByName(again).repartition(4), F.col("doc_id") % 10 == 0))
+    tokens = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) + ["\n"]
+              for r in docs.unionByName(again).collect()}
+    follows = [Counter(), Counter(), Counter()]
+    states = [Counter(), Counter(), Counter()]
+    for i, own in tokens.items():
+        for k in range(len(own) if i % 10 else 0):
+            for order in range(3):
+                state = tuple((["\n", "\n"] + own)[k + 2 - order:k + 2])
+                states[order][state] += 1
+                follows[order][state + (own[k],)] += 1
+    for i, own in tokens.items():
+        score = 0
+        for k, word in enumerate(own):
+            p = (follows[0][word,] + 0.1) / (states[0][()] + 0.1 * (len(follows[0]) + 1))
+            for order, share in zip((1, 2), language_model.SMOOTHING):
+                state = tuple((["\n", "\n"] + own)[k + 2 - order:k + 2])
+                p = (follows[order][state + (word,)] + share * p) / (states[order][state] + share)
+            score += math.log10(p)
+        assert found[i].score == pytest.approx(score), i
+    assert found[910].held_out and found[910].score > found[910].base_score
+    untrained = language_model.scored(docs, F.lit(True)).collect()
+    assert len(untrained) == 36 and {(r.train_tokens, r.n_known, r.score) for r in untrained} == {(0, 0, 0.0)}
 
 
 def test_token_coder_round_trip_and_damage():
