@@ -63,6 +63,16 @@ def _kinds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranked[fresh], place
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers' lowest bytes first, then their next ones: high bytes are mostly zero and so compress."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _numbers(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     types = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
@@ -103,7 +113,7 @@ def _asked(buckets: int):
                 kinds, place = _kinds(codes)
                 times = np.bincount(place, learnt, len(kinds)).astype(np.uint32)
                 cuts = [0, *np.searchsorted(kinds, bounds).tolist(), len(kinds)]
-                yield _rows([(number, order * buckets + k, kinds[a:b].tobytes(), times[a:b].tobytes())
+                yield _rows([(number, order * buckets + k, _planes(np.diff(kinds[a:b], prepend=np.uint64(0))), _planes(times[a:b]))
                              for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
     return ask
 
@@ -112,7 +122,7 @@ def _answered(buckets: int):
     """Adds up each n-gram's counts and answers each slice; slice -1 gets all and distinct words of training."""
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in groupby(_each(batches), key=lambda row: row[1]):
-            numbers, codes, times = zip(*((row[0], np.frombuffer(row[2], np.uint64), np.frombuffer(row[3], np.uint32))
+            numbers, codes, times = zip(*((row[0], np.cumsum(_numbers(row[2], np.uint64)), _numbers(row[3], np.uint32))
                                           for row in rows))
             kinds, place = _kinds(np.concatenate(codes))
             counts = np.bincount(place, np.concatenate(times), len(kinds)).astype(np.int64)
@@ -120,7 +130,7 @@ def _answered(buckets: int):
                 yield _rows([(-1, int((counts > 0).sum()), counts.sum().tobytes(), None)])
             ends = np.cumsum([len(c) for c in codes])
             for number, own in zip(numbers, np.split(place, ends[:-1])):
-                yield _rows([(number, part, counts[own].tobytes(), None)])
+                yield _rows([(number, part, _planes(counts[own]), None)])
     return answer
 
 
@@ -129,7 +139,7 @@ def _traversed(total: int, distinct: int):
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_each(batches), key=lambda row: row[0]):
             texts = _unpacked(next(rows)[2])
-            sent = np.concatenate([np.frombuffer(row[2], np.int64) for row in rows])
+            sent = np.concatenate([_numbers(row[2], np.int64) for row in rows])
             tokens, starts = _tokens(texts.column(2))
             owner = np.repeat(np.arange(len(texts)), np.diff(starts))
             seen = []
