@@ -19,6 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -30,13 +31,16 @@ from strata.llm.words import hashed_words, mix
 SMOOTHING = (30.0, 3.0)
 SLICE_BYTES = 1 << 23
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for what precedes its first word
+#: Bits of an n-gram's hash that count; of 10^13 distinct n-grams, two in a thousand share theirs with another.
+KEPT = np.uint64(2**64 - 2**12)
 _ROW = "slice bigint, part int, data binary, learnt binary"
 
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each text closed by END, and where each text starts."""
-    first, words = hashed_words(column)
-    starts = first + np.arange(len(first))
+    parts = [hashed_words(part.column(2)) for part in in_slices([texts], "text", 1 << 20, 1 << 20)]  # bounds memory
+    words = np.concatenate([part.hashes for part in parts])
+    starts = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(part.first) for part in parts]) + 1)))
     tokens = np.full(starts[-1], END)
     inside = np.ones(len(tokens), bool)
     inside[starts[1:] - 1] = False
@@ -50,7 +54,7 @@ def _ngrams(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     before = np.concatenate(([END], last[:-1]))
     before[starts[:-1]] = END
     pair = tokens + last * np.uint64(0x9E3779B97F4A7C15)
-    return [tokens, mix(pair), mix(pair + before * np.uint64(0xD6E8FEB86659FD93))]
+    return [tokens, mix(pair) & KEPT, mix(pair + before * np.uint64(0xD6E8FEB86659FD93)) & KEPT]
 
 
 def _kinds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +68,12 @@ def _kinds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """The numbers' lowest bytes first, then their next ones: high bytes are mostly zero and so compress."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """The numbers compressed, all their lowest bytes first, then the next ones: high bytes are mostly zero."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def _numbers(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
@@ -90,7 +94,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in in_slices(batches, "text", SLICE_BYTES, 1 << 20):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as writer:
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_batch(batch)
         yield _rows([(number, -1, sink.getvalue().to_pybytes(), None)])
         number += 1
@@ -107,7 +111,7 @@ def _asked(buckets: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, data, _ in _each(batches):
             texts = _unpacked(data)
-            tokens, starts = _tokens(texts.column(2))
+            tokens, starts = _tokens(texts)
             learnt = np.repeat(~texts.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(starts))
             for order, codes in enumerate(_ngrams(tokens, starts)):
                 kinds, place = _kinds(codes)
@@ -140,7 +144,7 @@ def _traversed(total: int, distinct: int):
         for _, rows in groupby(_each(batches), key=lambda row: row[0]):
             texts = _unpacked(next(rows)[2])
             sent = np.concatenate([_numbers(row[2], np.int64) for row in rows])
-            tokens, starts = _tokens(texts.column(2))
+            tokens, starts = _tokens(texts)
             owner = np.repeat(np.arange(len(texts)), np.diff(starts))
             seen = []
             for codes in _ngrams(tokens, starts):
