@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from strata.catalog import (CATALOG_CURRENT, HISTORY_COLUMNS, KEY, PRICE_CORRECTIONS,
                             PRODUCT_HISTORY, STAGING_COLUMNS, TRACKED)
 from strata.functions import differing_columns, same_values, scd_id
+from strata.operators.dedupe import dedupe_by_key
 from strata.operators.projection import current_versions
 from strata.operators.scd2 import (distinct_versions, scd2_changes, scd2_init, version_history,
                                    versions_valid_at)
@@ -34,6 +35,14 @@ def versions_by_product(history: DataFrame, columns: list[str]) -> DataFrame:
     return history.select(*cols).repartition(KEY).dropDuplicates()
 
 
+def latest_versions(versions: DataFrame, *per: str) -> DataFrame:
+    """One version per product (and ``per``): the one that started last.
+
+    Copies collapse, and so do versions that overlap because an end was lost.
+    """
+    return dedupe_by_key(versions, [KEY, *per], ["valid_from", "scd_id"])
+
+
 def snapshot_product_history(spark: SparkSession, root: str, at="2026-02-15 03:00:00",
                              target: str | None = None) -> DataFrame:
     """Staging applied to the type-2 history at ``at``, written to a new location.
@@ -56,8 +65,8 @@ def scd2_initial_load(spark: SparkSession, root: str, at="2026-02-15 03:00:00")
 def scd2_change_set(spark: SparkSession, root: str) -> DataFrame:
     """Each staging product labelled new, changed or unchanged with the changed columns."""
     wh = Warehouse(spark, root)
-    open_versions = distinct_versions(current_versions(wh.table(PRODUCT_HISTORY))
-                                      .select(KEY, "scd_id", *TRACKED))
+    open_versions = latest_versions(current_versions(wh.table(PRODUCT_HISTORY))
+                                    .select(KEY, "valid_from", "scd_id", *TRACKED))
     source = snapshot_source(wh.table(CATALOG_CURRENT))
     return scd2_changes(open_versions, source, KEY, TRACKED)
 
@@ -156,7 +165,7 @@ def scd_id_audit(spark: SparkSession, root: str) -> DataFrame:
 def catalog_as_of(spark: SparkSession, root: str, t="2026-02-01 00:00:00") -> DataFrame:
     """The catalogue at instant ``t``: each product's version valid then."""
     wh = Warehouse(spark, root)
-    valid = distinct_versions(versions_valid_at(wh.table(PRODUCT_HISTORY), instant(t)))
+    valid = latest_versions(versions_valid_at(wh.table(PRODUCT_HISTORY), instant(t)))
     return valid.select(*STAGING_COLUMNS[:-1], "valid_from")
 
 
@@ -226,8 +235,8 @@ def staging_history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Products whose staging row and open version disagree or exist on one side only."""
     wh = Warehouse(spark, root)
     staging = snapshot_source(wh.table(CATALOG_CURRENT)).select(KEY, *TRACKED)
-    opened = distinct_versions(current_versions(wh.table(PRODUCT_HISTORY))
-                               .select(KEY, "scd_id", *TRACKED))
+    opened = latest_versions(current_versions(wh.table(PRODUCT_HISTORY))
+                             .select(KEY, "valid_from", "scd_id", *TRACKED))
     o = opened.select(F.col(KEY).alias("_ok"), *[F.col(c).alias(f"_o_{c}") for c in TRACKED])
     j = staging.join(o, F.col(KEY) == F.col("_ok"), "full_outer")
     left = [F.col(c) for c in TRACKED]
@@ -260,8 +269,8 @@ def price_history_daily(spark: SparkSession, root: str, start="2026-01-01",
     """One price per product per day from the version valid at the day's end."""
     wh = Warehouse(spark, root)
     versions = distinct_versions(wh.table(PRODUCT_HISTORY).select(
-        KEY, "scd_id", "price", "category", "valid_from", "valid_to"))
-    days = version_days(versions, day(start), day(end))
+        KEY, "scd_id", "price", "category", "valid_from", "valid_to"), KEY)
+    days = latest_versions(version_days(versions, day(start), day(end)), "agg_date")
     return days.select(KEY, F.col("agg_date").alias("day"), "price", "category", "scd_id")
 
 

@@ -1,35 +1,26 @@
 """Composed jobs: one scheduled day, a resumable catch-up replay, serving export.
 
-State between days is kept in a state folder, never in the input tables:
-
-    <state>/day=<dt>/staging        staging after the day
-    <state>/day=<dt>/open           open history versions after the day
-    <state>/day=<dt>/closed         versions the day's snapshot closed
-    <state>/day=<dt>/daily_stats    the day's category statistics
-    <state>/day=<dt>/_COMMITTED     written last; a day without it is redone
-
-Closed versions are append-only, so each day rewrites only the open set
-and staging (both sized by products), never the growing history.
+State between days is kept in a state folder, never in the input tables; see
+:class:`strata.plans.replay.ReplayLog` for its layout.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.catalog import (CATALOG_CURRENT, DAILY_STATS_SCHEMA, HISTORY_COLUMNS, KEY,
-                            PRODUCT_HISTORY, RAW_PRODUCTS, STAGING_COLUMNS, SUMMARY_COLUMNS,
-                            TRACKED)
+                            PRODUCT_HISTORY, RAW_PRODUCTS, STAGING_COLUMNS, SUMMARY_COLUMNS)
 from strata.operators.projection import conform_serving
-from strata.operators.scd2 import distinct_versions, repair_open_versions, scd2_apply
+from strata.operators.scd2 import distinct_versions, repair_open_versions
 from strata.plans.common import Warehouse, day, log, replace, save
 from strata.plans.stats import DAILY_STATS_COLUMNS, merge_daily_stats, version_days
 from strata.plans.steps import (daily_stats, raw_day_to_staging as upsert_raw_day, snapshot,
-                                snapshot_source, summary, utc)
+                                summary, utc)
 from strata.operators.aggregates import category_stats
 from strata.plans.replay import ReplayLog, replay
-from strata.session import fresh_path, path_exists, touch
+from strata.session import fresh_path, path_exists, read_text, write_text
 from strata.sources.raw import landed_days, read_raw_day
 from strata.sources.sinks import write_table
 
@@ -72,86 +63,6 @@ def daily_refresh(spark: SparkSession, root: str, ds="2026-02-15", run_dir: str
                    f"{run_dir}/summary", sort_by=["category"])
 
 
-@dataclass
-class ReplayState:
-    """Where a replay keeps its per-day commits."""
-    spark: SparkSession
-    folder: str
-
-    def day_dir(self, dt: str) -> str:
-        return f"{self.folder}/day={dt}"
-
-    def committed(self, dt: str) -> bool:
-        return path_exists(self.spark, f"{self.day_dir(dt)}/_COMMITTED")
-
-    def read(self, dt: str, part: str) -> DataFrame:
-        if part in ("open", "closed"):
-            delta = self.spark.read.parquet(f"{self.day_dir(dt)}/delta")
-            keep = F.col("closed") if part == "closed" else ~F.col("closed")
-            return delta.where(keep).drop("closed")
-        return self.spark.read.parquet(f"{self.day_dir(dt)}/{part}")
-
-    def read_days(self, days: list[str], part: str) -> DataFrame:
-        if part == "closed":
-            paths = [f"{self.day_dir(d)}/delta/closed=true" for d in days]
-            paths = [p for p in paths if path_exists(self.spark, p)]
-            if not paths:
-                return self.read(days[-1], "closed")
-            return self.spark.read.parquet(*paths)
-        return self.spark.read.parquet(*[f"{self.day_dir(d)}/{part}" for d in days])
-
-
-def replay_days(spark: SparkSession, root: str, state_dir: str | None = None,
-                stop_after: int | None = None) -> tuple[ReplayState, list[str]]:
-    """Apply every landed raw day in date order, committing after each day.
-
-    Days already committed in ``state_dir`` are skipped, so a rerun after a
-    stop resumes at the first uncommitted day and gives the same result.
-    ``stop_after`` ends the run after that many newly applied days.
-    Landing time does not matter: a late-landed day is applied at its date.
-    """
-    wh = Warehouse(spark, root)
-    raw = wh.table(RAW_PRODUCTS)
-    state = ReplayState(spark, state_dir or fresh_path(spark, "replay"))
-    days = landed_days(raw)
-    missing = _calendar_gaps(days)
-    if missing:
-        log.warning("replay: days never landed, skipped: %s", ", ".join(missing))
-    base = repair_open_versions(distinct_versions(wh.table(PRODUCT_HISTORY), KEY), KEY) \
-        .select(*HISTORY_COLUMNS)
-    staging = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY),
-                                               *STAGING_COLUMNS[1:])
-    open_versions = base.where(F.col("valid_to").isNull())
-    applied = 0
-    for dt in days:
-        if state.committed(dt):
-            staging, open_versions = state.read(dt, "staging"), state.read(dt, "open")
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        staging, open_versions = _apply_day(state, raw, staging, open_versions, dt)
-        applied += 1
-    return state, days
-
-
-def _apply_day(state: ReplayState, raw: DataFrame, staging: DataFrame,
-               open_versions: DataFrame, dt: str) -> tuple[DataFrame, DataFrame]:
-    spark, out = state.spark, state.day_dir(dt)
-    day_rows = raw.where(F.col("dt") == F.lit(dt))
-    write_table(upsert_raw_day(staging, day_rows, utc(dt, 2)).select(*STAGING_COLUMNS),
-                f"{out}/staging", mode="overwrite")
-    new_staging = spark.read.parquet(f"{out}/staging")
-    changed = scd2_apply(open_versions.select(*HISTORY_COLUMNS), snapshot_source(new_staging),
-                         KEY, TRACKED, utc(dt, 3))
-    write_table(changed.withColumn("closed", F.col("valid_to").isNotNull()),
-                f"{out}/delta", mode="overwrite", partition_by=["closed"])
-    write_table(daily_stats(new_staging, dt).select(*DAILY_STATS_COLUMNS),
-                f"{out}/daily_stats", mode="overwrite")
-    touch(spark, f"{out}/_COMMITTED")
-    log.info("replay: committed %s", dt)
-    return new_staging, state.read(dt, "open")
-
-
 def _calendar_gaps(days: list[str]) -> list[str]:
     from datetime import date, timedelta
     if not days:
@@ -165,21 +76,6 @@ def _calendar_gaps(days: list[str]) -> list[str]:
     return out
 
 
-def _committed_days(state: ReplayState, days: list[str]) -> list[str]:
-    return [d for d in days if state.committed(d)]
-
-
-def replayed_history(state: ReplayState, base: DataFrame, days: list[str]) -> DataFrame:
-    """Base closed versions, every day's closed versions and the last open set."""
-    done = _committed_days(state, days)
-    history = base.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    if not done:
-        return history.unionByName(base.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS))
-    closed = state.read_days(done, "closed")
-    return (history.unionByName(closed.select(*HISTORY_COLUMNS))
-            .unionByName(state.read(done[-1], "open").select(*HISTORY_COLUMNS)))
-
-
 def _replay_inputs(spark: SparkSession, root: str):
     wh = Warehouse(spark, root)
     raw = wh.table(RAW_PRODUCTS)
@@ -195,64 +91,47 @@ def _replay_inputs(spark: SparkSession, root: str):
 
 
 def catch_up_refresh(spark: SparkSession, root: str, state_dir: str | None = None,
-                     days_per_job: int | None = None, method: str = "single_plan") -> DataFrame:
+                     days_per_job: int | None = None) -> DataFrame:
     """Replay every landed day in date order; return the accumulated daily statistics.
 
     Each day's staging, history and statistics are committed on their own,
     and a rerun with the same ``state_dir`` resumes at the first
-    uncommitted day.  ``method="single_plan"`` computes the remaining days
-    in one plan (see :mod:`strata.plans.replay`); ``"day_by_day"`` runs the
-    daily steps one day after another.  Days never landed are reported and
+    uncommitted day, or at a day that has landed late since.  One plan
+    computes the remaining days, or ``days_per_job`` of them (see
+    :mod:`strata.plans.replay`).  Days never landed are reported and
     skipped.  The final staging, history and summary are written too.
     """
     state_dir = state_dir or fresh_path(spark, "catch-up")
-    if method == "day_by_day":
-        return _catch_up_day_by_day(spark, root, state_dir)
-    wh, raw, days, staging, history = _replay_inputs(spark, root)
+    _, raw, days, staging, history = _replay_inputs(spark, root)
     replay_log = ReplayLog(spark, state_dir)
     staging, history = replay(spark, replay_log, staging, history, raw, days, days_per_job)
     stats = replay_log.read("daily_stats", days)
     if stats is None:
         return spark.createDataFrame([], DAILY_STATS_SCHEMA)
-    final = f"{state_dir}/final"
-    if not path_exists(spark, f"{final}/_COMMITTED"):
-        write_table(staging, f"{final}/staging", mode="overwrite")
-        write_table(history, f"{final}/history", mode="overwrite")
+    # The last day's run changes whenever any day was computed anew.
+    marker = f"{state_dir}/final-{days[-1]}-{replay_log.committed(days)[days[-1]]}"
+    if not path_exists(spark, marker):
+        final = f"{state_dir}/final/{uuid.uuid4().hex}"
+        write_table(staging, f"{final}/staging")
+        write_table(history, f"{final}/history")
         write_table(summary(spark.read.parquet(f"{final}/history"), utc(days[-1], 4))
-                    .select(*SUMMARY_COLUMNS), f"{final}/summary", mode="overwrite")
-        write_table(stats.select(*DAILY_STATS_COLUMNS), f"{final}/daily_stats", mode="overwrite")
-        touch(spark, f"{final}/_COMMITTED")
-    return spark.read.parquet(f"{final}/daily_stats")
+                    .select(*SUMMARY_COLUMNS), f"{final}/summary")
+        write_table(stats.select(*DAILY_STATS_COLUMNS), f"{final}/daily_stats")
+        write_text(spark, marker, final)
+    return spark.read.parquet(f"{read_text(spark, marker)}/daily_stats")
 
 
 def rebuild_history_from_raw(spark: SparkSession, root: str, state_dir: str | None = None,
-                             days_per_job: int | None = None,
-                             method: str = "single_plan") -> DataFrame:
+                             days_per_job: int | None = None) -> DataFrame:
     """The type-2 history the daily runs would have built from all landed raw days.
 
     Shares the resumable replay of :func:`catch_up_refresh`.
     """
     state_dir = state_dir or fresh_path(spark, "rebuild-history")
-    if method == "day_by_day":
-        wh = Warehouse(spark, root)
-        state, days = replay_days(spark, root, state_dir)
-        base = repair_open_versions(distinct_versions(wh.table(PRODUCT_HISTORY), KEY), KEY)
-        history = replayed_history(state, base.select(*HISTORY_COLUMNS), days)
-    else:
-        wh, raw, days, staging, history = _replay_inputs(spark, root)
-        _, history = replay(spark, ReplayLog(spark, state_dir), staging, history, raw, days,
-                            days_per_job)
+    _, raw, days, staging, history = _replay_inputs(spark, root)
+    _, history = replay(spark, ReplayLog(spark, state_dir), staging, history, raw, days, days_per_job)
     return save(spark, history.select(*HISTORY_COLUMNS), "history",
-                f"{state_dir}/rebuilt_history")
-
-
-def _catch_up_day_by_day(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    state, days = replay_days(spark, root, state_dir)
-    done = _committed_days(state, days)
-    if not done:
-        return spark.createDataFrame([], DAILY_STATS_SCHEMA)
-    return state.read_days(done, "daily_stats").select(*DAILY_STATS_COLUMNS)
+                f"{state_dir}/rebuilt_history/{uuid.uuid4().hex}")
 
 
 # Fill values for NULLs in serving tables, whose columns are not nullable.

@@ -16,12 +16,15 @@ are computed in one plan, keyed by product:
 Every output is written partitioned by day, and a marker per day commits
 it.  A restart rebuilds the state of the last committed day from the
 committed per-day deltas and computes only the remaining days, so a stop
-and restart gives the same result as one uninterrupted run.
+and restart gives the same result as one uninterrupted run.  When a day
+lands late, it and the days after it are computed again.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -31,7 +34,7 @@ from strata.functions import same_values, scd_id
 from strata.operators.aggregates import category_stats
 from strata.operators.merge import upsert
 from strata.plans.steps import cast_raw, day_survivors, snapshot_source
-from strata.session import path_exists, touch
+from strata.session import path_exists, read_text, write_text
 
 DAILY = ["category", "agg_date", "product_count", "avg_price", "min_price", "max_price",
          "avg_rating"]
@@ -128,14 +131,13 @@ def replay_plan(staging: DataFrame, open_versions: DataFrame, raw: DataFrame,
 class ReplayLog:
     """Per-day outputs and commit markers of one replay, in a state folder.
 
-        <folder>/staging_delta/chunk=<last>   survivors applied, with their day
-        <folder>/opened/chunk=<last>          versions opened, with their day
-        <folder>/closes/chunk=<last>          versions closed, with their day
-        <folder>/daily_stats/chunk=<last>     statistics, with their day
-        <folder>/commits/<d>                  marker: day d is complete
+        <folder>/runs/<run>/<part>   what one plan computed, with its days
+        <folder>/commits/<day>       marker: the run that holds the day, and the day before and its run
 
-    Rows of a day count only once its marker exists, so the remains of a
-    chunk that stopped half-written are ignored and replaced on restart.
+    Each plan writes to a folder of its own, so committed rows are never
+    overwritten.  A day counts as committed only while its marker names
+    the committed day before it: a day that lands late makes all later
+    days count as open again, also if their recomputation stops halfway.
     """
 
     PARTS = ("staging_delta", "opened", "closes", "daily_stats")
@@ -143,21 +145,36 @@ class ReplayLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def committed(self, day: str) -> bool:
-        return path_exists(self.spark, f"{self.folder}/commits/{day}")
-
-    def write(self, outputs: ReplayOutputs, days: list[str]) -> None:
+    def committed(self, days: list[str]) -> dict[str, str]:
+        """The first of all landed ``days``, up to the first open one, with their runs."""
+        runs, before = {}, "start"
+        for day in days:
+            marker = f"{self.folder}/commits/{day}"
+            run, _, follows = read_text(self.spark, marker).partition(" ") if path_exists(self.spark, marker) \
+                else ("", "", "")
+            if follows != before:
+                break
+            runs[day], before = run, f"{day}/{run}"
+        return runs
+
+    def write(self, outputs: ReplayOutputs, days: list[str], done: list[str]) -> None:
+        """Store and commit ``days``, which follow the committed days ``done``."""
+        run = uuid.uuid4().hex
         for part in self.PARTS:
-            df = getattr(outputs, part)
-            df.write.mode("overwrite").parquet(f"{self.folder}/{part}/chunk={days[-1]}")
+            getattr(outputs, part).write.parquet(f"{self.folder}/runs/{run}/{part}")
+        before = f"{done[-1]}/{self.committed(done)[done[-1]]}" if done else "start"
         for day in days:
-            touch(self.spark, f"{self.folder}/commits/{day}")
+            write_text(self.spark, f"{self.folder}/commits/{day}", f"{run} {before}")
+            before = f"{day}/{run}"
 
     def read(self, part: str, days: list[str]) -> DataFrame | None:
-        if not days or not path_exists(self.spark, f"{self.folder}/{part}"):
-            return None
-        df = self.spark.read.parquet(f"{self.folder}/{part}").drop("chunk")
-        return df.where(F.col("day").isin(days))
+        """The committed rows of ``days``, which begin with the first landed day."""
+        held = {}
+        for day, run in self.committed(days).items():
+            held.setdefault(run, []).append(day)
+        parts = [self.spark.read.parquet(f"{self.folder}/runs/{run}/{part}").where(F.col("day").isin(own))
+                 for run, own in held.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def state_after(log: ReplayLog, staging: DataFrame, history: DataFrame,
@@ -193,10 +210,8 @@ def replay(spark: SparkSession, log: ReplayLog, staging: DataFrame, history: Dat
     ``days_per_job`` bounds how many days one plan computes (all when None);
     each day is committed on its own either way.
     """
-    done = [d for d in days if log.committed(d)]
-    todo = [d for d in days if d not in set(done)]
-    if done and todo and todo[0] < done[-1]:
-        raise ValueError("committed days are not a prefix of the days to replay")
+    done = list(log.committed(days))
+    todo = days[len(done):]
     step = days_per_job or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
@@ -204,7 +219,7 @@ def replay(spark: SparkSession, log: ReplayLog, staging: DataFrame, history: Dat
         outputs = replay_plan(cur_staging, cur_history.where(F.col("valid_to").isNull()),
                               raw, chunk)
         try:
-            log.write(outputs, chunk)
+            log.write(outputs, chunk, done)
         finally:
             outputs.release()
         done += chunk

@@ -18,4 +18,5 @@ FROM (SELECT * EXCLUDE (src_rank) FROM (
                title DESC NULLS LAST, description DESC NULLS LAST, category DESC NULLS LAST,
                rating_rate DESC NULLS LAST, rating_count DESC NULLS LAST) AS src_rank
     FROM catalog_current WHERE product_id IS NOT NULL) ranked WHERE src_rank = 1) s
-LEFT JOIN (SELECT DISTINCT product_id, scd_id, title, price, category, rating_rate, rating_count FROM product_history WHERE valid_to IS NULL) o ON s.product_id = o.product_id
+LEFT JOIN (SELECT product_id, title, price, category, rating_rate, rating_count FROM product_history WHERE valid_to IS NULL
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY valid_from DESC, scd_id DESC) = 1) o ON s.product_id = o.product_id

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from strata.catalog import HISTORY_COLUMNS, STAGING_COLUMNS
 from strata.operators.scd2 import scd2_init
+from strata.plans import replay as replay_module
+from strata.plans.refresh import catch_up_refresh, rebuild_history_from_raw
 from strata.plans.replay import DAILY, ReplayLog, replay
 from strata.plans.stats import merge_daily_stats
 from strata.plans.steps import daily_stats, raw_day_to_staging, snapshot, utc
@@ -81,8 +83,54 @@ def test_restart_after_a_stop_gives_the_uninterrupted_result(spark, expected, tm
     raw, staging, history = inputs(spark)
     log = ReplayLog(spark, str(tmp_path / "state"))
     replay(spark, log, staging, history, raw, DAYS[:2])          # stopped after two days
-    assert log.committed(DAYS[1]) and not log.committed(DAYS[2])
+    assert list(log.committed(DAYS)) == DAYS[:2]
     got_staging, got_history = replay(spark, log, staging, history, raw, DAYS)
     exp_staging, exp_history, exp_stats = expected
     assert same_multiset(rows(got_history, HISTORY_COLUMNS), rows(exp_history, HISTORY_COLUMNS))
     assert same_multiset(rows(log.read("daily_stats", DAYS), DAILY), rows(exp_stats, DAILY))
+
+
+def test_a_stop_between_markers_keeps_the_committed_days(spark, expected, tmp_path, monkeypatch):
+    raw, staging, history = inputs(spark)
+    log = ReplayLog(spark, str(tmp_path / "state"))
+    write, written = replay_module.write_text, []
+
+    def failing(session, path, text):
+        if len(written) == 2:
+            raise OSError("stopped")
+        written.append(path)
+        write(session, path, text)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(replay_module, "write_text", failing)
+        with pytest.raises(OSError):
+            replay(spark, log, staging, history, raw, DAYS)
+    assert list(log.committed(DAYS)) == DAYS[:2]
+    _, got_history = replay(spark, log, staging, history, raw, DAYS)
+    assert same_multiset(rows(got_history, HISTORY_COLUMNS), rows(expected[1], HISTORY_COLUMNS))
+    assert same_multiset(rows(log.read("daily_stats", DAYS), DAILY), rows(expected[2], DAILY))
+
+
+def test_a_day_that_lands_late_is_applied_in_its_place(spark, expected, tmp_path):
+    raw, staging, history = inputs(spark)
+    log = ReplayLog(spark, str(tmp_path / "state"))
+    replay(spark, log, staging, history, raw, [DAYS[0], *DAYS[2:]])
+    assert list(log.committed(DAYS)) == DAYS[:1]
+    replay(spark, log, staging, history, raw, DAYS[:2])          # stopped after the late day
+    assert list(log.committed(DAYS)) == DAYS[:2]
+    _, got_history = replay(spark, log, staging, history, raw, DAYS)
+    assert same_multiset(rows(got_history, HISTORY_COLUMNS), rows(expected[1], HISTORY_COLUMNS))
+    assert same_multiset(rows(log.read("daily_stats", DAYS), DAILY), rows(expected[2], DAILY))
+
+
+def test_a_rerun_covers_days_landed_since(spark, tmp_path):
+    raw, staging, history = inputs(spark)
+    root, state = str(tmp_path), str(tmp_path / "state")
+    staging.write.parquet(f"{root}/catalog_current.parquet")
+    history.write.parquet(f"{root}/product_history.parquet")
+    raw.where(F.col("dt") < DAYS[3]).write.parquet(f"{root}/raw_products.parquet")
+    assert {str(r.agg_date) for r in catch_up_refresh(spark, root, state).collect()} == set(DAYS[:3])
+    first = rebuild_history_from_raw(spark, root, state).count()
+    raw.where(F.col("dt") == DAYS[3]).write.mode("append").parquet(f"{root}/raw_products.parquet")
+    assert {str(r.agg_date) for r in catch_up_refresh(spark, root, state).collect()} == set(DAYS)
+    assert rebuild_history_from_raw(spark, root, state).count() > first
