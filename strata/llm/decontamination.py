@@ -3,8 +3,9 @@
 Texts are brought to a canonical form in which numbers, names and units are typed
 placeholders. Windows of the form's words are joined with those of the benchmark by
 hash. Windows that match in a row are then checked slot by slot: a question counts as
-leaked when the values in its slots are the benchmark's, or each of them is replaced by
-one other value throughout (a re-parameterised question).
+leaked when each value in its slots is the benchmark's or replaced by one other value
+throughout (a re-parameterised question), or when enough of it is copied word for word,
+whatever was edited in the rest.
 """
 
 from __future__ import annotations
@@ -62,8 +63,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     """Every pair of a document and a benchmark item that it contains.
 
     Returns the document's id, `item_id`, `matched_words` (words of the longest match),
-    `changed_slots` (slot values that the document replaces) and `kind`: `verbatim` or
-    `reparameterised`. A match covers at least LEAST_WORDS words in step with the item, or
+    `changed_slots` (slot values that the document replaces) and `kind`: `verbatim`,
+    `reparameterised`, or `edited` if values are replaced in some places only and the windows
+    with unchanged values suffice for a match by themselves. A match covers at least LEAST_WORDS words in step with the item, or
     half of the item if that is less; items of fewer than WINDOW_WORDS words match nothing.
     Null and empty texts match nothing; a repeated document id is treated as one document.
     """
@@ -82,18 +84,22 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                                           word IN ('{NAME}', '{NUMBER}', '{UNIT}') AS slot)), x -> x.slot)""").alias("_slots")))
         found = matched if found is None else found.unionByName(matched)
     # In step: the same shift between the places in the document and in the item.
+    unchanged = F.forall("_slots", lambda x: x.old == x.new)
     runs = (found.groupBy("_doc", "item_id", "_shift")
-            .agg(F.countDistinct("_item_at").alias("_matched"), F.first("_item_windows").alias("_item_windows"),
+            .agg(F.size(F.collect_set("_item_at")).alias("_matched"), F.first("_item_windows").alias("_item_windows"),
+                 F.size(F.collect_set(F.when(unchanged, F.col("_item_at")))).alias("_copied"),
                  F.array_distinct(F.flatten(F.collect_set("_slots"))).alias("_slots")))
     replaced = F.filter("_slots", lambda x: x.old != x.new)
     consistent = F.size(F.array_distinct(F.transform("_slots", lambda x: x.old))) == F.size("_slots")
-    enough = F.col("_matched") >= F.least(F.lit(LEAST_WORDS - WINDOW_WORDS + 1), F.ceil(F.col("_item_windows") / 2))
-    best = F.max(F.struct(F.col("_matched"), (-F.size(replaced)).alias("_changed")))
-    return (runs.where(enough & consistent).groupBy("_doc", "item_id").agg(best.alias("_best"))
+    least = F.least(F.lit(LEAST_WORDS - WINDOW_WORDS + 1), F.ceil(F.col("_item_windows") / 2))
+    leaked = (F.col("_copied") >= least) | ((F.col("_matched") >= least) & consistent)
+    best = F.max(F.struct(F.col("_matched"), (-F.size(replaced)).alias("_changed"), consistent.alias("_consistent")))
+    return (runs.where(leaked).groupBy("_doc", "item_id").agg(best.alias("_best"))
             .select(F.col("_doc").alias(id_column), "item_id",
                     (F.col("_best._matched") + WINDOW_WORDS - 1).cast("long").alias("matched_words"),
                     (-F.col("_best._changed")).cast("long").alias("changed_slots"),
-                    F.when(F.col("_best._changed") == 0, "verbatim").otherwise("reparameterised").alias("kind")))
+                    F.when(F.col("_best._changed") == 0, "verbatim").when(F.col("_best._consistent"), "reparameterised")
+                    .otherwise("edited").alias("kind")))
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

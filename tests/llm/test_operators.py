@@ -96,16 +96,26 @@ def test_leaks_with_other_names_and_numbers(spark, docs, empty):
     question = ("On Monday the farmer Alice sold 12 baskets of apples at 3 km from town, then Alice walked home with "
                 "the money and counted it twice before dinner")
     other = question.replace("Alice", "Bruno").replace("12", "47")
-    mixed_up = question.replace("farmer Alice", "farmer Bruno")
+    edited = question.replace("farmer Alice", "farmer Bruno")
+    # Alice becomes two people, and no 13 words in a row are the question's.
+    mixed_up = edited.replace("Alice", "Clara").replace("12", "47").replace("3 km", "5 km").replace("money", "coins")
     rows = [(i, f"{prose(i, 40)}. {text} {prose(i + 1, 40)}", None, None, None)
-            for i, text in ((60, question), (61, other), (62, mixed_up))]
+            for i, text in ((60, question), (61, other), (62, edited), (63, mixed_up))]
     bench = spark.createDataFrame([(1, question), (2, None), (3, "")], "item_id long, text string")
     found = by_id(decontamination.leaked_items(docs.unionByName(spark.createDataFrame(rows, SCHEMA)), bench))
-    assert {i: r.kind for i, r in found.items()} == {60: "verbatim", 61: "reparameterised"}
+    assert {i: r.kind for i, r in found.items()} == {60: "verbatim", 61: "reparameterised", 62: "edited"}
     assert decontamination.leaked_items(empty, bench).count() == 0
     assert decontamination.leaked_items(docs, bench.where("false")).count() == 0
 
 
+def test_leaks_with_one_of_two_equal_numbers_edited(spark):
+    question = ("a farmer has 2 baskets with green apples and then buys 2 baskets with ripe pears at the market before "
+                "walking home to share all of the fruit evenly among the many hungry children of the village")
+    docs = spark.createDataFrame([(1, question.replace("has 2", "has 3"))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [(r.kind, r.changed_slots) for r in decontamination.leaked_items(docs, bench).collect()] == [("edited", 1)]
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mixed(docs).collect()
     assert len(rows) == 36 and max(r.copies for r in rows) <= 2
