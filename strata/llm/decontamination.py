@@ -1,8 +1,9 @@
 """Benchmark decontamination by templates, in SQL expressions.
 
-Texts are brought to a canonical form in which numbers, names and units are typed
-placeholders. Windows of the form's words are joined with those of the benchmark by
-hash. Windows that match in a row are then checked slot by slot: a question counts as
+Texts are brought to canonical forms in which numbers, names and units are typed
+placeholders. As a capital at the start of a sentence may or may not begin a name, there
+are two forms: one that takes such words literally and one that takes them for names.
+Windows of a form's words are joined with those of the benchmark by hash. Windows that match in a row are then checked slot by slot: a question counts as
 leaked when each value in its slots is the benchmark's or replaced by one other value
 throughout (a re-parameterised question), or when enough of it is copied word for word,
 whatever was edited in the rest.
@@ -22,42 +23,65 @@ WINDOWS_PER_BLOCK = 1_000_000
 UNITS = ("mm cm m km kg g mg lb oz ml l s min h hour hours day days week weeks year years mile miles foot feet "
          "inch inches meter meters metre metres gram grams litre litres liter liters dollar dollars euro euros "
          "cent cents percent degrees kmh mph").split()
-NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"  # private-use characters, taken out of the texts first
+NAME, NUMBER, UNIT, JOINT = "\ue000", "\ue001", "\ue002", "\ue003"  # private-use characters, taken out of the texts first
 SPACES = r"[\x20\x09-\x0D]+"
+#: The canonical forms: names only within sentences, or every capitalised word and neighbouring ones as one name.
+INNER_NAMES, ALL_NAMES = 0, 1
+CAPITALISED = r"\p{Lu}(?:[\p{L}\p{M}'’-]*\p{Ll}|\.)"  # also an initial
+WORD_START = rf"(?<![\p{{L}}\p{{M}}\p{{N}}{JOINT}]|[\p{{L}}\p{{M}}\p{{N}}]['’-])"
 
 
 def canonical_words(docs: DataFrame, text: str) -> DataFrame:
-    """Adds `_values`, the words of the text without punctuation, and `_template`, the same
-    words in lower case with placeholders for names (a capital after a word or comma),
-    numbers, and units behind a number."""
-    marked = F.regexp_replace(F.translate(F.coalesce(F.col(text), F.lit("")), NAME + NUMBER + UNIT, ""),
-                              r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
-    plain = docs.withColumn("_plain", F.btrim(F.regexp_replace(marked, rf"[^\p{{L}}\p{{M}}\p{{N}}\s{NAME}]+", ""),
-                                              F.lit(" \t\n\x0b\f\r")))
+    """One row per text and canonical form, `_form`, in place of the text.
+
+    Adds `_values`, the words without punctuation, and `_template`, the same words in lower
+    case with placeholders for names, numbers, and units behind a number. INNER_NAMES has a
+    name at each capital after a word or comma; ALL_NAMES at each capitalised word, and
+    takes capitalised words with only blanks between them as one.
+    """
+    clean = docs.withColumn("_clean", F.translate(F.coalesce(F.col(text), F.lit("")), NAME + NUMBER + UNIT + JOINT, "")).drop(text)
+    inner = F.regexp_replace("_clean", r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
+    joined = F.regexp_replace("_clean", rf"{WORD_START}({CAPITALISED}) +(?={CAPITALISED})", f"$1{JOINT}")
+    every = F.regexp_replace(joined, rf"{WORD_START}(?=\p{{Lu}}(?:[\p{{L}}\p{{M}}'’-]*\p{{Ll}}|\.{JOINT}))", NAME)
+    marked = clean.select(*[c for c in docs.columns if c != text], F.posexplode(F.array(inner, every)).alias("_form", "_marked"))
+    plain = marked.withColumn("_plain", F.btrim(F.regexp_replace("_marked", rf"[^\p{{L}}\p{{M}}\p{{N}}\s{NAME}{JOINT}]+", ""),
+                                                F.lit(" \t\n\x0b\f\r"))).drop("_marked")
     numbered = F.regexp_replace(F.regexp_replace("_plain", rf"{NAME}\S+", NAME), r"\p{N}[\p{L}\p{M}\p{N}]*", NUMBER)
     template = F.regexp_replace(F.lower(numbered), rf"(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?!\S)", UNIT)
     return (plain.withColumn("_template", F.split(template, SPACES)).withColumn("_values", F.split("_plain", SPACES))
             .drop("_plain"))
 
 
-def _windows() -> Column:
-    """The hash of every window of WINDOW_WORDS template words."""
-    parts = ", ".join(f"get(_template, i + {k})" for k in range(1, WINDOW_WORDS))
-    return F.expr(f"""transform(slice(_template, 1, greatest(size(_template) - {WINDOW_WORDS - 1}, 0)),
-                                (word, i) -> xxhash64(word, {parts}))""")
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """Adds `_windows`, the hash of every window of WINDOW_WORDS template words, made of hashes of 2 and 4 words."""
+    return (rows.withColumn("_two", F.expr("transform(_template, (word, i) -> xxhash64(word, get(_template, i + 1)))"))
+            .withColumn("_four", F.expr("transform(_two, (two, i) -> xxhash64(two, get(_two, i + 2)))"))
+            .withColumn("_windows", F.expr(f"""
+                transform(slice(_four, 1, greatest(size(_four) - {WINDOW_WORDS - 1}, 0)),
+                          (four, i) -> xxhash64(four, get(_four, i + 4), _form))"""))
+            .drop("_two", "_four"))
 
 
 def benchmark_windows(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
-    """One row per window of each item: its hash, place and the values of its words."""
+    """One row per window of each item and form: its hash, place and the values of its words."""
     items = canonical_words(benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("_text")), "_text")
-    return (items.withColumn("_windows", _windows())
-            .select("item_id", F.col("_template").alias("_item_template"), F.size("_windows").alias("_item_windows"),
-                    F.col("_values").alias("_item_all"), F.posexplode_outer("_windows").alias("_item_at", "_hash"))
-            .select("item_id", "_hash", "_item_at", "_item_windows",
+    return (_with_windows(items)
+            .select("item_id", "_form", F.col("_template").alias("_item_template"), F.size("_windows").alias("_item_windows"),
+                    F.col("_values").alias("_item_all"), F.posexplode("_windows").alias("_item_at", "_hash"))
+            .select("item_id", "_form", "_hash", "_item_at", "_item_windows",
                     F.slice("_item_template", F.col("_item_at") + 1, WINDOW_WORDS).alias("_item_words"),
                     F.slice("_item_all", F.col("_item_at") + 1, WINDOW_WORDS).alias("_item_values")))
 
 
+def _without_shared_start(slot: Column) -> Column:
+    """The slot without a first word that both of its names have: If Tom, If Ann -> Tom, Ann."""
+    old, new = slot.old, slot.new
+    shared = (F.contains(old, F.lit(JOINT)) & F.contains(new, F.lit(JOINT))
+              & (F.substring_index(old, JOINT, 1) == F.substring_index(new, JOINT, 1)))
+    rest = [F.when(shared, F.concat(F.lit(NAME), F.substr(x, F.instr(x, JOINT) + 1))).otherwise(x) for x in (old, new)]
+    return F.struct(rest[0].alias("old"), rest[1].alias("new"))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Every pair of a document and a benchmark item that it contains.
@@ -66,26 +90,26 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     `changed_slots` (slot values that the document replaces) and `kind`: `verbatim`,
     `reparameterised`, or `edited` if values are replaced in some places only and the windows
     with unchanged values suffice for a match by themselves. A match covers at least LEAST_WORDS words in step with the item, or
-    half of the item if that is less; items of fewer than WINDOW_WORDS words match nothing.
+    half of the item if that is less; a name of several words may count as one; items of fewer than WINDOW_WORDS words match nothing.
     Null and empty texts match nothing; a repeated document id is treated as one document.
     """
     items = stored(benchmark_windows(benchmark, item_id, item_text), "benchmark-windows")
     blocks = -(-items.count() // WINDOWS_PER_BLOCK)
-    windows = (canonical_words(docs.select(F.col(id_column).alias("_doc"), F.col(text).alias("_text")), "_text")
-               .withColumn("_windows", _windows())
+    windows = (_with_windows(canonical_words(docs.select(F.col(id_column).alias("_doc"), F.col(text).alias("_text")), "_text"))
                .select("_doc", "_values", F.posexplode_outer("_windows").alias("_at", "_hash")))
     found = None
     for block in range(max(blocks, 1)):
         part = items.where(F.pmod(F.xxhash64("_hash"), F.lit(max(blocks, 1))) == block)
         matched = (windows.join(F.broadcast(part), "_hash")  # WINDOWS_PER_BLOCK rows, give or take
-                   .select("_doc", "item_id", "_item_at", "_item_windows", (F.col("_at") - F.col("_item_at")).alias("_shift"),
+                   .select("_doc", "item_id", "_form", "_item_at", "_item_windows", (F.col("_at") - F.col("_item_at")).alias("_shift"),
                            F.expr(f"""filter(transform(_item_words, (word, i) -> struct(
                                           get(_item_values, i) AS old, get(_values, _at + i) AS new,
-                                          word IN ('{NAME}', '{NUMBER}', '{UNIT}') AS slot)), x -> x.slot)""").alias("_slots")))
+                                          word IN ('{NAME}', '{NUMBER}', '{UNIT}') AS slot)), x -> x.slot)""").alias("_slots"))
+                   .withColumn("_slots", F.transform("_slots", _without_shared_start)))
         found = matched if found is None else found.unionByName(matched)
     # In step: the same shift between the places in the document and in the item.
     unchanged = F.forall("_slots", lambda x: x.old == x.new)
-    runs = (found.groupBy("_doc", "item_id", "_shift")
+    runs = (found.groupBy("_doc", "item_id", "_form", "_shift")
             .agg(F.size(F.collect_set("_item_at")).alias("_matched"), F.first("_item_windows").alias("_item_windows"),
                  F.size(F.collect_set(F.when(unchanged, F.col("_item_at")))).alias("_copied"),
                  F.array_distinct(F.flatten(F.collect_set("_slots"))).alias("_slots")))

@@ -116,6 +116,17 @@ def test_leaks_with_one_of_two_equal_numbers_edited(spark):
     assert [(r.kind, r.changed_slots) for r in decontamination.leaked_items(docs, bench).collect()] == [("edited", 1)]
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    question = "Tom has 5 apples. Anna has 3 pears. Tom gives Anna 2 apples. How many apples does Tom have now?"
+    texts = [question.replace("Tom", "Ben").replace("Anna", "Lisa"), question.replace("Tom", "Mary Ann").replace("Anna", "J. Smith"),
+             question.lower().replace("tom", "Tom").replace("anna", "Anna")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = by_id(decontamination.leaked_items(docs, bench))
+    assert {i: (r.kind, r.changed_slots) for i, r in found.items()} == {
+        0: ("reparameterised", 2), 1: ("reparameterised", 2), 2: ("verbatim", 0)}
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mixed(docs).collect()
     assert len(rows) == 36 and max(r.copies for r in rows) <= 2
