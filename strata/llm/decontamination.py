@@ -6,7 +6,8 @@ are two forms: one that takes such words literally and one that takes them for n
 Windows of a form's words are joined with those of the benchmark by hash. Windows that match in a row are then checked slot by slot: a question counts as
 leaked when each value in its slots is the benchmark's or replaced by one other value
 throughout (a re-parameterised question), or when enough of it is copied word for word,
-whatever was edited in the rest.
+whatever was edited in the rest. Questions shorter than a window are looked for word for
+word, as one window of their own length.
 """
 
 from __future__ import annotations
@@ -62,12 +63,11 @@ def _with_windows(rows: DataFrame) -> DataFrame:
             .drop("_two", "_four"))
 
 
-def benchmark_windows(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
-    """One row per window of each item and form: its hash, place and the values of its words."""
-    items = canonical_words(benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("_text")), "_text")
-    return (_with_windows(items)
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """One row per window of each `item_id`, `_text` and form: its hash, place and the values of its words."""
+    return (_with_windows(canonical_words(benchmark, "_text"))
             .select("item_id", "_form", F.col("_template").alias("_item_template"), F.size("_windows").alias("_item_windows"),
-                    F.col("_values").alias("_item_all"), F.posexplode("_windows").alias("_item_at", "_hash"))
+                    F.col("_values").alias("_item_all"), F.posexplode_outer("_windows").alias("_item_at", "_hash"))
             .select("item_id", "_form", "_hash", "_item_at", "_item_windows",
                     F.slice("_item_template", F.col("_item_at") + 1, WINDOW_WORDS).alias("_item_words"),
                     F.slice("_item_all", F.col("_item_at") + 1, WINDOW_WORDS).alias("_item_values")))
@@ -82,6 +82,27 @@ def _without_shared_start(slot: Column) -> Column:
     return F.struct(rest[0].alias("old"), rest[1].alias("new"))
 
 
+def _short_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Documents and the items of fewer than WINDOW_WORDS words that they contain word for word.
+
+    Both have their text in `_text`. Returns `_doc`, `item_id` and `_n`, the words of the item,
+    also repeatedly; None if there are no such items.
+    """
+    plain = F.regexp_replace(F.lower(F.coalesce("_text", F.lit(""))), r"[^\p{L}\p{M}\p{N}\s]+", "")
+    words = F.split(F.btrim(plain, F.lit(" \t\n\x0b\f\r")), SPACES).alias("_words")
+    items = (benchmark.select("item_id", words).where((F.size("_words") < WINDOW_WORDS) & (F.col("_words")[0] != ""))
+             .select("item_id", F.size("_words").alias("_n"), F.xxhash64("_words").alias("_hash")))
+    items = stored(items, "short-items")
+    lengths = {row._n: row["count"] for row in items.groupBy("_n").count().collect()}  # below WINDOW_WORDS
+    if not lengths:
+        return None
+    windows = [F.expr(f"""transform(slice(_words, 1, greatest(size(_words) - {n - 1}, 0)),
+                                    (word, i) -> xxhash64(slice(_words, i + 1, {n})))""") for n in sorted(lengths)]
+    few = sum(lengths.values()) <= WINDOWS_PER_BLOCK
+    return (docs.select("_doc", words).select("_doc", F.explode_outer(F.array_distinct(F.flatten(F.array(*windows)))).alias("_hash"))
+            .join(F.broadcast(items) if few else items, "_hash").select("_doc", "item_id", "_n"))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Every pair of a document and a benchmark item that it contains.
@@ -89,13 +110,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     Returns the document's id, `item_id`, `matched_words` (words of the longest match),
     `changed_slots` (slot values that the document replaces) and `kind`: `verbatim`,
     `reparameterised`, or `edited` if values are replaced in some places only and the windows
-    with unchanged values suffice for a match by themselves. A match covers at least LEAST_WORDS words in step with the item, or
-    half of the item if that is less; a name of several words may count as one; items of fewer than WINDOW_WORDS words match nothing.
-    Null and empty texts match nothing; a repeated document id is treated as one document.
+    with unchanged values suffice for a match by themselves. A match covers at least
+    LEAST_WORDS words in step with the item, or half of the item if that is less; a name of
+    several words may count as one. Items of fewer than WINDOW_WORDS words match only as a
+    whole and verbatim, down to a single word. Null and empty texts match nothing; a repeated document id is treated as one document.
     """
-    items = stored(benchmark_windows(benchmark, item_id, item_text), "benchmark-windows")
+    docs = docs.select(F.col(id_column).alias("_doc"), F.col(text).alias("_text"))
+    benchmark = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("_text"))
+    items = stored(benchmark_windows(benchmark), "benchmark-windows")
     blocks = -(-items.count() // WINDOWS_PER_BLOCK)
-    windows = (_with_windows(canonical_words(docs.select(F.col(id_column).alias("_doc"), F.col(text).alias("_text")), "_text"))
+    windows = (_with_windows(canonical_words(docs, "_text"))
                .select("_doc", "_values", F.posexplode_outer("_windows").alias("_at", "_hash")))
     found = None
     for block in range(max(blocks, 1)):
@@ -117,12 +141,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     consistent = F.size(F.array_distinct(F.transform("_slots", lambda x: x.old))) == F.size("_slots")
     least = F.least(F.lit(LEAST_WORDS - WINDOW_WORDS + 1), F.ceil(F.col("_item_windows") / 2))
     leaked = (F.col("_copied") >= least) | ((F.col("_matched") >= least) & consistent)
-    best = F.max(F.struct(F.col("_matched"), (-F.size(replaced)).alias("_changed"), consistent.alias("_consistent")))
-    return (runs.where(leaked).groupBy("_doc", "item_id").agg(best.alias("_best"))
-            .select(F.col("_doc").alias(id_column), "item_id",
-                    (F.col("_best._matched") + WINDOW_WORDS - 1).cast("long").alias("matched_words"),
-                    (-F.col("_best._changed")).cast("long").alias("changed_slots"),
-                    F.when(F.col("_best._changed") == 0, "verbatim").when(F.col("_best._consistent"), "reparameterised")
+    # ALL_NAMES counts only for pairs that INNER_NAMES does not find.
+    matches = runs.where(leaked).select("_doc", "item_id", F.struct(
+        (F.col("_form") == INNER_NAMES).alias("inner"),
+        (F.col("_matched") + WINDOW_WORDS - 1).alias("words"), (-F.size(replaced)).alias("changed"), consistent.alias("consistent")).alias("_match"))
+    short = _short_copies(docs, benchmark)
+    if short is not None:
+        matches = matches.unionByName(short.select("_doc", "item_id", F.struct(
+            F.lit(True).alias("inner"), F.col("_n").alias("words"), F.lit(0).alias("changed"), F.lit(True).alias("consistent")).alias("_match")))
+    return (matches.groupBy("_doc", "item_id").agg(F.max("_match").alias("_best"))
+            .select(F.col("_doc").alias(id_column), "item_id", F.col("_best.words").cast("long").alias("matched_words"),
+                    (-F.col("_best.changed")).cast("long").alias("changed_slots"),
+                    F.when(F.col("_best.changed") == 0, "verbatim").when(F.col("_best.consistent"), "reparameterised")
                     .otherwise("edited").alias("kind")))
 
 

@@ -127,6 +127,14 @@ def test_leaks_with_other_names_at_the_start_of_sentences(spark):
         0: ("reparameterised", 2), 1: ("reparameterised", 2), 2: ("verbatim", 0)}
 
 
+def test_leaks_of_short_questions(spark):
+    texts = ["Quiz: What is the capital of France? Paris.", "What is the capital of Spain?", "Add 2 and 3", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "What is the capital of France?"), (2, "add 2 and 3!"), (3, "Add 2 and 4"), (4, ""), (5, None)]
+    found = decontamination.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(row) for row in found.collect()} == {(0, 1, 6, 0, "verbatim"), (2, 2, 4, 0, "verbatim")}
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mixed(docs).collect()
     assert len(rows) == 36 and max(r.copies for r in rows) <= 2
