@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 
 from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_BATCHES_SCHEMA, FEED_EXTRA_MEMBERS, HISTORY_COLUMNS,
                             KEY, PRODUCT_HISTORY, RAW_PRODUCTS, STAGING_COLUMNS, TRACKED)
-from strata.functions import iso_utc_text, parse_instant
+from strata.functions import iso_utc_text, parse_instant, same_values, scd_id
 from strata.operators.aggregates import category_stats
 from strata.operators.dedupe import dedupe_by_key
 from strata.operators.merge import upsert
-from strata.operators.scd2 import distinct_versions, scd2_apply
+from strata.operators.scd2 import distinct_versions
 from strata.plans.common import Warehouse
 from strata.plans.steps import cast_raw, day_survivors, snapshot_source, survivor_order
 from strata.session import _fs_path, ensure_utc, fresh_path
@@ -165,12 +165,63 @@ def stream_raw_to_staging(spark: SparkSession, root: str, state_dir: str | None
     return staging_store.latest_before() or start
 
 
+def _landing_states(rows: DataFrame, previous: DataFrame | None, start: DataFrame,
+                    open_versions: DataFrame, first, last) -> DataFrame:
+    """Each product's staging row after every landing (whole seconds, `_at`) of a batch.
+
+    Rows that landed before the product's stored row are left out.  The starting staging
+    rows count at the first landing of all.  A landing not after the start of the product's
+    open version is applied at the batch's last landing, if no later one follows.
+    """
+    landed = parse_instant(F.col("ingested_at"))
+    states = rows.withColumn("stg_updated_at", landed).withColumn("_old", F.lit(False))
+    if previous is None:
+        states = states.unionByName(snapshot_source(start).select(
+            *STAGING_COLUMNS, F.lit(None).cast("string").alias("ingested_at"),
+            F.lit(None).cast("string").alias("dt"), F.lit(False).alias("_old")))
+    else:
+        states = states.unionByName(previous.withColumn("_old", F.lit(True)))
+    states = states.where(F.col(KEY).isNotNull()).withColumn(
+        "_at", F.coalesce(F.date_trunc("second", landed), F.lit(first)))
+    stored_at = F.max(F.when(F.col("_old"), F.col("_at"))).over(Window.partitionBy(KEY))
+    states = states.withColumn("_stored_at", stored_at).where("_stored_at IS NULL OR _at >= _stored_at")
+    states = dedupe_by_key(states, [KEY, "_at"], _arrival_order()).where(~F.col("_old"))
+    began = open_versions.groupBy(F.col(KEY).cast("int").alias(KEY)).agg(F.max("valid_from").alias("_began"))
+    following = F.lead("_at").over(Window.partitionBy(KEY).orderBy("_at"))
+    late = F.coalesce(F.col("_at") <= F.col("_began"), F.lit(False))
+    return (states.join(began, KEY, "left").withColumn("_following", following)
+            .where(~late | F.col("_following").isNull())
+            .withColumn("_at", F.when(late, F.lit(last)).otherwise(F.col("_at")))
+            .select(*STAGING_COLUMNS, "_at"))
+
+
+def _with_landings(open_versions: DataFrame, states: DataFrame) -> DataFrame:
+    """The open versions after all states in order of `_at`, and every version closed on the way."""
+    order = Window.partitionBy(KEY).orderBy("_at")
+    latest = open_versions.groupBy(F.col(KEY).cast("int").alias(KEY)).agg(
+        F.max(F.struct("valid_from", "scd_id", *TRACKED)).alias("_o"))
+    numbered = states.join(latest, KEY, "left").withColumn("_n", F.row_number().over(order))
+    first = F.col("_n") == 1
+    before = [F.when(first, F.col(f"_o.{c}")).otherwise(F.lag(c).over(order)) for c in TRACKED]
+    opens = (first & F.col("_o").isNull()) | ~same_values([F.col(c) for c in TRACKED], before)
+    opened = (numbered.withColumn("_opens", opens).where("_opens")
+              .withColumn("valid_to", F.lead("_at").over(order)).withColumn("_k", F.row_number().over(order)))
+    new = opened.withColumns({"scd_id": scd_id(F.col(KEY), F.col("_at")), "updated_at": F.col("_at"),
+                              "valid_from": F.col("_at"), KEY: F.col(KEY).cast("bigint")})
+    closing = opened.where((F.col("_k") == 1) & F.col("_o").isNotNull()).select(
+        F.col("_o.scd_id").alias("scd_id"), F.when(F.col("_at") <= F.col("_o.valid_from"), F.raise_error(F.concat(
+            F.lit("snapshot time is not after the open version's start for key "),
+            F.col(KEY).cast("string")))).otherwise(F.col("_at")).alias("_closed"))
+    kept = open_versions.join(closing, "scd_id", "left").withColumn("valid_to", F.coalesce("valid_to", "_closed"))
+    return kept.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
+
+
 @returns_running_stream
 def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | None = None,
                             trigger_interval: str | None = None
                             ) -> DataFrame:
-    """Record type-2 history continuously: after each applied batch of raw rows,
-    staging is snapshotted at the batch's latest landing time (whole seconds).
+    """Record type-2 history continuously: staging is snapshotted after every landing
+    (whole seconds), also when one batch of raw rows holds several.
 
     Versions a batch closes are appended under that batch; only the open
     versions (one per product) are rewritten, so a batch costs the size of
@@ -187,21 +238,19 @@ def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | Non
 
     def process(batch: DataFrame, epoch: int) -> None:
         rows = cast_raw(batch).select(*STAGING_COLUMNS[:-1], "ingested_at", "dt")
-        at = rows.agg(F.max(parse_instant(F.col("ingested_at")))).first()[0]
-        if at is None:
+        landed = parse_instant(F.col("ingested_at"))
+        first, last = rows.agg(F.min(landed), F.max(landed)).first()
+        if last is None:
             return
         previous = best_store.latest_before(epoch)
-        if previous is not None:
-            rows = rows.unionByName(previous.drop("stg_updated_at"))
-        best_store.write(_best_rows(rows), epoch)
-        staging = upsert(start, best_store.latest_before(epoch + 1).select(*STAGING_COLUMNS),
-                         [KEY])
+        every = rows if previous is None else rows.unionByName(previous.drop("stg_updated_at"))
+        best_store.write(_best_rows(every), epoch)
         open_versions = open_store.latest_before(epoch)
         if open_versions is None:
             open_versions = base.where(F.col("valid_to").isNull())
-        at = at.replace(microsecond=0)
-        applied = scd2_apply(open_versions.select(*HISTORY_COLUMNS), snapshot_source(staging),
-                             KEY, TRACKED, at)
+        states = _landing_states(rows, previous, start, open_versions,
+                                 first.replace(microsecond=0), last.replace(microsecond=0))
+        applied = _with_landings(open_versions.select(*HISTORY_COLUMNS), states)
         closed_store.write(applied.where(F.col("valid_to").isNotNull()), epoch)
         open_store.write(applied.where(F.col("valid_to").isNull()), epoch)
 

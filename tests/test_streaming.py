@@ -79,6 +79,19 @@ def test_snapshot_stream_keeps_history_invariants(spark, warehouse, tmp_path):
         assert all(a.valid_to == b.valid_from for a, b in zip(versions, versions[1:]))
 
 
+def test_snapshot_stream_keeps_every_landing_of_a_batch(spark, warehouse, tmp_path):
+    from strata.streaming.jobs import stream_snapshot_history
+    root, _, raw = warehouse
+    row = raw.where("id IS NOT NULL").limit(1).withColumn("id", F.lit(77).cast(raw.schema["id"].dataType))
+    for day, price in ((10, 5), (11, 6), (12, 5), (13, 5)):
+        arrive(row.withColumn("price", F.lit(price).cast(raw.schema["price"].dataType))
+               .withColumn("ingested_at", F.lit(f"2026-03-{day}T02:00:00+00:00"))
+               .withColumn("dt", F.lit(f"2026-03-{day}")).coalesce(1), root)
+    rows = stream_snapshot_history(spark, root, str(tmp_path / "state")).where("product_id = 77").orderBy("valid_from")
+    assert [(r.valid_from.day, r.price, r.valid_to and r.valid_to.day) for r in rows.collect()] == [
+        (10, 5, 11), (11, 6, 12), (12, 5, None)]
+
+
 def test_stream_left_running_then_read_back(spark, warehouse, tmp_path):
     root, late, raw = warehouse
     state = str(tmp_path / "state")
