@@ -15,10 +15,12 @@ from strata.operators.projection import lookup_key, stamp_batch
 from strata.plans.common import Warehouse, day, instant, log, save
 from strata.plans.steps import cast_raw, day_survivors, raw_day_to_staging as upsert_raw_day
 from strata.plans.steps import survivor_order, utc
-from strata.session import fresh_path
+from strata.session import ensure_utc, fresh_path
 from strata.sources import feed
-from strata.sources.raw import MissingDayError, read_raw_day as raw_day, read_raw_layer
-from strata.sources.sinks import write_raw_partition, write_table
+from strata.sources.layer import extend_schema, quoted, stored_schema
+from strata.sources.raw import (MissingDayError, extra_fields, raw_schema, read_raw_day as raw_day, read_raw_layer,
+                                start_raw_layer)
+from strata.sources.sinks import replace_days, write_table
 
 FEED_ROW_COLUMNS = ["id", "title", "price", "description", "category", "image", "rating"]
 
@@ -39,46 +41,68 @@ def parse_feed_payloads(spark: SparkSession, root: str,
     return rows.select("batch_id", "ds", "page", *FEED_ROW_COLUMNS)
 
 
-def day_payload_rows(batches: DataFrame, ds: str, at, extra_members=FEED_EXTRA_MEMBERS) -> DataFrame:
-    """Raw rows of one feed day: the latest successful fetch of each page,
-    parsed, stamped with ``at`` as ISO text and labelled ``dt = ds``."""
-    day_batches = batches.where(F.col("ds") == F.lit(ds))
-    latest = feed.with_parsed_body(feed.latest_fetch_per_page(day_batches), extra_members)
-    rows = feed.explode_products(latest, [], extra_members)
-    stamped = stamp_batch(rows, "ingested_at", instant(at), iso=True)
-    return stamped.withColumn("dt", F.lit(ds))
+def payload_rows(batches: DataFrame, extras=(), at=None) -> DataFrame:
+    """Raw rows of the latest successful fetch of each page, labelled ``dt = ds``.
+
+    They are stamped as ISO text with ``at``, by default 01:00 UTC of their day.
+    """
+    latest = feed.with_parsed_body(feed.latest_fetch_per_page(batches))
+    rows = feed.explode_products(latest, ["ds"], extras)
+    landed = F.lit(instant(at)) if at else F.to_timestamp(F.concat(F.col("ds"), F.lit(" 01:00:00")))
+    return stamp_batch(rows, "ingested_at", landed.cast("timestamp"), iso=True).withColumnRenamed("ds", "dt")
+
+
+def land_feed_days(spark: SparkSession, batches: DataFrame, raw_root: str, at=None,
+                   days: list[str] | None = None) -> dict[str, int]:
+    """Land feed days (all of the given pages' by default) in the raw layer and count each day's rows.
+
+    Each day's own partition is replaced, also by nothing; other days stay as they are.
+    Members that the layer does not know yet are added to its stored schema first, so all
+    readers see them.  Unparseable bodies are quarantined with their batch_id and page.
+    """
+    ensure_utc(spark)
+    if days is None:
+        days = sorted(r.ds for r in batches.select("ds").distinct().collect())  # one per calendar day
+    batches = batches.where(F.col("ds").isin(days))
+    ok = feed.with_parsed_body(batches.where(F.col("status") == feed.OK_STATUS))
+    schema = extend_schema(spark, raw_root, raw_schema(FEED_EXTRA_MEMBERS), feed.extra_members(ok))
+    replace_days(feed.unparseable_pages(batches).withColumnRenamed("ds", "dt"), f"{raw_root}_quarantine", days)
+    replace_days(payload_rows(batches, extra_fields(schema), at), raw_root, days)
+    counts = {r.dt: r["count"] for r in read_raw_layer(spark, raw_root).where(F.col("dt").isin(days))
+              .groupBy("dt").count().collect()}
+    return {ds: counts.get(ds, 0) for ds in days}
 
 
 def land_feed_payloads(spark: SparkSession, root: str, ds="2026-04-01", at=None,
-                       raw_root: str | None = None, extra_members=None
-                       ) -> DataFrame:
+                       raw_root: str | None = None) -> DataFrame:
     """Land one feed day's pages as raw partition ``dt=ds`` and return it.
 
     Only the day's own partition is replaced; an empty day leaves it empty.
     Unparseable bodies are quarantined with their batch_id and page.
-    Members beyond the fixed schema are kept as text columns:
-    ``extra_members`` names them; by default they are the known ones and every
-    other member found in the day's pages.
+    Members beyond the fixed schema are kept as text columns.
     """
     ds = day(ds)
-    at = instant(at or f"{ds} 01:00:00")
     wh = Warehouse(spark, root)
-    batches = wh.table(FEED_BATCHES)
     raw_root = raw_root or fresh_path(spark, "raw")
-    day_batches = batches.where(F.col("ds") == F.lit(ds))
-    if extra_members is None or extra_members == "discover":
-        found = feed.discover_extra_members(day_batches)
-        known = FEED_EXTRA_MEMBERS if extra_members is None else ()
-        extra_members = [*known, *(m for m in found if m not in (*known, "ingested_at", "dt"))]
-    extra_members = tuple(extra_members)
-    bad = feed.unparseable_pages(day_batches)
-    write_table(bad, f"{raw_root}_quarantine/dt={ds}", mode="overwrite")
-    rows = day_payload_rows(batches, ds, at, extra_members)
-    landed = write_raw_partition(rows, raw_root, ds)
-    log.info("land_feed_payloads: %d rows landed for %s", landed, ds)
-    layer = read_raw_layer(spark, raw_root, extra_members)
-    return layer.where(F.col("dt") == F.lit(ds)).select(
-        *FEED_ROW_COLUMNS, *(f"`{m}`" for m in extra_members), "ingested_at", "dt")
+    landed = land_feed_days(spark, wh.table(FEED_BATCHES), raw_root, at, [ds])
+    log.info("land_feed_payloads: %d rows landed for %s", landed[ds], ds)
+    return read_raw_layer(spark, raw_root).where(F.col("dt") == F.lit(ds))
+
+
+def extend_raw_layer(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
+    """Land every fetched feed day beside the days already landed and read the whole layer back.
+
+    The stored days are copied once to ``raw_root`` (a fresh location by default), or left
+    where they are if ``raw_root`` holds a raw layer already.  A day landed without a member
+    that other days have has NULL there.
+    """
+    wh = Warehouse(spark, root)
+    raw_root = raw_root or fresh_path(spark, "raw")
+    if stored_schema(spark, raw_root) is None:
+        start_raw_layer(wh.table(RAW_PRODUCTS), raw_root)
+    landed = land_feed_days(spark, wh.table(FEED_BATCHES), raw_root)
+    log.info("extend_raw_layer: rows landed per day: %s", landed)
+    return read_raw_layer(spark, raw_root)
 
 
 def feed_day_to_staging(spark: SparkSession, root: str, ds="2026-04-01", at=None,
@@ -106,7 +130,7 @@ def read_raw_day(spark: SparkSession, root: str, ds="2026-02-15") -> DataFrame:
     """Every raw row landed for ``ds``, unchanged; fails for a day never landed."""
     wh = Warehouse(spark, root)
     rows = raw_day(wh.table(RAW_PRODUCTS), day(ds))
-    others = [f"`{c}`" for c in rows.columns if c not in RAW_COLUMNS]
+    others = [quoted(c) for c in rows.columns if c not in RAW_COLUMNS]
     return rows.select(*RAW_COLUMNS[:-2], *others, *RAW_COLUMNS[-2:])
 
 

@@ -30,14 +30,21 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
     return builder.getOrCreate()
 
 
+#: Settings that the jobs' results depend on.
+PINNED = {"spark.sql.session.timeZone": "UTC",
+          # A JSON object that repeats a member keeps the last one instead of failing its page.
+          "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and how repeated JSON members are read.
 
     Day boundaries, ``yyyy-MM-dd HH:mm:ss`` surrogate ids and ISO landing
     stamps are all defined in UTC, so every job calls this first.
     """
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in PINNED.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -106,6 +113,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file; False if there is one already.
+
+    The text is written under another name first, so no reader sees a part of it.
+    """
+    fs, p = _fs_path(spark, path)
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    _, d = _fs_path(spark, draft)
+    # A name that exists makes a rename fail or return false, depending on the file system.
+    if fs.exists(p) or not fs.rename(d, p):
+        fs.delete(d, False)
+        return False
+    return True
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file written by :func:`write_text`."""
     fs, p = _fs_path(spark, path)

@@ -1,11 +1,10 @@
 """Fetched JSON feed pages: validation, parsing and landing as raw rows.
 
 A fetched page is one row of ``feed_batches`` whose ``body`` should be a
-JSON array of product objects.  Bodies are parsed JVM-side with a fixed
-schema in which every leaf is first read as text; numbers are then cast
-with ``try_cast`` so that a number sent as a JSON string (``"14.01"``) is
-read as that number while any other mismatch becomes NULL instead of
-failing the page.
+JSON array of product objects.  Bodies are parsed JVM-side into VARIANT
+values, which keep what kind of JSON value each member was: a number sent as
+a JSON string (``"14.01"``) is read as that number, and any other mismatch,
+such as a number for a title, becomes NULL instead of failing the page.
 """
 
 from __future__ import annotations
@@ -15,83 +14,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from strata.catalog import FEED_FIELDS, RATING_TYPE
+from strata.sources.layer import member_name
 
 OK_STATUS = 200
 # Excludes what a cast would take too, such as "NaN" and "1d".
 _JSON_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
-_RATING_TEXT = T.StructType([T.StructField("rate", T.StringType()),
-                             T.StructField("count", T.StringType())])
+_MEMBERS = "map<string,variant>"
 
 
-def _element_text_schema(extra_members: Sequence[str]) -> T.ArrayType:
-    names = [name for name, _ in FEED_FIELDS] + list(extra_members)
-    return T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in names]))
-
-
-def is_object_array(body: Column, parsed: Column) -> Column:
-    """True when the body is a JSON array whose elements are all objects.
-
-    ``from_json`` with an array-of-struct schema wraps a lone object into a
-    one-element array and ignores what follows an array, so both brackets are
-    checked as well; a truncated body or an array holding a non-object parses
-    to NULL, and an array with a null element is refused.
-    """
-    return (body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$") & parsed.isNotNull()
-            & ~F.exists(parsed, lambda element: element.isNull()))
-
-
-def _typed(text: Column, data_type: T.DataType) -> Column:
+def _typed(member: Column, data_type: T.DataType) -> Column:
+    text = member.try_cast("string")
     if isinstance(data_type, T.StringType):
-        return text
+        return F.when(F.schema_of_variant(member) == "STRING", text)
     return F.when(text.rlike(_JSON_NUMBER), text.try_cast(data_type))
 
 
-def _typed_rating(text: Column) -> Column:
-    obj = F.from_json(text, _RATING_TEXT)
-    rating = F.struct(*[_typed(obj[f.name], f.dataType).alias(f.name)
-                        for f in RATING_TYPE.fields])
-    # Only a JSON object is a rating; a string or number member is a mismatch.
-    return F.when(text.rlike(r"^\s*\{") & obj.isNotNull(), rating)
+def _typed_rating(member: Column) -> Column:
+    obj = member.try_cast(_MEMBERS)  # NULL unless it is a JSON object
+    rating = F.struct(*[_typed(obj[f.name], f.dataType).alias(f.name) for f in RATING_TYPE.fields])
+    return F.when(obj.isNotNull(), rating)
 
 
-def with_parsed_body(batches: DataFrame, extra_members: Sequence[str] = ()) -> DataFrame:
-    """Adds ``elements`` (array of text structs) and ``parses`` (bool)."""
-    parsed = F.from_json(F.col("body"), _element_text_schema(extra_members))
-    return (batches.withColumn("elements", parsed)
-            .withColumn("parses", F.coalesce(is_object_array(F.col("body"), F.col("elements")),
-                                             F.lit(False))))
+def with_parsed_body(batches: DataFrame) -> DataFrame:
+    """Adds ``elements`` (each object's members by name) and ``parses`` (bool).
+
+    A body parses when it is one JSON array whose elements are all objects.
+    It is read inside a further pair of brackets: whatever follows the array
+    is then a syntax error or a second element, and not ignored.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parts = F.size(F.try_variant_get("_whole", "$", "array<variant>"))
+    elements = F.when(parts == 1, F.try_variant_get("_whole", "$[0]", f"array<{_MEMBERS}>"))
+    parses = F.col("elements").isNotNull() & ~F.exists("elements", lambda element: element.isNull())
+    return (batches.withColumn("_whole", whole).withColumn("elements", elements)
+            .withColumn("parses", F.coalesce(parses, F.lit(False))).drop("_whole"))
 
 
 def explode_products(parsed: DataFrame, carry: Sequence[str],
-                     extra_members: Sequence[str] = ()) -> DataFrame:
+                     extras: Sequence[T.StructField] = ()) -> DataFrame:
     """One typed product row per array element of each parsing body.
 
     ``carry`` columns of the page row are repeated on each of its rows.
-    Elements are never merged: a product repeated in a body gives a row
-    each time.
+    ``extras`` are the columns that keep further members as text; numbers and
+    objects are kept as their JSON text.  Elements are never merged: a product
+    repeated in a body gives a row each time.
     """
-    rows = (parsed.where(F.col("parses"))
-            .select(*carry, F.explode("elements").alias("e"))
-            .where(F.col("e").isNotNull()))
-    fields = []
-    for name, data_type in FEED_FIELDS:
-        if name == "rating":
-            fields.append(_typed_rating(F.col("e.rating")).alias("rating"))
-        else:
-            fields.append(_typed(F.col(f"e.{name}"), data_type).alias(name))
-    extras = [F.col("e").getField(m).alias(m) for m in extra_members]
-    return rows.select(*carry, *fields, *extras)
-
-
-def parse_feed_payloads(batches: DataFrame, extra_members: Sequence[str] = ()) -> DataFrame:
+    rows = parsed.where(F.col("parses")).select(*carry, F.explode("elements").alias("e"))
+    fields = [(_typed_rating(F.col("e")[name]) if name == "rating" else _typed(F.col("e")[name], data_type)).alias(name)
+              for name, data_type in FEED_FIELDS]
+    kept = [F.col("e")[member_name(field)].try_cast("string").alias(field.name) for field in extras]
+    return rows.select(*carry, *fields, *kept)
+
+
+def parse_feed_payloads(batches: DataFrame) -> DataFrame:
     """Product rows of every successful fetch, with batch_id, ds and page.
 
     Repeated fetches of a page are all kept; bodies that are not JSON
     arrays of objects yield no rows (see :func:`unparseable_pages`).
     """
-    ok = with_parsed_body(batches.where(F.col("status") == OK_STATUS), extra_members)
-    return explode_products(ok, ["batch_id", "ds", "page"], extra_members)
+    ok = with_parsed_body(batches.where(F.col("status") == OK_STATUS))
+    return explode_products(ok, ["batch_id", "ds", "page"])
 
 
 def unparseable_pages(batches: DataFrame) -> DataFrame:
@@ -127,7 +110,7 @@ class MalformedFeedError(RuntimeError):
     """A landed feed payload is not a JSON array of objects."""
 
 
-def read_json_feed(spark, paths, extra_members: Sequence[str] = (), fail_fast: bool = True
+def read_json_feed(spark, paths, extras: Sequence[T.StructField] = (), fail_fast: bool = True
                    ) -> DataFrame:
     """Product rows of landed JSON payload files (one JSON array per file).
 
@@ -139,25 +122,21 @@ def read_json_feed(spark, paths, extra_members: Sequence[str] = (), fail_fast: b
     texts = spark.read.option("wholetext", True).text(list(paths) if not isinstance(paths, str)
                                                       else paths)
     parsed = with_parsed_body(texts.select(F.col("value").alias("body"),
-                                           F.input_file_name().alias("source_file")),
-                              extra_members)
+                                           F.input_file_name().alias("source_file")))
     if fail_fast:
         parsed = parsed.withColumn("parses", F.when(
             F.col("parses"), F.lit(True)).otherwise(F.raise_error(F.concat(
                 F.lit("malformed feed payload: "), F.col("source_file")))))
-    return explode_products(parsed, ["source_file"], extra_members)
+    return explode_products(parsed, ["source_file"], extras)
 
 
-def discover_extra_members(batches: DataFrame) -> list[str]:
+def extra_members(parsed: DataFrame) -> list[str]:
     """Top-level member names of the product objects beyond the fixed schema.
 
-    One aggregate over the parsing successful pages: each element's keys
-    are listed JVM-side and reduced to the distinct names, a set bounded
-    by the feed's vocabulary, so only those names reach the driver.
+    Only the distinct names, a set bounded by the feed's vocabulary, reach
+    the driver.
     """
     fixed = {name for name, _ in FEED_FIELDS}
-    ok = with_parsed_body(batches.where(F.col("status") == OK_STATUS)).where(F.col("parses"))
-    objects = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
-    keys = (ok.select(F.explode(objects).alias("e"))
-            .select(F.explode(F.json_object_keys("e")).alias("k")).distinct())
+    keys = (parsed.where(F.col("parses")).select(F.explode("elements").alias("e"))
+            .select(F.explode(F.map_keys("e")).alias("k")).distinct())
     return sorted(r.k for r in keys.collect() if r.k not in fixed)

@@ -74,6 +74,19 @@ def write_raw_partition(df: DataFrame, root: str, ds: str) -> int:
     return write_table(df.drop("dt"), f"{root.rstrip('/')}/dt={ds}", mode="overwrite")
 
 
+def replace_days(df: DataFrame, root: str, days: Sequence[str]) -> None:
+    """Replace the given days of a table stored as ``<root>/dt=<day>`` folders; other days stay.
+
+    All days are written by one job, which also tells which of them have rows.  A day
+    without rows becomes an empty folder.
+    """
+    seen = Observation("replace_days")
+    rows = df.where(F.col("dt").isin(list(days))).observe(seen, F.collect_set("dt").alias("days"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(root)
+    for day in sorted(set(days) - set(seen.get["days"])):
+        write_raw_partition(df.limit(0), root, day)
+
+
 def append_rows(df: DataFrame, path: str) -> int:
     """Append rows to a Parquet table."""
     return write_table(df, path, mode="append")

@@ -31,7 +31,8 @@ from strata.plans.common import Warehouse
 from strata.plans.steps import cast_raw, day_survivors, snapshot_source, survivor_order
 from strata.session import _fs_path, ensure_utc, fresh_path
 from strata.sources import feed
-from strata.sources.raw import raw_schema
+from strata.sources.layer import extend_schema, quoted, stored_schema
+from strata.sources.raw import extra_fields, raw_columns, raw_schema
 from strata.sources.tables import table_path
 from strata.streaming.state import (DayPartitionedStore, EpochStore, StreamStarted,
                                    run_until_caught_up)
@@ -84,8 +85,8 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
 
     Per (ds, page) only the earliest parsing status-200 fetch lands; later
     fetches of a landed page are ignored.  Rows are stamped with the fetch
-    time and appended partitioned by dt; unparseable bodies are
-    quarantined.
+    time and appended partitioned by dt, with every member; unparseable
+    bodies are quarantined.
     """
     state_dir = _state_dir(spark, "stream-land", state_dir)
     raw = EpochStore(spark, f"{state_dir}/raw")
@@ -93,8 +94,7 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
     quarantine = EpochStore(spark, f"{state_dir}/quarantine")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        parsed = feed.with_parsed_body(batch.where(F.col("status") == feed.OK_STATUS),
-                                       FEED_EXTRA_MEMBERS)
+        parsed = feed.with_parsed_body(batch.where(F.col("status") == feed.OK_STATUS))
         quarantine.write(parsed.where(~F.col("parses")).select("batch_id", "ds", "page",
                                                                "fetched_at"), epoch)
         first = feed.earliest_parsing_fetch_per_page(parsed)
@@ -104,7 +104,8 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
         first = first.cache()
         try:
             pages.write(first.select("ds", "page", "batch_id", "fetched_at"), epoch)
-            rows = feed.explode_products(first, ["ds", "fetched_at"], FEED_EXTRA_MEMBERS)
+            schema = extend_schema(spark, raw.root, raw_schema(FEED_EXTRA_MEMBERS), feed.extra_members(first))
+            rows = feed.explode_products(first, ["ds", "fetched_at"], extra_fields(schema))
             out = rows.select(*[c for c in rows.columns if c not in ("ds", "fetched_at")],
                               iso_utc_text(F.col("fetched_at")).alias("ingested_at"),
                               F.col("ds").alias("dt"))
@@ -114,13 +115,11 @@ def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | N
 
     run_until_caught_up(spark, _stream(spark, root, FEED_BATCHES), "stream_land_feed_payloads",
                         process, f"{state_dir}/checkpoint", trigger_interval)
-    landed = raw.all_before()
-    cols = ["id", "title", "price", "description", "category", "image", "rating",
-            *FEED_EXTRA_MEMBERS, "ingested_at", "dt"]
+    schema = stored_schema(spark, raw.root) or raw_schema(FEED_EXTRA_MEMBERS)
+    landed = raw.all_before(schema=schema)
     if landed is None:
-        return spark.createDataFrame([], raw_schema(FEED_EXTRA_MEMBERS)).select(*cols)
-    # dt comes back as a partition folder name; keep it as the day's text.
-    return landed.withColumn("dt", F.col("dt").cast("string")).select(*cols)
+        landed = spark.createDataFrame([], schema)
+    return landed.select(*[quoted(c) for c in raw_columns(schema)])
 
 
 def _arrival_order():

@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from strata.session import _fs_path, fresh_path, read_text, write_text
 
@@ -52,12 +51,19 @@ class EpochStore:
             return None
         return self.spark.read.schema(self.schema(done[-1])).parquet(self.path(done[-1]))
 
-    def all_before(self, epoch: int | None = None) -> DataFrame | None:
+    def all_before(self, epoch: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+        """The rows of all complete epochs before ``epoch`` (all when None).
+
+        The store is read as one table partitioned by epoch, so epochs that are partitioned
+        further can be read together.  An epoch without a marker can only be the newest one,
+        as the next batch starts when a batch is done.
+        """
         done = [e for e in self.epochs() if epoch is None or e < epoch]
         if not done:
             return None
-        return self.spark.read.schema(self.schema(done[-1])).parquet(
-            *[self.path(e) for e in done])
+        schema = T.StructType([*(schema or self.schema(done[-1])).fields, T.StructField("epoch", T.LongType())])
+        return (self.spark.read.schema(schema).parquet(self.root)
+                .where(F.col("epoch").between(done[0], done[-1])).drop("epoch"))
 
     def write(self, df: DataFrame, epoch: int, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("overwrite")
@@ -99,9 +105,6 @@ class DayPartitionedStore(EpochStore):
         One scan of the store; the (epoch, day) pairs chosen from the
         folder listing prune it to the current folder of each day.
         """
-        from functools import reduce
-
-        from pyspark.sql import functions as F, types as T
         paths = self.latest_paths(days, before)
         if not paths:
             return None

@@ -1,10 +1,13 @@
 """Streaming jobs: restart with new arrivals and agreement with batch results."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans.stats import feed_daily_category_stats
-from strata.streaming.jobs import (stream_feed_category_stats, stream_price_change_events,
+from strata.catalog import FEED_BATCHES_SCHEMA
+from strata.streaming.jobs import (stream_feed_category_stats, stream_land_feed_payloads, stream_price_change_events,
                                    stream_raw_to_staging)
 from tests.compare import same_multiset, spark_rows
 from strata.sources.raw import raw_schema
@@ -108,7 +111,6 @@ def test_stream_left_running_then_read_back(spark, warehouse, tmp_path):
 
 
 def test_streams_with_nothing_arrived_keep_their_columns(spark, tmp_path):
-    from strata.streaming.jobs import stream_land_feed_payloads
     root = str(tmp_path / "empty")
     spark.createDataFrame([], "batch_id bigint, ds string, page int, fetched_at timestamp, "
                               "status int, body string").write.parquet(f"{root}/feed_batches.parquet")
@@ -120,3 +122,18 @@ def test_streams_with_nothing_arrived_keep_their_columns(spark, tmp_path):
     assert stats.count() == 0 and stats.columns[:2] == ["dt", "category"]
     events = stream_price_change_events(spark, root)
     assert events.count() == 0 and events.columns[-1] == "new_price"
+
+
+def test_pages_landed_in_several_batches_keep_every_member(spark, tmp_path):
+    """Made-up pages: a page fetched twice, and a member that only the second arrival has."""
+    at = [datetime(2026, 4, 1, hour, tzinfo=timezone.utc) for hour in range(4)]
+    pages = [(0, "2026-04-01", 1, at[0], 200, '[{"id": 1}]'), (1, "2026-04-02", 1, at[1], 200, '[{"id": 2, "colour": "red"}]'),
+             (2, "2026-04-01", 1, at[2], 200, '[{"id": 3}]'), (3, "2026-04-01", 2, at[3], 200, '[{"id": 4, "badge": "new"}]')]
+    expected = [(1, None, None, "2026-04-01"), (2, None, "red", "2026-04-02"), (4, "new", None, "2026-04-01")]
+    for step in (1, 2, 4):
+        root, state = f"{tmp_path}/{step}", f"{tmp_path}/{step}/state"
+        for i in range(0, 4, step):
+            spark.createDataFrame(pages[i:i + step], FEED_BATCHES_SCHEMA).coalesce(1).write.mode("append") \
+                .parquet(f"{root}/feed_batches.parquet")
+            landed = stream_land_feed_payloads(spark, root, state)
+        assert [tuple(r) for r in landed.select("id", "badge", "colour", "dt").orderBy("id").collect()] == expected
