@@ -14,6 +14,8 @@ RAW_PRODUCTS = "raw_products"
 CATALOG_CURRENT = "catalog_current"
 PRODUCT_HISTORY = "product_history"
 PRICE_CORRECTIONS = "price_corrections"
+SERVING_HISTORY = "serving_history"
+STORED_DAILY_STATS = "stored_daily_stats"
 WAREHOUSE_TABLES = (FEED_BATCHES, RAW_PRODUCTS, CATALOG_CURRENT, PRODUCT_HISTORY,
                     PRICE_CORRECTIONS)
 

@@ -111,6 +111,15 @@ def repair_history_duplicates(spark: SparkSession, root: str,
     return result
 
 
+def history_changes(history: DataFrame, since, until) -> DataFrame:
+    """Distinct versions opened or closed in (since, until], with ``op`` telling which."""
+    lo, hi = (F.lit(instant(t)).cast("timestamp") for t in (since, until))
+    opened = (F.col("valid_from") > lo) & (F.col("valid_from") <= hi)
+    closed = (F.col("valid_to") > lo) & (F.col("valid_to") <= hi)
+    return distinct_versions(history.where(opened | closed)).select(
+        *HISTORY_COLUMNS, F.when(opened, "open").otherwise("close").alias("op"))
+
+
 def incremental_history_export(spark: SparkSession, root: str, since="2026-02-01 00:00:00",
                                until="2026-02-15 00:00:00", serving: str | None = None,
                                serving_target: str | None = None) -> DataFrame:
@@ -121,14 +130,7 @@ def incremental_history_export(spark: SparkSession, root: str, since="2026-02-01
     serving copy ``serving``, the refreshed copy is written to
     ``serving_target`` (a fresh location by default).
     """
-    lo = F.lit(instant(since)).cast("timestamp")
-    hi = F.lit(instant(until)).cast("timestamp")
-    wh = Warehouse(spark, root)
-    h = wh.table(PRODUCT_HISTORY)
-    opened = (F.col("valid_from") > lo) & (F.col("valid_from") <= hi)
-    closed = (F.col("valid_to") > lo) & (F.col("valid_to") <= hi)
-    rows = distinct_versions(h.where(opened | closed)).select(
-        *HISTORY_COLUMNS, F.when(opened, "open").otherwise("close").alias("op"))
+    rows = history_changes(Warehouse(spark, root).table(PRODUCT_HISTORY), since, until)
     if serving is not None:
         refreshed = upsert_by_scd_id(spark.read.parquet(serving), rows)
         save(spark, refreshed, "serving_history", serving_target, sort_by=[KEY, "valid_from"])
@@ -215,18 +217,18 @@ def integrity_report(history: DataFrame) -> DataFrame:
     return out
 
 
-def history_integrity_check(spark: SparkSession, root: str, fail_on_violation: bool = True,
+def history_integrity_check(spark: SparkSession, root: str, gate: bool = False,
                             target: str | None = None) -> DataFrame:
-    """Validate the history; fails when a check other than repeated_rows is violated.
+    """Validate the history: seven checks with how many items violate each.
 
-    The seven-row report is stored first (so a failed run still leaves it
-    for inspection), then read back to decide.
+    As a ``gate`` the job fails when a check other than repeated_rows is violated.
+    The report is stored first, so a failed run still leaves it for inspection.
     """
     wh = Warehouse(spark, root)
     report = save(spark, integrity_report(wh.table(PRODUCT_HISTORY)), "integrity_report", target)
     bad = {r["check_name"]: r["violations"] for r in report.collect()
-           if r["check_name"] != "repeated_rows" and r["violations"]}
-    if bad and fail_on_violation:
+           if r["check_name"] != "repeated_rows" and r["violations"]} if gate else {}
+    if bad:
         raise HistoryIntegrityError(f"history violates: {bad}")
     return report
 

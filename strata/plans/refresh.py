@@ -76,18 +76,28 @@ def _calendar_gaps(days: list[str]) -> list[str]:
     return out
 
 
-def _replay_inputs(spark: SparkSession, root: str):
-    wh = Warehouse(spark, root)
-    raw = wh.table(RAW_PRODUCTS)
+def days_to_replay(raw: DataFrame) -> list[str]:
+    """The landed days in order; gaps between them are reported."""
     days = landed_days(raw)
     missing = _calendar_gaps(days)
     if missing:
         log.warning("replay: days never landed, skipped: %s", ", ".join(missing))
+    return days
+
+
+def replay_start(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Staging and history before the first landed day; versions whose end was lost are closed."""
     staging = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY),
                                                *STAGING_COLUMNS[1:])
     history = repair_open_versions(distinct_versions(wh.table(PRODUCT_HISTORY), KEY), KEY) \
         .select(*HISTORY_COLUMNS)
-    return wh, raw, days, staging, history
+    return staging, history
+
+
+def _replay_inputs(spark: SparkSession, root: str):
+    wh = Warehouse(spark, root)
+    raw = wh.table(RAW_PRODUCTS)
+    return wh, raw, days_to_replay(raw), *replay_start(wh)
 
 
 def catch_up_refresh(spark: SparkSession, root: str, state_dir: str | None = None,

@@ -39,6 +39,8 @@ from strata.session import path_exists, read_text, write_text
 DAILY = ["category", "agg_date", "product_count", "avg_price", "min_price", "max_price",
          "avg_rating"]
 VALUES = STAGING_COLUMNS[1:-1]
+#: Days that one plan computes and a stop can lose.
+DAYS_PER_JOB = 15
 
 
 def _at(day_col, hhmmss: str):
@@ -144,14 +146,20 @@ class ReplayLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
+        self._markers: dict[str, str] = {}
+
+    def _marker(self, day: str) -> str:
+        """What the day's marker says, read once; empty if there is none."""
+        if day not in self._markers:
+            path = f"{self.folder}/commits/{day}"
+            self._markers[day] = read_text(self.spark, path) if path_exists(self.spark, path) else ""
+        return self._markers[day]
 
     def committed(self, days: list[str]) -> dict[str, str]:
         """The first of all landed ``days``, up to the first open one, with their runs."""
         runs, before = {}, "start"
         for day in days:
-            marker = f"{self.folder}/commits/{day}"
-            run, _, follows = read_text(self.spark, marker).partition(" ") if path_exists(self.spark, marker) \
-                else ("", "", "")
+            run, _, follows = self._marker(day).partition(" ")
             if follows != before:
                 break
             runs[day], before = run, f"{day}/{run}"
@@ -164,7 +172,8 @@ class ReplayLog:
             getattr(outputs, part).write.parquet(f"{self.folder}/runs/{run}/{part}")
         before = f"{done[-1]}/{self.committed(done)[done[-1]]}" if done else "start"
         for day in days:
-            write_text(self.spark, f"{self.folder}/commits/{day}", f"{run} {before}")
+            self._markers[day] = f"{run} {before}"
+            write_text(self.spark, f"{self.folder}/commits/{day}", self._markers[day])
             before = f"{day}/{run}"
 
     def read(self, part: str, days: list[str]) -> DataFrame | None:
@@ -196,9 +205,11 @@ def state_after(log: ReplayLog, staging: DataFrame, history: DataFrame,
     closes = log.read("closes", days)
     if closes is not None:
         c = closes.select(F.col("scd_id").alias("_c_scd_id"), F.col("valid_to").alias("_c_to"))
-        rows = (rows.join(c, rows["scd_id"] == c["_c_scd_id"], "left")
-                .withColumn("valid_to", F.coalesce("valid_to", "_c_to"))
-                .select(*HISTORY_COLUMNS))
+        # Only open versions can be closed, so closed ones stay out of the join.
+        still_open = rows.where(F.col("valid_to").isNull())
+        rows = rows.where(F.col("valid_to").isNotNull()).unionByName(
+            still_open.join(c, still_open["scd_id"] == c["_c_scd_id"], "left")
+            .withColumn("valid_to", F.col("_c_to")).select(*HISTORY_COLUMNS))
     return new_staging, rows
 
 
@@ -207,12 +218,12 @@ def replay(spark: SparkSession, log: ReplayLog, staging: DataFrame, history: Dat
            ) -> tuple[DataFrame, DataFrame]:
     """Apply every uncommitted day of ``days`` and return staging and history.
 
-    ``days_per_job`` bounds how many days one plan computes (all when None);
-    each day is committed on its own either way.
+    One plan computes at most ``days_per_job`` days (DAYS_PER_JOB when None) and then
+    commits each; a stop loses only the days of the plan that was running.
     """
     done = list(log.committed(days))
     todo = days[len(done):]
-    step = days_per_job or max(len(todo), 1)
+    step = days_per_job or DAYS_PER_JOB
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
         cur_staging, cur_history = state_after(log, staging, history, done)

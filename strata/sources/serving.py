@@ -7,8 +7,9 @@ rows and never its definition, so running an export twice leaves one copy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from strata.session import path_exists
 from strata.sources.sinks import write_sorted
@@ -38,46 +39,80 @@ class JdbcTable:
     A refresh empties the table with an explicit ``TRUNCATE TABLE`` (one
     statement from the driver), keeping the table's own DDL on any
     database, then appends the rows in key order from the tasks.  A table
-    that does not exist yet is created from the rows' schema by the first
-    append.  Truncate and insert are not atomic: a failed insert leaves
-    the table empty or partial until the next refresh.
+    that does not exist yet, which the database's metadata tells, is created
+    from the rows' schema by the first append; ``column_types`` names types
+    other than Spark's own, such as ``scd_id VARCHAR(32)``.  Truncate and
+    insert are not atomic: a failed insert leaves the table empty or partial
+    until the next refresh.  :meth:`upsert` is atomic.
     """
 
-    # SQLSTATEs meaning "no such table" in common databases.
-    MISSING_TABLE_STATES = ("42X05", "42P01", "42S02", "42000")
-
-    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict):
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict, column_types: str | None = None):
         self.spark, self.url, self.table, self.properties = spark, url, table, dict(properties)
+        self.options = {"createTableColumnTypes": column_types} if column_types else {}
 
-    def _truncate(self) -> bool:
+    @contextmanager
+    def _connection(self):
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key, value in self.properties.items():
             props.setProperty(key, str(value))
-        driver = self.properties.get("driver")
-        if driver:
-            jvm.java.lang.Class.forName(driver)
+        if self.properties.get("driver"):
+            jvm.java.lang.Class.forName(self.properties["driver"])
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            stmt = conn.createStatement()
-            try:
-                stmt.execute(f"TRUNCATE TABLE {self.table}")
-                return True
-            except Exception as exc:
-                if any(state in str(exc) for state in self.MISSING_TABLE_STATES) or \
-                        "does not exist" in str(exc):
-                    return False
-                raise
-            finally:
-                stmt.close()
+            yield conn
         finally:
             conn.close()
 
+    def exists(self) -> bool:
+        schema, _, name = self.table.rpartition(".")
+        with self._connection() as conn:
+            about = conn.getMetaData()
+
+            def stored(identifier: str) -> str:  # how the database keeps names that are not quoted
+                return (identifier.upper() if about.storesUpperCaseIdentifiers() else
+                        identifier.lower() if about.storesLowerCaseIdentifiers() else identifier)
+            return bool(about.getTables(None, stored(schema) or None, stored(name), None).next())
+
+    def _run(self, *statements: str) -> None:
+        """Run statements in one transaction: all of them take effect or none."""
+        with self._connection() as conn:
+            conn.setAutoCommit(False)
+            try:
+                for text in statements:
+                    statement = conn.createStatement()
+                    statement.execute(text)
+                    statement.close()
+                conn.commit()
+            except Exception:
+                conn.rollback()
+                raise
+
     def refresh(self, df: DataFrame, sort_keys: Sequence[str]) -> int:
-        self._truncate()
-        ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-        ordered.write.mode("append").jdbc(self.url, self.table, properties=self.properties)
-        return self.read().count()
+        if self.exists():
+            self._run(f"TRUNCATE TABLE {self.table}")
+        return self._append(df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys), self.table)
+
+    def _append(self, df: DataFrame, table: str) -> int:
+        counted = Observation("jdbc rows")
+        rows = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("append").options(**self.options).jdbc(self.url, table, properties=self.properties)
+        return int(counted.get["rows"])
+
+    def upsert(self, changes: DataFrame, key: str) -> int:
+        """Replace the rows that share a key with a changed row and add the others.
+
+        The tasks write the changes to ``<table>_loading``.  One transaction then moves
+        them into the table, so readers see all of them or, if one is refused, none.
+        """
+        loading = JdbcTable(self.spark, self.url, f"{self.table}_loading", self.properties)
+        loading.options = self.options
+        rows = loading.refresh(changes, [key])
+        quote = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        columns = ", ".join(quote(c) for c in changes.columns)
+        self._run(f"DELETE FROM {self.table} WHERE {quote(key)} IN (SELECT {quote(key)} FROM {loading.table})",
+                  f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {loading.table}")
+        return rows
 
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)

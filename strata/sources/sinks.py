@@ -74,6 +74,11 @@ def write_raw_partition(df: DataFrame, root: str, ds: str) -> int:
     return write_table(df.drop("dt"), f"{root.rstrip('/')}/dt={ds}", mode="overwrite")
 
 
+def replace_partitions(df: DataFrame, root: str, column: str) -> None:
+    """Write rows to ``<root>/<column>=<value>`` folders, replacing only the folders that get rows."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
+
+
 def replace_days(df: DataFrame, root: str, days: Sequence[str]) -> None:
     """Replace the given days of a table stored as ``<root>/dt=<day>`` folders; other days stay.
 
@@ -82,7 +87,7 @@ def replace_days(df: DataFrame, root: str, days: Sequence[str]) -> None:
     """
     seen = Observation("replace_days")
     rows = df.where(F.col("dt").isin(list(days))).observe(seen, F.collect_set("dt").alias("days"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(root)
+    replace_partitions(rows, root, "dt")
     for day in sorted(set(days) - set(seen.get["days"])):
         write_raw_partition(df.limit(0), root, day)
 
