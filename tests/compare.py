@@ -9,7 +9,7 @@ import math
 import duckdb
 
 WAREHOUSE_TABLES = ("feed_batches", "raw_products", "catalog_current", "product_history",
-                    "price_corrections")
+                    "price_corrections", "serving_history", "stored_daily_stats")
 
 
 def _norm(v):
@@ -45,11 +45,17 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _key(x) if isinstance(x, tuple) else x if x is not None else 0) for x in row)
+
+
+def _equal(x, y) -> bool:
+    # Sums of logarithms and quotients differ in the last digits with the order of their terms.
+    return x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-9)
 
 
 def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(a, key=_key) == sorted(b, key=_key)
+    a, b = sorted(a, key=_key), sorted(b, key=_key)
+    return a == b or len(a) == len(b) and all(len(r) == len(s) and all(map(_equal, r, s)) for r, s in zip(a, b))
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
