@@ -3,14 +3,20 @@
 The join is a T-occurrence search. Shingles have inverted lists; a partner of a document
 with n shingles must occur in at least T = ceil(0.8 n) of the document's lists. As in
 DivideSkip, the T - 1 longest lists are set aside: a partner is then in at least one of
-the short ones, and only those are merged (by a shuffle on the shingle). Candidates from
-the short lists are probed for the rest by binary search in their sorted sets, and stay
-if the overlap is reached.
+the short ones, and only those are merged (by a sort on the shingle, which also counts how
+often a partner occurs in them). Candidates from the short lists are probed for the rest
+by binary search in their sorted sets, and stay if the overlap is reached.
+
+Sets are large, so a pair first compares sketches: each shingle flips one of about 2 n
+bits. The bits that differ are a lower bound of the shingles that differ, so a pair that is
+given up here cannot be similar.
 
 Only groups of linked documents are asked for, so a long list of near copies is not spelt
-out in pairs. Its documents are first compared with a few members; after that, pairs are
-compared only between documents that are still in different groups. No link between
-groups can be missed, as every such pair is compared.
+out in pairs. Each document is compared with its most frequent companion among the first
+documents of its lists; if they link, that is its home. Jaccard distance is a metric: two
+documents can only link if the similarity of their homes is 0.4 or more. So the documents
+of two homes are compared one by one only where the homes are that close, and no link
+between groups is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.grams import in_slices
@@ -29,6 +35,8 @@ from strata.llm.words import mix, shingle_sets
 SHINGLE_WORDS = 5
 #: Least similarity in hundredths.
 SIMILARITY = 80
+#: Least similarity of the homes of two documents that link: three distances of 0.2 add up to 0.6.
+HOME_SIMILARITY = 40
 #: Shingles known to be frequent; they only steer which lists count as long, not the result.
 FREQUENT = 1 << 16
 #: Ids of texts whose sets are compared that are broadcast at most; beyond that they are joined by a shuffle.
@@ -40,6 +48,23 @@ def _signature(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) ^ np.uint64(len(shingles))]))[0].astype(np.int64)) if len(shingles) else 0
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each bit whether an odd number of shingles fall on it; a power of two of bits, at least 2 for each shingle."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    places = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool), bitorder="little").tobytes()
+
+
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """The longer sketch is folded to the length of the other; folding keeps odd and even."""
+    a, b = sorted((a, b), key=len)
+    size, long = len(b), int.from_bytes(b, "little")
+    while size > len(a):
+        size //= 2
+        long = (long >> 8 * size) ^ (long & ((1 << 8 * size) - 1))
+    return (long ^ int.from_bytes(a, "little")).bit_count()
+
+
 def frequent_shingles(docs: DataFrame, text: str = "text") -> np.ndarray:
     """About FREQUENT shingles that many documents share, the most frequent first."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +100,7 @@ def _short_lists(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray)
 
 
 def _marked(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Set size, signature and short-list shingles of each row of `_id`, `text`."""
+    """Set size, signature, sketch and short-list shingles of each row of `_id`, `text`."""
     order = np.argsort(frequent)
     sent = docs.sparkSession.sparkContext.broadcast((frequent[order], len(frequent) - order))  # FREQUENT entries at most
 
@@ -93,28 +118,65 @@ def _marked(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             values = pa.array(np.concatenate(lists).astype(np.int64)) if lists else pa.array([], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(signatures, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), values)], names=["_id", "n_shingles", "set_id", "short"])
+                 pa.array([_sketch(x) if len(own) else None for x, own in zip(sets, lists)], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), values)], names=["_id", "n_shingles", "set_id", "sketch", "short"])
 
     kind = docs.schema["_id"].dataType.simpleString()
-    return docs.mapInArrow(mark, f"_id {kind}, n_shingles bigint, set_id bigint, short array<bigint>")
+    return docs.mapInArrow(mark, f"_id {kind}, n_shingles bigint, set_id bigint, sketch binary, short array<bigint>")
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The inverted lists of a partition that hold two different sets or more."""
-    parts = [[np.asarray(c) for c in batch.columns] for batch in batches]
-    if not parts:
-        return
-    shingles, sets, sizes = map(np.concatenate, zip(*parts))
-    order = np.lexsort((sets, shingles))
-    shingles, sets, sizes = shingles[order], sets[order], sizes[order]
-    same = shingles[1:] == shingles[:-1]
-    fresh = np.concatenate(([True], ~same | (sets[1:] != sets[:-1])))
-    shingles, sets, sizes = shingles[fresh], sets[fresh], sizes[fresh]
-    same = np.concatenate(([False], shingles[1:] == shingles[:-1], [False]))
-    kept = same[1:] | same[:-1]
-    for i in range(0, int(kept.sum()), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(x[kept][i:i + 100_000]) for x in (shingles, sets, sizes)],
-                                         names=["shingle", "set_id", "n"])
+    """The inverted lists that hold two different sets or more, each row with the list's first set.
+
+    Rows come sorted by shingle and set. Only the first row of the current list is kept between
+    batches, so a list may have any length.
+    """
+    names = ["shingle", "set_id", "n", "first", "first_n"]
+    start, told = None, False  # the current list's first row, and whether it has been sent
+    last = None                # the row before
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = np.stack([np.asarray(c) for c in batch.columns])
+        before = np.concatenate([np.array(last)[:, None] if last is not None else rows[:, :1] - 1, rows[:, :-1]], axis=1)
+        last = tuple(rows[:, -1])
+        rows = rows[:, (rows[:2] != before[:2]).any(axis=0)]  # a set that several tasks found is there once
+        if start is not None and not told:
+            rows = np.concatenate([np.array(start)[:, None], rows], axis=1)
+        if not rows.shape[1]:
+            continue
+        at = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
+        lengths = np.diff(np.append(at, rows.shape[1]))
+        firsts = rows[:, at]
+        goes_on = start is not None and told and firsts[0, 0] == start[0]
+        if goes_on:
+            firsts[:, 0] = start
+        shared = lengths > 1
+        shared[0] |= goes_on
+        start, told = tuple(firsts[:, -1]), bool(shared[-1])
+        kept = np.repeat(shared, lengths)
+        out = [*rows[:, kept], *np.repeat(firsts[1:], lengths, axis=1)[:, kept]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=names)
+
+
+def _close_enough(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
+    """The pairs `a`, `b` whose sketches allow a similarity of `least` hundredths; other columns stay."""
+    names = pairs.columns
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(name).to_pylist() for name in ("_n_a", "_n_b", "_a", "_b")]
+            kept = []
+            for n_a, n_b, a, b in zip(*columns):
+                shared = (n_a + n_b - _differing_bits(a, b)) // 2  # at most
+                kept.append(100 * shared >= least * (n_a + n_b - shared))
+            yield batch.select(names).filter(pa.array(kept, pa.bool_()))
+
+    def of(side: str) -> DataFrame:
+        return sketches.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"_n_{side}"), F.col("sketch").alias(f"_{side}"))
+
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    return both.mapInArrow(close, ", ".join(f"{name} bigint" for name in names))
 
 
 def _reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +191,28 @@ def _reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` of set ids whose sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a")), "a")
+def _sizes_allow(a: str, b: str, least: int) -> Column:
+    return F.least(a, b) * 100 >= least * F.greatest(a, b)
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` of set ids whose sets are similar enough.
+
+    Only the texts of these sets are read again. A set is found by the id of a row that has it
+    and named by its own content, so rows that repeat an id don't mix up their sets.
+    """
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text"):
+            sets = shingle_sets(batch.column(0), SHINGLE_WORDS)
+            yield pa.RecordBatch.from_arrays([pa.array([_signature(x) for x in sets], pa.int64()),
+                                              pa.array([x.tobytes() for x in sets], pa.binary())], names=["set_id", "shingles"])
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    holders = stored(sketches.join(wanted, "set_id", "left_semi").select(F.col("_id").alias("_holder")).distinct(), "compared-texts")
+    few = holders.count() <= MOST_BROADCAST
+    texts = docs.join(F.broadcast(holders) if few else holders, F.col("_id").eqNullSafe(F.col("_holder")), "left_semi")
+    sets = stored(texts.select("text").mapInArrow(with_sets, "set_id bigint, shingles binary").dropDuplicates(["set_id"]), "compared-sets")
+    both = (pairs.select("a", "b").join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b")), "b"))
     return stored(both.select("a", "b", "_a", "_b").mapInArrow(_reaching, "a bigint, b bigint"), "linked-sets")
 
@@ -147,38 +228,31 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     docs = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("text"))
     marked = stored(_marked(docs, frequent_shingles(docs)), "short-lists")
     lists = stored(marked.select(F.explode("short").alias("shingle"), "set_id", F.col("n_shingles").alias("n"))
-                   .repartition("shingle").mapInArrow(_shared_lists, "shingle bigint, set_id bigint, n bigint"), "shared-lists")
-    wanted = stored(lists.select("set_id").distinct(), "compared-sets")
-
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
-            sets = shingle_sets(batch.column(1), SHINGLE_WORDS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary())],
-                                             names=["set_id", "shingles"])
-
-    # One text per compared set: the first row that has it.
-    holders = marked.where(F.size("short") > 0).join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("_id").alias("_id"))
-    holders = stored(holders, "compared-texts")
-    few = holders.count() <= MOST_BROADCAST
-    sets = stored(docs.join(F.broadcast(holders) if few else holders, "_id").select("set_id", "text")
-                  .mapInArrow(with_sets, "set_id bigint, shingles binary").dropDuplicates(["set_id"]), "compared-shingles")
-
-    # Every list's members against three of them, then all pairs that are still apart.
-    leaders = lists.groupBy("shingle").agg(F.array_distinct(F.array(
-        F.min("set_id"), F.max("set_id"), F.min_by("set_id", F.xxhash64("set_id")))).alias("_leaders"))
-    first = (lists.join(leaders, "shingle").select("set_id", F.explode("_leaders").alias("_leader")).where("set_id != _leader")
-             .select(F.least("set_id", "_leader").alias("a"), F.greatest("set_id", "_leader").alias("b")).distinct())
-    links = _linked(first, sets)
-    groups = stored(connected_components(links), "first-groups")
-    placed = stored(lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .withColumn("component", F.coalesce("component", "set_id")), "placed-lists")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    apart = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    other = apart.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("_n"), F.col("component").alias("_component"))
-    rest = (apart.withColumnRenamed("set_id", "a").join(other, "shingle")
-            .where((F.col("component") < F.col("_component")) & (F.least("n", "_n") * 100 >= SIMILARITY * F.greatest("n", "_n")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.unionByName(_linked(rest.join(first, ["a", "b"], "left_anti"), sets))
+                   .repartition("shingle").sortWithinPartitions("shingle", "set_id")
+                   .mapInArrow(_shared_lists, "shingle bigint, set_id bigint, n bigint, first bigint, first_n bigint"), "shared-lists")
+    sketches = stored(marked.where("sketch IS NOT NULL").select("set_id", "n_shingles", "sketch", "_id")
+                      .join(lists.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sketches")
+
+    # Each set and the first set that it shares most lists with.
+    companions = (lists.where((F.col("set_id") != F.col("first")) & _sizes_allow("n", "first_n", SIMILARITY))
+                  .groupBy(F.col("set_id").alias("a"), F.col("first").alias("b")).agg(F.count(F.lit(1)).alias("lists")))
+    best = _close_enough(companions, sketches, SIMILARITY).groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
+    links = _linked(stored(best, "companions"), docs, sketches)
+
+    homes = links.select(F.col("a").alias("set_id"), F.col("b").alias("home"))
+    placed = stored(lists.select("shingle", "set_id", "n").join(homes, "set_id", "left")
+                    .withColumn("home", F.coalesce("home", "set_id")), "placed-lists")
+    by_home = placed.groupBy("shingle", "home").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    other = by_home.select("shingle", F.col("home").alias("b"), F.col("least").alias("_least"), F.col("most").alias("_most"))
+    # Some document of one home has to be about as long as one of the other.
+    fits = (F.col("most") * 100 >= SIMILARITY * F.col("_least")) & (F.col("_most") * 100 >= SIMILARITY * F.col("least"))
+    near = by_home.withColumnRenamed("home", "a").join(other, "shingle").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
+    near = stored(_close_enough(near, sketches, HOME_SIMILARITY), "near-homes")
+    mine = placed.join(near.withColumnRenamed("a", "home"), "home").select("shingle", F.col("set_id").alias("_x"), "n", "b")
+    theirs = placed.select("shingle", F.col("set_id").alias("_y"), F.col("n").alias("_n"), F.col("home").alias("b"))
+    rest = (mine.join(theirs, ["shingle", "b"]).where(_sizes_allow("n", "_n", SIMILARITY))
+            .select(F.col("_x").alias("a"), F.col("_y").alias("b")).distinct())
+    links = links.unionByName(_linked(stored(_close_enough(rest, sketches, SIMILARITY), "near-sets"), docs, sketches))
     groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
 
     rows = marked.select("_id", "n_shingles", "set_id").join(groups, "set_id", "left")
