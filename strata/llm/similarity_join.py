@@ -12,11 +12,13 @@ bits. The bits that differ are a lower bound of the shingles that differ, so a p
 given up here cannot be similar.
 
 Only groups of linked documents are asked for, so a long list of near copies is not spelt
-out in pairs. Each document is compared with its most frequent companion among the first
-documents of its lists; if they link, that is its home. Jaccard distance is a metric: two
-documents can only link if the similarity of their homes is 0.4 or more. So the documents
-of two homes are compared one by one only where the homes are that close, and no link
-between groups is missed.
+out in pairs. In a few rounds, each list names a guide and each document is compared with
+the guide that it shares most lists with, if they are not in one group yet. The first
+guides are the documents that share most of their shingles, such as the original of many
+copies; a document that links with one has it as its home. After that, only documents of
+different groups are compared one by one. Jaccard distance is a metric: two documents can
+only link if the similarity of their homes is 0.4 or more, so where the homes are further
+apart this is left out. No link between groups is missed.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Least similarity of the homes of two documents that link: three distances of 0.2 add up to 0.6.
 HOME_SIMILARITY = 40
+#: Rounds in which documents are compared with guides before all pairs that are left.
+ROUNDS = 2
 #: Shingles known to be frequent; they only steer which lists count as long, not the result.
 FREQUENT = 1 << 16
 #: Ids of texts whose sets are compared that are broadcast at most; beyond that they are joined by a shuffle.
@@ -126,37 +130,26 @@ def _marked(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The inverted lists that hold two different sets or more, each row with the list's first set.
+    """The inverted lists that hold two different sets or more.
 
-    Rows come sorted by shingle and set. Only the first row of the current list is kept between
-    batches, so a list may have any length.
+    Rows come sorted by shingle and set. Only one row is kept between batches, so a list may
+    have any length.
     """
-    names = ["shingle", "set_id", "n", "first", "first_n"]
-    start, told = None, False  # the current list's first row, and whether it has been sent
-    last = None                # the row before
+    held, told = None, False  # the row before, and whether it has been sent
     for batch in batches:
         if not len(batch):
             continue
         rows = np.stack([np.asarray(c) for c in batch.columns])
-        before = np.concatenate([np.array(last)[:, None] if last is not None else rows[:, :1] - 1, rows[:, :-1]], axis=1)
-        last = tuple(rows[:, -1])
-        rows = rows[:, (rows[:2] != before[:2]).any(axis=0)]  # a set that several tasks found is there once
-        if start is not None and not told:
-            rows = np.concatenate([np.array(start)[:, None], rows], axis=1)
-        if not rows.shape[1]:
-            continue
-        at = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
-        lengths = np.diff(np.append(at, rows.shape[1]))
-        firsts = rows[:, at]
-        goes_on = start is not None and told and firsts[0, 0] == start[0]
-        if goes_on:
-            firsts[:, 0] = start
-        shared = lengths > 1
-        shared[0] |= goes_on
-        start, told = tuple(firsts[:, -1]), bool(shared[-1])
-        kept = np.repeat(shared, lengths)
-        out = [*rows[:, kept], *np.repeat(firsts[1:], lengths, axis=1)[:, kept]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=names)
+        if held is not None:
+            rows = np.concatenate([held, rows], axis=1)
+        fresh = np.concatenate(([True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)))
+        rows = rows[:, fresh]  # a set that several tasks found is there once
+        same = np.concatenate(([False], rows[0, 1:] == rows[0, :-1], [False]))
+        kept = same[1:] | same[:-1]
+        last = bool(kept[-1]) or told and rows.shape[1] == 1
+        kept[0] &= not told
+        held, told = rows[:, -1:], last
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in rows], names=["shingle", "set_id", "n"])
 
 
 def _close_enough(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
@@ -229,24 +222,35 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     marked = stored(_marked(docs, frequent_shingles(docs)), "short-lists")
     lists = stored(marked.select(F.explode("short").alias("shingle"), "set_id", F.col("n_shingles").alias("n"))
                    .repartition("shingle").sortWithinPartitions("shingle", "set_id")
-                   .mapInArrow(_shared_lists, "shingle bigint, set_id bigint, n bigint, first bigint, first_n bigint"), "shared-lists")
+                   .mapInArrow(_shared_lists, "shingle bigint, set_id bigint, n bigint"), "shared-lists")
     sketches = stored(marked.where("sketch IS NOT NULL").select("set_id", "n_shingles", "sketch", "_id")
                       .join(lists.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sketches")
 
-    # Each set and the first set that it shares most lists with.
-    companions = (lists.where((F.col("set_id") != F.col("first")) & _sizes_allow("n", "first_n", SIMILARITY))
-                  .groupBy(F.col("set_id").alias("a"), F.col("first").alias("b")).agg(F.count(F.lit(1)).alias("lists")))
-    best = _close_enough(companions, sketches, SIMILARITY).groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
-    links = _linked(stored(best, "companions"), docs, sketches)
-
-    homes = links.select(F.col("a").alias("set_id"), F.col("b").alias("home"))
-    placed = stored(lists.select("shingle", "set_id", "n").join(homes, "set_id", "left")
-                    .withColumn("home", F.coalesce("home", "set_id")), "placed-lists")
-    by_home = placed.groupBy("shingle", "home").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    other = by_home.select("shingle", F.col("home").alias("b"), F.col("least").alias("_least"), F.col("most").alias("_most"))
+    links, homes, groups = None, None, None
+    # How large a part of its short lists a set shares with others, in thousandths.
+    sharing = lists.groupBy("set_id").agg((F.count(F.lit(1)) * 5000 / (F.first("n") + 5)).cast("long").alias("part"))
+    placed = stored(lists.join(sharing, "set_id").withColumn("group", F.col("set_id")), "placed-lists")
+    for turn in range(ROUNDS):
+        order = F.xxhash64("set_id", F.lit(turn)) if turn else F.col("part")
+        guides = placed.groupBy("shingle").agg(F.max(F.struct(order, "set_id", "n", "group")).alias("_guide"))
+        found = placed.join(guides, "shingle").where(F.col("group") != F.col("_guide.group")).withColumn("_n", F.col("_guide.n"))
+        companions = (found.where(_sizes_allow("n", "_n", SIMILARITY)).groupBy(F.col("set_id").alias("a"), F.col("_guide.set_id").alias("b"))
+                      .agg(F.count(F.lit(1)).alias("lists")))
+        best = _close_enough(companions, sketches, SIMILARITY).groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
+        new = _linked(stored(best, "companions"), docs, sketches)
+        homes = homes or new.select(F.col("a").alias("set_id"), F.col("b").alias("home"))
+        links = links.unionByName(new) if links else new
+        groups = stored(connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group")), "groups")
+        placed = stored(lists.join(sharing, "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")), "placed-lists")
+
+    placed = placed.join(homes, "set_id", "left").withColumn("home", F.coalesce("home", "set_id"))
+    mixed = placed.groupBy("shingle").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
+    placed = stored(placed.join(mixed, "shingle", "left_semi"), "placed-lists")
+    by_home = placed.groupBy("shingle", "home", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    other = by_home.select("shingle", F.col("home").alias("b"), F.col("group").alias("_group"), F.col("least").alias("_least"), F.col("most").alias("_most"))
     # Some document of one home has to be about as long as one of the other.
     fits = (F.col("most") * 100 >= SIMILARITY * F.col("_least")) & (F.col("_most") * 100 >= SIMILARITY * F.col("least"))
-    near = by_home.withColumnRenamed("home", "a").join(other, "shingle").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
+    near = by_home.withColumnRenamed("home", "a").join(other, "shingle").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("_group")) & fits).select("a", "b").distinct()
     near = stored(_close_enough(near, sketches, HOME_SIMILARITY), "near-homes")
     mine = placed.join(near.withColumnRenamed("a", "home"), "home").select("shingle", F.col("set_id").alias("_x"), "n", "b")
     theirs = placed.select("shingle", F.col("set_id").alias("_y"), F.col("n").alias("_n"), F.col("home").alias("b"))
