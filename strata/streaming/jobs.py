@@ -164,27 +164,17 @@ def stream_raw_to_staging(spark: SparkSession, root: str, state_dir: str | None
     return staging_store.latest_before() or start
 
 
-def _landing_states(rows: DataFrame, previous: DataFrame | None, start: DataFrame,
-                    open_versions: DataFrame, first, last) -> DataFrame:
-    """Each product's staging row after every landing (whole seconds, `_at`) of a batch.
+def _landing_states(rows: DataFrame, start: DataFrame, open_versions: DataFrame, first, last) -> DataFrame:
+    """Each product's staging row after every landing (whole seconds, `_at`).
 
-    Rows that landed before the product's stored row are left out.  The starting staging
-    rows count at the first landing of all.  A landing not after the start of the product's
-    open version is applied at the batch's last landing, if no later one follows.
+    The starting staging rows count at the first landing of all.  A landing not after the
+    start of the product's open version is applied at the last landing, if no later one follows.
     """
     landed = parse_instant(F.col("ingested_at"))
-    states = rows.withColumn("stg_updated_at", landed).withColumn("_old", F.lit(False))
-    if previous is None:
-        states = states.unionByName(snapshot_source(start).select(
-            *STAGING_COLUMNS, F.lit(None).cast("string").alias("ingested_at"),
-            F.lit(None).cast("string").alias("dt"), F.lit(False).alias("_old")))
-    else:
-        states = states.unionByName(previous.withColumn("_old", F.lit(True)))
-    states = states.where(F.col(KEY).isNotNull()).withColumn(
-        "_at", F.coalesce(F.date_trunc("second", landed), F.lit(first)))
-    stored_at = F.max(F.when(F.col("_old"), F.col("_at"))).over(Window.partitionBy(KEY))
-    states = states.withColumn("_stored_at", stored_at).where("_stored_at IS NULL OR _at >= _stored_at")
-    states = dedupe_by_key(states, [KEY, "_at"], _arrival_order()).where(~F.col("_old"))
+    states = rows.withColumn("stg_updated_at", landed).unionByName(snapshot_source(start).select(
+        *STAGING_COLUMNS, F.lit(None).cast("string").alias("ingested_at"), F.lit(None).cast("string").alias("dt")))
+    states = states.withColumn("_at", F.coalesce(F.date_trunc("second", landed), F.lit(first)))
+    states = dedupe_by_key(states, [KEY, "_at"], _arrival_order())
     began = open_versions.groupBy(F.col(KEY).cast("int").alias(KEY)).agg(F.max("valid_from").alias("_began"))
     following = F.lead("_at").over(Window.partitionBy(KEY).orderBy("_at"))
     late = F.coalesce(F.col("_at") <= F.col("_began"), F.lit(False))
@@ -219,50 +209,33 @@ def _with_landings(open_versions: DataFrame, states: DataFrame) -> DataFrame:
 def stream_snapshot_history(spark: SparkSession, root: str, state_dir: str | None = None,
                             trigger_interval: str | None = None
                             ) -> DataFrame:
-    """Record type-2 history continuously: staging is snapshotted after every landing
-    (whole seconds), also when one batch of raw rows holds several.
+    """Record type-2 history continuously: staging is snapshotted after every landing (whole seconds).
 
-    Versions a batch closes are appended under that batch; only the open
-    versions (one per product) are rewritten, so a batch costs the size of
-    the catalogue, not of the growing history.
+    A batch only adds its winning row per product and landing to the state.  The versions are
+    worked out from these rows when the result is asked for, so they do not depend on how a
+    landing's files are spread over batches or in which order they arrive.
     """
     state_dir = _state_dir(spark, "stream-history", state_dir)
-    best_store = EpochStore(spark, f"{state_dir}/latest_rows")
-    open_store = EpochStore(spark, f"{state_dir}/open")
-    closed_store = EpochStore(spark, f"{state_dir}/closed")
-    wh = Warehouse(spark, root)
-    start = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY),
-                                             *STAGING_COLUMNS[1:])
-    base = distinct_versions(wh.table(PRODUCT_HISTORY), KEY).select(*HISTORY_COLUMNS)
+    landings = EpochStore(spark, f"{state_dir}/landings")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        rows = cast_raw(batch).select(*STAGING_COLUMNS[:-1], "ingested_at", "dt")
-        landed = parse_instant(F.col("ingested_at"))
-        first, last = rows.agg(F.min(landed), F.max(landed)).first()
-        if last is None:
-            return
-        previous = best_store.latest_before(epoch)
-        every = rows if previous is None else rows.unionByName(previous.drop("stg_updated_at"))
-        best_store.write(_best_rows(every), epoch)
-        open_versions = open_store.latest_before(epoch)
-        if open_versions is None:
-            open_versions = base.where(F.col("valid_to").isNull())
-        states = _landing_states(rows, previous, start, open_versions,
-                                 first.replace(microsecond=0), last.replace(microsecond=0))
-        applied = _with_landings(open_versions.select(*HISTORY_COLUMNS), states)
-        closed_store.write(applied.where(F.col("valid_to").isNotNull()), epoch)
-        open_store.write(applied.where(F.col("valid_to").isNull()), epoch)
+        rows = cast_raw(batch).where(F.col(KEY).isNotNull()).select(*STAGING_COLUMNS[:-1], "ingested_at", "dt")
+        second = F.date_trunc("second", parse_instant(F.col("ingested_at")))
+        landings.write(dedupe_by_key(rows.withColumn("_at", second), [KEY, "_at"], _arrival_order()).drop("_at"), epoch)
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_snapshot_history",
                         process, f"{state_dir}/checkpoint", trigger_interval)
-    history = base.where(F.col("valid_to").isNotNull())
-    closed = closed_store.all_before()
-    if closed is not None:
-        history = history.unionByName(closed.select(*HISTORY_COLUMNS))
-    open_versions = open_store.latest_before()
-    if open_versions is None:
-        open_versions = base.where(F.col("valid_to").isNull())
-    return history.unionByName(open_versions.select(*HISTORY_COLUMNS))
+    wh = Warehouse(spark, root)
+    history = distinct_versions(wh.table(PRODUCT_HISTORY), KEY).select(*HISTORY_COLUMNS)
+    rows = landings.all_before()
+    landed = parse_instant(F.col("ingested_at"))
+    first, last = rows.agg(F.min(landed), F.max(landed)).first() if rows is not None else (None, None)
+    if last is None:
+        return history
+    start = wh.table(CATALOG_CURRENT).select(F.col(KEY).cast("int").alias(KEY), *STAGING_COLUMNS[1:])
+    open_versions = history.where(F.col("valid_to").isNull())
+    states = _landing_states(rows, start, open_versions, first.replace(microsecond=0), last.replace(microsecond=0))
+    return history.where(F.col("valid_to").isNotNull()).unionByName(_with_landings(open_versions, states))
 
 
 @returns_running_stream
@@ -377,34 +350,33 @@ def stream_price_change_events(spark: SparkSession, root: str, state_dir: str |
     """A price change event whenever a product's day row shows a different price
     than its previous arrival.
 
-    State is each product's last day row (landing time, day, price), kept
-    across restarts; a batch's day rows are ordered after it per product.
+    State is the price of each product's surviving row per day, stored per day: a later
+    part of a landing, or a day landed again, replaces it.  Events follow from comparing
+    these rows in order of landing, so they do not depend on how arrivals are grouped.
     """
     state_dir = _state_dir(spark, "stream-price-events", state_dir)
-    last_store = EpochStore(spark, f"{state_dir}/last_price")
-    events_store = EpochStore(spark, f"{state_dir}/events")
+    survivors = DayPartitionedStore(spark, f"{state_dir}/day_prices")
+    schema = T.StructType([T.StructField(KEY, T.IntegerType()), T.StructField("ingested_at", T.StringType()),
+                           T.StructField("price", T.DoubleType())])
 
     def process(batch: DataFrame, epoch: int) -> None:
-        day_rows = day_survivors(cast_raw(batch)).select(KEY, "dt", "ingested_at", "price",
-                                                         F.lit(False).alias("_old"))
-        last = last_store.latest_before(epoch)
-        rows = day_rows if last is None else day_rows.unionByName(
-            last.select(KEY, "dt", "ingested_at", "price", F.lit(True).alias("_old")))
-        w = Window.partitionBy(KEY).orderBy(parse_instant(F.col("ingested_at")), "dt")
-        ordered = (rows.withColumn("old_price", F.lag("price").over(w))
-                   .withColumn("_n", F.row_number().over(w)))
-        events = ordered.where(~F.col("_old") & (F.col("_n") > 1)
-                               & ~F.col("price").eqNullSafe(F.col("old_price")))
-        events_store.write(events.select(KEY, "dt", "ingested_at", "old_price",
-                                         F.col("price").alias("new_price")), epoch)
-        latest = dedupe_by_key(rows.drop("_old"), [KEY],
-                               [parse_instant(F.col("ingested_at")), F.col("dt")])
-        last_store.write(latest, epoch)
+        rows = cast_raw(batch).where(F.col(KEY).isNotNull()).select(KEY, "dt", "ingested_at", "price")
+        # The days of one batch: bounded by the calendar, so collected.
+        days = [r.dt for r in rows.select("dt").distinct().collect()]
+        if not days:
+            return
+        before = survivors.read_days(schema, days, before=epoch)
+        rows = rows if before is None else rows.unionByName(before)
+        # A survivor's price is decided before any text is compared.
+        best = dedupe_by_key(rows, ["dt", KEY], [parse_instant(F.col("ingested_at")), "ingested_at", "price"])
+        survivors.write(best, epoch, partition_by=["dt"])
 
     run_until_caught_up(spark, _stream(spark, root, RAW_PRODUCTS), "stream_price_change_events",
                         process, f"{state_dir}/checkpoint", trigger_interval)
-    events = events_store.all_before()
-    if events is None:
-        return spark.createDataFrame([], "product_id int, dt string, ingested_at string, "
-                                         "old_price double, new_price double")
-    return events.select(KEY, "dt", "ingested_at", "old_price", "new_price")
+    rows = survivors.read_days(schema)
+    if rows is None:
+        rows = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("dt", T.StringType())]))
+    order = Window.partitionBy(KEY).orderBy(parse_instant(F.col("ingested_at")), "dt")
+    events = rows.withColumns({"old_price": F.lag("price").over(order), "_n": F.row_number().over(order)})
+    return events.where((F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price"))).select(
+        KEY, "dt", "ingested_at", "old_price", F.col("price").alias("new_price"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.plans.stats import feed_daily_category_stats
 from strata.catalog import FEED_BATCHES_SCHEMA
 from strata.streaming.jobs import (stream_feed_category_stats, stream_land_feed_payloads, stream_price_change_events,
-                                   stream_raw_to_staging)
+                                   stream_raw_to_staging, stream_snapshot_history)
 from tests.compare import same_multiset, spark_rows
 from strata.sources.raw import raw_schema
 from tests.test_replay import inputs
@@ -66,7 +66,6 @@ def test_price_events_across_restart_equal_one_pass(spark, warehouse, tmp_path):
 
 
 def test_snapshot_stream_keeps_history_invariants(spark, warehouse, tmp_path):
-    from strata.streaming.jobs import stream_snapshot_history
     root, late, _ = warehouse
     state = str(tmp_path / "state")
     stream_snapshot_history(spark, root, state)
@@ -83,7 +82,6 @@ def test_snapshot_stream_keeps_history_invariants(spark, warehouse, tmp_path):
 
 
 def test_snapshot_stream_keeps_every_landing_of_a_batch(spark, warehouse, tmp_path):
-    from strata.streaming.jobs import stream_snapshot_history
     root, _, raw = warehouse
     row = raw.where("id IS NOT NULL").limit(1).withColumn("id", F.lit(77).cast(raw.schema["id"].dataType))
     for day, price in ((10, 5), (11, 6), (12, 5), (13, 5)):
@@ -137,3 +135,21 @@ def test_pages_landed_in_several_batches_keep_every_member(spark, tmp_path):
                 .parquet(f"{root}/feed_batches.parquet")
             landed = stream_land_feed_payloads(spark, root, state)
         assert [tuple(r) for r in landed.select("id", "badge", "colour", "dt").orderBy("id").collect()] == expected
+
+
+@pytest.mark.parametrize("job", [stream_price_change_events, stream_snapshot_history, stream_feed_category_stats])
+def test_a_landing_split_over_batches_gives_the_same_rows(spark, warehouse, tmp_path, job):
+    """The last day arrives in two files: the second has another row of a product that the first has too."""
+    root, _, raw = warehouse
+    landing = [("2026-02-06T01:00:00.000000+00:00", "2026-02-06", i, p) for i, p in ((1, 9.0), (2, 5.5), (1, 12.0), (3, 1.0))]
+    parts = [raw.limit(1).crossJoin(spark.createDataFrame(landing[i:i + 2], "_at string, _dt string, _id long, _p double"))
+             .withColumns({"ingested_at": F.col("_at"), "dt": F.col("_dt"), "id": F.col("_id"), "price": F.col("_p")})
+             .select(*raw.columns).coalesce(1) for i in (0, 2)]
+    job(spark, root, str(tmp_path / "split"))
+    for part in parts:
+        arrive(part, root)
+        split = job(spark, root, str(tmp_path / "split"))
+    once = job(spark, root, str(tmp_path / "once"))
+    assert same_multiset(spark_rows(split)[1], spark_rows(once)[1])
+    if job is stream_price_change_events:
+        assert [(r.old_price, r.new_price) for r in split.where("product_id = 1 AND dt = '2026-02-06'").collect()] == [(10.0, 12.0)]
