@@ -41,14 +41,15 @@ def canonical_words(docs: DataFrame, text: str) -> DataFrame:
     takes capitalised words with only blanks between them as one.
     """
     clean = docs.withColumn("_clean", F.translate(F.coalesce(F.col(text), F.lit("")), NAME + NUMBER + UNIT + JOINT, "")).drop(text)
-    inner = F.regexp_replace("_clean", r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
-    joined = F.regexp_replace("_clean", rf"{WORD_START}({CAPITALISED}) +(?={CAPITALISED})", f"$1{JOINT}")
-    every = F.regexp_replace(joined, rf"{WORD_START}(?=\p{{Lu}}(?:[\p{{L}}\p{{M}}'’-]*\p{{Ll}}|\.{JOINT}))", NAME)
+    # Each pattern begins with what is rare in a text, so that most places are passed over at once.
+    inner = F.regexp_replace("_clean", r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", f" {NAME}")
+    joined = F.regexp_replace("_clean", rf"(?=\p{{Lu}}){WORD_START}({CAPITALISED}) +(?={CAPITALISED})", f"$1{JOINT}")
+    every = F.regexp_replace(joined, rf"(?=\p{{Lu}}){WORD_START}(?=\p{{Lu}}(?:[\p{{L}}\p{{M}}'’-]*\p{{Ll}}|\.{JOINT}))", NAME)
     marked = clean.select(*[c for c in docs.columns if c != text], F.posexplode(F.array(inner, every)).alias("_form", "_marked"))
     plain = marked.withColumn("_plain", F.btrim(F.regexp_replace("_marked", rf"[^\p{{L}}\p{{M}}\p{{N}}\s{NAME}{JOINT}]+", ""),
                                                 F.lit(" \t\n\x0b\f\r"))).drop("_marked")
     numbered = F.regexp_replace(F.regexp_replace("_plain", rf"{NAME}\S+", NAME), r"\p{N}[\p{L}\p{M}\p{N}]*", NUMBER)
-    template = F.regexp_replace(F.lower(numbered), rf"(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?!\S)", UNIT)
+    template = F.regexp_replace(F.lower(numbered), rf"{NUMBER}(\s)(?:{'|'.join(UNITS)})(?!\S)", f"{NUMBER}$1{UNIT}")
     return (plain.withColumn("_template", F.split(template, SPACES)).withColumn("_values", F.split("_plain", SPACES))
             .drop("_plain"))
 
