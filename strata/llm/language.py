@@ -24,6 +24,8 @@ ORDERS = range(1, 5)
 BITS = 18
 #: Labelled texts learnt from and landmarks, both per language; n-grams kept of the landmarks.
 TRAINING_TEXTS = 400
+#: Longer texts are not learnt from; all texts are classified whole.
+MOST_CHARACTERS = 200_000
 LANDMARKS = 48
 FEATURES = 4096
 UNKNOWN = "und"
@@ -73,13 +75,16 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text: s
                          language: str = "lang") -> LanguageModel | None:
     """Learns from a bounded sample: TRAINING_TEXTS texts per language, by a hash of their ids.
 
-    Rows without text, letters or language are left out; without any row there is no model.
+    The sample has whole texts of MOST_CHARACTERS characters at most. Rows without text, letters
+    or language are left out; without any row there is no model. Only hashes are sorted by
+    language; the texts are then picked where they are read.
     """
-    usable = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    first = Window.partitionBy(language).orderBy(F.xxhash64(id_column), F.xxhash64(text))
-    ranked = usable.select(F.col(language).alias("lang"), F.substring(text, 1, 20_000).alias("text"),
-                           F.row_number().over(first).alias("rank")).where(F.col("rank") <= TRAINING_TEXTS)
-    rows = sorted(ranked.collect(), key=lambda x: (x.lang, x.rank))
+    usable = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}") & (F.length(text) <= MOST_CHARACTERS))
+    usable = usable.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(id_column).alias("place"))
+    first = Window.partitionBy("lang").orderBy("place")
+    last = (usable.select("lang", "place").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= TRAINING_TEXTS)
+            .groupBy("lang").agg(F.max("place").alias("_last")))
+    rows = sorted(usable.join(last, "lang").where(F.col("place") <= F.col("_last")).select("lang", "place", "text").collect())
     return trained([x.text for x in rows], [x.lang for x in rows]) if rows else None
 
 

@@ -69,13 +69,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         most * F.col("source_size"), F.coalesce(common.getField("_rate"), F.col("_stop")) * F.col("_weight")).alias("target"))
 
 
-def _drawn(seed: int, level: int) -> Column:
-    return F.pmod(F.xxhash64("_row", F.lit(seed), F.lit(level)), F.lit(2**52)) / 2.0**52
+def _drawn(seed: int, level: int, purpose: str) -> Column:
+    return F.pmod(F.xxhash64("_row", F.lit(seed), F.lit(level), F.lit(purpose)), F.lit(2**52)) / 2.0**52
 
 
 def _rounded(group: pd.DataFrame) -> pd.DataFrame:
-    """Trades words between open documents of like size until one per size class is open at most."""
-    group = group.sort_values(["_draw", "_row"])
+    """Trades words between open documents of like size until one per size class is open at most.
+
+    The order of the documents and the directions of the trades are drawn apart from each
+    other; otherwise documents that come late would gain or lose on average.
+    """
+    group = group.sort_values(["_order", "_row"])
     sizes, parts, draws = group["size"].tolist(), group["_part"].tolist(), group["_draw"].tolist()
     waiting: dict[int, int] = {}
     for i, part in enumerate(parts):
@@ -130,9 +134,9 @@ def mixed(docs: DataFrame, targets: DataFrame | None = None, seed: int = 1, id_c
     level, done, current = 0, [rows.where(~is_open)], rows.where(is_open)
     while True:
         dealt = (current.withColumn("_chunk", F.pmod(F.xxhash64("_row", F.lit(level)), F.lit(chunks)))
-                 .withColumn("_draw", _drawn(seed, level)))
+                 .withColumns({name: _drawn(seed, level, name) for name in ("_order", "_draw")}))
         schema = dealt.schema
-        current = stored(dealt.groupBy("source", "_chunk").applyInPandas(_rounded, schema).drop("_chunk", "_draw"),
+        current = stored(dealt.groupBy("source", "_chunk").applyInPandas(_rounded, schema).drop("_chunk", "_order", "_draw"),
                          f"mix-level-{level}")
         done.append(current.where(~is_open))
         current, level = current.where(is_open), level + 1
