@@ -98,6 +98,9 @@ def daily_stats(staging: DataFrame, agg_date) -> DataFrame:
 
 
 def summary(history: DataFrame, at) -> DataFrame:
-    """Category summary of the open versions, copies counted once."""
-    open_versions = distinct_versions(history.where(F.col("valid_to").isNull()))
-    return category_summary(open_versions, at)
+    """Category summary of the open versions, copies counted once.
+
+    Copies share their scd_id, so only the columns of the summary are compared and shuffled.
+    """
+    open_versions = history.where(F.col("valid_to").isNull()).select("scd_id", "category", "price", "rating_rate", "rating_count")
+    return category_summary(distinct_versions(open_versions), at)
