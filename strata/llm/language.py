@@ -84,7 +84,8 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text: s
     first = Window.partitionBy("lang").orderBy("place")
     last = (usable.select("lang", "place").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= TRAINING_TEXTS)
             .groupBy("lang").agg(F.max("place").alias("_last")))
-    rows = sorted(usable.join(last, "lang").where(F.col("place") <= F.col("_last")).select("lang", "place", "text").collect())
+    # One row per language; the model holds TRAINING_TEXTS texts of each.
+    rows = sorted(usable.join(F.broadcast(last), "lang").where(F.col("place") <= F.col("_last")).select("lang", "place", "text").collect())
     return trained([x.text for x in rows], [x.lang for x in rows]) if rows else None
 
 

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import fresh_path, work_root
@@ -36,15 +32,3 @@ def archive_folder(spark: SparkSession, name: str) -> str:
     system, path = FileSystem.from_uri(folder)
     system.create_dir(path)
     return folder
-
-
-def collected_arrays(df: DataFrame) -> list[np.ndarray]:
-    """The whole-number columns of a result of bounded size as arrays, sent in one packed row."""
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.asarray(c).astype(np.int64) for c in batch.columns] for batch in batches]
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * count
-        yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=names)
-
-    count, names = len(df.columns), [f"c{i}" for i in range(len(df.columns))]
-    row = df.repartition(1).mapInArrow(packed, ", ".join(f"{n} binary" for n in names)).first()
-    return [np.frombuffer(value, np.int64) for value in row] if row else [np.zeros(0, np.int64)] * count
