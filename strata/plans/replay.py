@@ -40,7 +40,7 @@ DAILY = ["category", "agg_date", "product_count", "avg_price", "min_price", "max
          "avg_rating"]
 VALUES = STAGING_COLUMNS[1:-1]
 #: Days that one plan computes and a stop can lose.
-DAYS_PER_JOB = 15
+DAYS_PER_JOB = 31
 
 
 def _at(day_col, hhmmss: str):
