@@ -35,7 +35,7 @@ _INT = "decimal(38,0)"
 _SCALE = 10 ** 18
 
 
-def _unscaled(c: Column) -> Column:
+def unscaled(c: Column) -> Column:
     """The printed decimal of a double in units of 1e-18, as an integer."""
     return (to_decimal(c) * F.lit(_SCALE).cast("decimal(19,0)")).cast(_INT)
 
@@ -50,10 +50,13 @@ def exact_mean(c: Column, mode: str = "half_up", scale: int = 2) -> Column:
     found with integer division and its remainder, so ties are decided
     exactly however many values are averaged.
     """
+    return exact_quotient(F.sum(unscaled(c)), F.count(c), mode, scale)
+
+
+def exact_quotient(total: Column, n: Column, mode: str = "half_up", scale: int = 2) -> Column:
+    """``total``, a sum of :func:`unscaled` values, over ``n``, rounded as :func:`exact_mean` does."""
     if mode not in ("half_up", "half_even"):
         raise ValueError(f"unknown rounding mode {mode!r}")
-    total = F.sum(_unscaled(c))
-    n = F.count(c)
     den = (n.cast("decimal(20,0)") * F.lit(_SCALE).cast("decimal(19,0)")).cast(_INT)
     num = (F.abs(total) * F.lit(10 ** scale).cast("decimal(19,0)")).cast(_INT)
     q0 = F.floor(num / den).cast(_INT)

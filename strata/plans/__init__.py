@@ -6,7 +6,8 @@ import importlib
 
 JOB_MODULES = ("strata.plans.ingest", "strata.plans.history", "strata.plans.stats",
                "strata.plans.feed_reports", "strata.plans.refresh", "strata.plans.publish",
-               "strata.plans.edits", "strata.plans.analysis", "strata.plans.checks", "strata.streaming.jobs")
+               "strata.plans.edits", "strata.plans.analysis", "strata.plans.checks", "strata.plans.restatements",
+               "strata.streaming.jobs")
 
 
 def find_job(name: str):

@@ -8,7 +8,7 @@ from strata.catalog import KEY, PRICE_CORRECTIONS, PRODUCT_HISTORY, RAW_PRODUCTS
 from strata.functions import fit_int32, parse_instant
 from strata.operators.dedupe import dedupe_by_key
 from strata.plans.common import Warehouse
-from strata.plans.history import price_history_daily, versions_by_product
+from strata.plans.history import latest_versions, price_history_daily, versions_by_product
 
 
 def chained_index(prices: DataFrame) -> DataFrame:
@@ -86,3 +86,26 @@ def promotion_rating_effect(spark: SparkSession, root: str) -> DataFrame:
         KEY, F.col("own.start").alias("started_at"), F.col("after.start").alias("ended_at"),
         F.col("before.price").alias("usual_price"), F.col("own.price").alias("promo_price"),
         a_day("own", "after").alias("ratings_per_day"), a_day("before", "own").alias("ratings_per_day_before"))
+
+
+def sales_as_sold(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales, quantity and revenue per category, with each product as it was when it was sold.
+
+    ``sales`` has ``product_id``, ``sold_at`` and ``quantity``.  A sale takes the version valid at
+    its moment; where an end was lost and several are, the one that started last.  Sales without
+    one are left out.  ``moved_sales`` counts those whose product is in another category today.
+    Sales of a product at the same moment are summed before the shuffle, so a product that
+    makes a large part of all sales stays small.
+    """
+    moments = sales.groupBy(KEY, "sold_at").agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity"))
+    versions = versions_by_product(history, ["valid_from", "valid_to", "category", "price"])
+    today = latest_versions(versions).select(KEY, F.col("category").alias("_today"))
+    began = versions.select(KEY, "valid_from", "valid_to", F.struct("valid_from", "scd_id", "category", "price").alias("_version"))
+    valid = (F.col("valid_from") <= F.col("sold_at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("sold_at")))
+    sold = (moments.join(began, KEY).where(valid).groupBy(KEY, "sold_at")
+            .agg(F.max("_version").alias("_v"), F.first("sales").alias("sales"), F.first("quantity").alias("quantity"))
+            .join(today, KEY))
+    moved = F.when(F.col("_v.category").eqNullSafe(F.col("_today")), 0).otherwise(F.col("sales"))
+    return sold.groupBy(F.col("_v.category").alias("category")).agg(
+        F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
+        F.sum(F.col("quantity") * F.col("_v.price")).alias("revenue"), F.sum(moved).cast("bigint").alias("moved_sales"))

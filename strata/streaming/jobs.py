@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from strata.catalog import (CATALOG_CURRENT, FEED_BATCHES, FEED_BATCHES_SCHEMA, FEED_EXTRA_MEMBERS, HISTORY_COLUMNS,
                             KEY, PRODUCT_HISTORY, RAW_PRODUCTS, STAGING_COLUMNS, TRACKED)
 from strata.functions import iso_utc_text, parse_instant, same_values, scd_id
-from strata.operators.aggregates import category_stats
+from strata.operators.aggregates import category_stats, category_summary
 from strata.operators.dedupe import dedupe_by_key
 from strata.operators.merge import upsert
 from strata.operators.scd2 import distinct_versions
@@ -77,51 +77,93 @@ def _state_dir(spark, name, state_dir):
     return state_dir or fresh_path(spark, name)
 
 
-@returns_running_stream
-def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | None = None,
-                              trigger_interval: str | None = None
-                              ) -> DataFrame:
-    """Land each new successful page once, as it arrives, into the raw layer.
+class _Landing:
+    """Lands fetched pages under ``root``: raw rows, which pages have landed, and unparseable bodies."""
 
-    Per (ds, page) only the earliest parsing status-200 fetch lands; later
-    fetches of a landed page are ignored.  Rows are stamped with the fetch
-    time and appended partitioned by dt, with every member; unparseable
-    bodies are quarantined.
-    """
-    state_dir = _state_dir(spark, "stream-land", state_dir)
-    raw = EpochStore(spark, f"{state_dir}/raw")
-    pages = EpochStore(spark, f"{state_dir}/landed_pages")
-    quarantine = EpochStore(spark, f"{state_dir}/quarantine")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.raw = EpochStore(spark, f"{root}/raw")
+        self.pages = EpochStore(spark, f"{root}/landed_pages")
+        self.quarantine = EpochStore(spark, f"{root}/quarantine")
 
-    def process(batch: DataFrame, epoch: int) -> None:
+    def land(self, batch: DataFrame, epoch: int) -> None:
+        """Append the rows of the batch's pages that have not landed before."""
         parsed = feed.with_parsed_body(batch.where(F.col("status") == feed.OK_STATUS))
-        quarantine.write(parsed.where(~F.col("parses")).select("batch_id", "ds", "page",
-                                                               "fetched_at"), epoch)
+        self.quarantine.write(parsed.where(~F.col("parses")).select("batch_id", "ds", "page",
+                                                                    "fetched_at"), epoch)
         first = feed.earliest_parsing_fetch_per_page(parsed)
-        landed = pages.all_before(epoch)
+        landed = self.pages.all_before(epoch)
         if landed is not None:
             first = first.join(landed.select("ds", "page"), ["ds", "page"], "left_anti")
         first = first.cache()
         try:
-            pages.write(first.select("ds", "page", "batch_id", "fetched_at"), epoch)
-            schema = extend_schema(spark, raw.root, raw_schema(FEED_EXTRA_MEMBERS), feed.extra_members(first))
+            self.pages.write(first.select("ds", "page", "batch_id", "fetched_at"), epoch)
+            schema = extend_schema(self.spark, self.raw.root, raw_schema(FEED_EXTRA_MEMBERS), feed.extra_members(first))
             rows = feed.explode_products(first, ["ds", "fetched_at"], extra_fields(schema))
             out = rows.select(*[c for c in rows.columns if c not in ("ds", "fetched_at")],
                               iso_utc_text(F.col("fetched_at")).alias("ingested_at"),
                               F.col("ds").alias("dt"))
-            raw.write(out, epoch, partition_by=["dt"])
+            self.raw.write(out, epoch, partition_by=["dt"])
         finally:
             first.unpersist()
 
+
+@returns_running_stream
+def stream_land_feed_payloads(spark: SparkSession, root: str, state_dir: str | None = None,
+                              trigger_interval: str | None = None
+                              ) -> DataFrame:
+    """Land each new successful page once, as it arrives, into the raw layer.
+
+    Per (ds, page) only the earliest parsing status-200 fetch lands; later
+    fetches of a landed page are ignored.  Rows are stamped with the fetch
+    time and appended partitioned by dt, with every member; unparseable
+    bodies are quarantined.
+    """
+    state_dir = _state_dir(spark, "stream-land", state_dir)
+    landing = _Landing(spark, state_dir)
     run_until_caught_up(spark, _stream(spark, root, FEED_BATCHES), "stream_land_feed_payloads",
-                        process, f"{state_dir}/checkpoint", trigger_interval)
-    schema = stored_schema(spark, raw.root) or raw_schema(FEED_EXTRA_MEMBERS)
-    landed = raw.all_before(schema=schema)
+                        landing.land, f"{state_dir}/checkpoint", trigger_interval)
+    schema = stored_schema(spark, landing.raw.root) or raw_schema(FEED_EXTRA_MEMBERS)
+    landed = landing.raw.all_before(schema=schema)
     if landed is None:
         landed = spark.createDataFrame([], schema)
     return landed.select(*[quoted(c) for c in raw_columns(schema)])
 
 
+@returns_running_stream
+def stream_feed_to_summary(spark: SparkSession, root: str, state_dir: str | None = None,
+                           trigger_interval: str | None = None) -> DataFrame:
+    """Keep the category summary of current products up to date as fetched pages arrive.
+
+    A batch lands its new pages, lets their rows replace the current row of each product and
+    stores the summary anew.  A product's latest-fetched page decides its values, in whatever
+    order pages arrive.  ``computed_at`` is the fetch time of the newest landed row.
+    """
+    state_dir = _state_dir(spark, "stream-summary", state_dir)
+    landing = _Landing(spark, state_dir)
+    products, newest, summaries = (EpochStore(spark, f"{state_dir}/{name}") for name in ("products", "newest", "summary"))
+    columns = [*STAGING_COLUMNS[:-1], "ingested_at", "dt"]
+    never = F.lit(None).cast("string")
+    # Rows that no page has replaced rank below all others, so their texts are never compared.
+    start = snapshot_source(Warehouse(spark, root).table(CATALOG_CURRENT)).withColumns(
+        {KEY: F.col(KEY).cast("int"), "title": never, "description": never, "ingested_at": never, "dt": never}).select(*columns)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        landing.land(batch, epoch)
+        rows = cast_raw(landing.raw.only(epoch)).select(*columns)
+        newest.write(rows.agg(F.max(parse_instant(F.col("ingested_at"))).alias("at")), epoch)
+        before = products.latest_before(epoch)
+        merged = rows.unionByName(start if before is None else before)
+        products.write(dedupe_by_key(merged.where(F.col(KEY).isNotNull()), [KEY], _arrival_order()).select(*columns), epoch)
+        at = newest.all_before(epoch + 1).agg(F.max("at")).first()[0]
+        summaries.write(category_summary(products.only(epoch), at), epoch)
+
+    run_until_caught_up(spark, _stream(spark, root, FEED_BATCHES), "stream_feed_to_summary",
+                        process, f"{state_dir}/checkpoint", trigger_interval)
+    stored = summaries.latest_before()
+    return category_summary(start, None) if stored is None else stored
+
+
 def _arrival_order():
     """Greatest wins: latest landing, then latest day, then the day's survivor order."""
     return [parse_instant(F.col("ingested_at")), "dt"] + survivor_order()[1:]

@@ -49,7 +49,11 @@ class EpochStore:
         done = [e for e in self.epochs() if epoch is None or e < epoch]
         if not done:
             return None
-        return self.spark.read.schema(self.schema(done[-1])).parquet(self.path(done[-1]))
+        return self.only(done[-1])
+
+    def only(self, epoch: int) -> DataFrame:
+        """The rows of one complete epoch."""
+        return self.spark.read.schema(self.schema(epoch)).parquet(self.path(epoch))
 
     def all_before(self, epoch: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
         """The rows of all complete epochs before ``epoch`` (all when None).

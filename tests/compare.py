@@ -9,7 +9,7 @@ import math
 import duckdb
 
 WAREHOUSE_TABLES = ("feed_batches", "raw_products", "catalog_current", "product_history",
-                    "price_corrections", "serving_history", "stored_daily_stats")
+                    "price_corrections", "serving_history", "stored_daily_stats", "lineitem")
 
 
 def _norm(v):

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from strata.plans.analysis import chained_index, promotion_rating_effect, undone_corrections
+from strata.plans.analysis import chained_index, promotion_rating_effect, sales_as_sold, undone_corrections
 from tests.history_rows import history
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -59,3 +59,12 @@ def test_a_promotion_is_cheaper_than_before_and_after(spark, tmp_path):
     row, = promotion_rating_effect(spark, str(tmp_path)).collect()
     assert (row.product_id, row.started_at.day, row.ended_at.day, row.usual_price, row.promo_price) == (1, 3, 5, 9.0, 5.0)
     assert (row.ratings_per_day, row.ratings_per_day_before) == pytest.approx((8.0, 2.0))
+
+
+def test_sales_count_for_the_category_of_their_day(spark):
+    versions = history(spark, [(1, 1, 3, "a", 2.0, 1), (1, 3, None, "b", 5.0, 1), (2, 2, None, None, None, 1),
+                               (3, 1, None, "a", 1.0, 1), (3, 4, 6, "c", 3.0, 1)])  # the first version of 3 lost its end
+    sales = [(1, 1, 10.0), (1, 1, 10.0), (1, 2, 1.0), (1, 3, 1.0), (2, 1, 7.0), (2, 2, 7.0), (3, 5, 2.0), (3, 6, 4.0), (9, 1, 1.0)]
+    rows = spark.createDataFrame([(p, START.replace(month=1, day=d), q) for p, d, q in sales], "product_id bigint, sold_at timestamp, quantity double")
+    found = {tuple(r) for r in sales_as_sold(rows, versions.unionByName(versions)).collect()}
+    assert found == {("a", 4, 25.0, 46.0, 4), ("b", 1, 1.0, 5.0, 0), (None, 1, 7.0, None, 0), ("c", 1, 2.0, 6.0, 0)}

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans.stats import feed_daily_category_stats
-from strata.catalog import FEED_BATCHES_SCHEMA
-from strata.streaming.jobs import (stream_feed_category_stats, stream_land_feed_payloads, stream_price_change_events,
+from strata.catalog import FEED_BATCHES_SCHEMA, STAGING_SCHEMA
+from strata.streaming.jobs import (stream_feed_category_stats, stream_feed_to_summary, stream_land_feed_payloads, stream_price_change_events,
                                    stream_raw_to_staging, stream_snapshot_history)
 from tests.compare import same_multiset, spark_rows
 from strata.sources.raw import raw_schema
@@ -153,3 +153,27 @@ def test_a_landing_split_over_batches_gives_the_same_rows(spark, warehouse, tmp_
     assert same_multiset(spark_rows(split)[1], spark_rows(once)[1])
     if job is stream_price_change_events:
         assert [(r.old_price, r.new_price) for r in split.where("product_id = 1 AND dt = '2026-02-06'").collect()] == [(10.0, 12.0)]
+
+
+def test_summary_follows_pages_however_they_arrive(spark, tmp_path):
+    """Made-up pages: product 1 moves and comes back cheaper, product 2 empties its category, one body is cut off."""
+    at = [datetime(2026, 4, 1, hour, 0, 0, 250_000, tzinfo=timezone.utc) for hour in range(5)]
+    pages = [(0, "2026-04-01", 1, at[0], 200, '[{"id": 1, "price": 4, "category": "b", "rating": {"rate": 3, "count": 2}}]'),
+             (1, "2026-04-01", 2, at[1], 200, '[{"id": 2, "price": 10.125, "category": "b"}, {"price": 9, "category": "b"}]'),
+             (2, "2026-04-02", 1, at[3], 200, '[{"id": 1, "price": 2, "category": "b", "rating": {"rate": 4, "count": 3}}]'),
+             (3, "2026-04-01", 1, at[2], 200, '[{"id": 1, "price": 99, "category": "c"}]'),
+             (4, "2026-04-02", 2, at[4], 200, '[{"id": 3, "pri')]
+    loaded = datetime(2026, 2, 14, tzinfo=timezone.utc)
+    staging = [(1, "t", 1.0, "a", "d", 5.0, 1, loaded), (2, "t", 1.0, "gone", "d", 5.0, 1, loaded),
+               (4, "t", 7.0, "a", "d", 5.0, 1, loaded), (None, "t", 8.0, "a", "d", 5.0, 1, loaded)]
+    expected = [("a", 1, 7.0, 7.0, 7.0, 5.0, 1, 3), ("b", 2, 6.06, 2.0, 10.125, 4.0, 3, 3)]
+    for step in (1, 2, 5):
+        root = f"{tmp_path}/{step}"
+        spark.createDataFrame(staging, STAGING_SCHEMA).write.parquet(f"{root}/catalog_current.parquet")
+        for i in range(0, 5, step):
+            spark.createDataFrame(pages[i:i + step], FEED_BATCHES_SCHEMA).coalesce(1).write.mode("append") \
+                .parquet(f"{root}/feed_batches.parquet")
+            summary = stream_feed_to_summary(spark, root, f"{root}/state")
+        rows = summary.withColumn("computed_at", F.hour("computed_at")).orderBy("category").collect()
+        assert [tuple(r) for r in rows] == expected
+        assert summary.where("computed_at != date_trunc('second', computed_at)").count() == 0
