@@ -21,6 +21,7 @@ BLOCK_IDS = 2_048
 LANES = 2_048
 _TOTAL = 30                       # bits of the probability scale
 _LOW, _TOP = np.int64(1) << np.int64(44), np.int64(44)
+_COUNTS = 20                      # bits of the sum of frequencies
 _SLOTS = 10                       # bits of a context table
 _SEGMENT = "<III"  # blocks, bytes and crc32 of the frequency table
 _HEADER = "<III"   # ids, bytes of code, crc32 of the ids
@@ -31,65 +32,74 @@ class _Mixer:
 
     def __init__(self, lanes: int, frequencies: np.ndarray):
         self.lane = np.arange(lanes)
-        self.cumulative = np.concatenate(([0], np.cumsum(frequencies)))
-        self.total = self.cumulative[-1]
-        self.guesses = [np.zeros(lanes << _SLOTS, np.int32) for _ in range(2)]
-        self.trust = [np.zeros(lanes << _SLOTS, np.int8) for _ in range(2)]
+        seen = np.concatenate(([0], np.cumsum(frequencies > 0)))
+        counts = np.concatenate(([0], np.cumsum(frequencies)))
+        # Frequencies add up to a power of two, and every id that occurs keeps a part of it.
+        self.cumulative = counts * ((1 << _COUNTS) - seen[-1]) // counts[-1] + seen
+        self.known = [np.zeros(lanes << _SLOTS, np.int32) for _ in range(2)]  # an id and two bits of trust in it
         self.right = [np.full(lanes * 4, 400, np.int64) for _ in range(2)]
         self.last = np.zeros((2, lanes), np.int64)
 
+    def ids_by_place(self) -> np.ndarray:
+        return np.repeat(np.arange(VOCABULARY, dtype=np.uint16), np.diff(self.cumulative))
+
     def predict(self, n: int) -> None:
         """Guessed ids and their shares of the scale for the first n lanes."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        base = self.lane[:n] << _SLOTS
-        mask = (1 << _SLOTS) - 1
-        self.slots = [base | (one * 40503 >> 4 & mask), base | ((one * 40503 ^ two * 30011) >> 3 & mask)]
-        self.kinds = [(self.lane[:n] << 2) | self.trust[k][self.slots[k]] for k in (0, 1)]
-        self.guess = [self.guesses[k][self.slots[k]] for k in (0, 1)]
-        share_two = self.right[1][self.kinds[1]] << (_TOTAL - 12)
+        one, two, lane = self.last[0, :n] * 40503, self.last[1, :n] * 30011, self.lane[:n]
+        base, mask = lane << _SLOTS, (1 << _SLOTS) - 1
+        self.slots = [base | (one >> 4 & mask), base | ((one ^ two) >> 3 & mask)]
+        entries = [known.take(slots) for known, slots in zip(self.known, self.slots)]
+        self.trust = [entry & 3 for entry in entries]
+        self.guess = [entry >> 2 for entry in entries]
+        self.kinds = [lane << 2 | trust for trust in self.trust]
+        self.hits = [right.take(kinds) for right, kinds in zip(self.right, self.kinds)]
+        share_two = self.hits[1] << (_TOTAL - 12)
         left = (1 << _TOTAL) - share_two
-        share_one = (left >> 12) * self.right[0][self.kinds[0]]
+        share_one = (left >> 12) * self.hits[0]
         self.shares = [share_one, share_two]
         self.rest = left - share_one
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of the ids' parts of the scale."""
-        start = self.rest * self.cumulative[ids] // self.total
-        length = self.rest * self.cumulative[ids + 1] // self.total - start
+        start = self.rest * self.cumulative.take(ids) >> _COUNTS
+        length = (self.rest * self.cumulative.take(ids + 1) >> _COUNTS) - start
         for guess, share in zip(self.guess, self.shares):
-            start = start + share * (guess < ids)
-            length = length + share * (guess == ids)
+            start += share * (guess < ids)
+            length += share * (guess == ids)
         return start, length
 
-    def find(self, value: np.ndarray) -> np.ndarray:
+    def find(self, value: np.ndarray, by_place: np.ndarray) -> np.ndarray:
         """The ids whose parts of the scale hold the values."""
-        n = len(value)
-        inner, known = value.copy(), np.full(n, -1, np.int64)
+        inner, guessed = value, []
         for guess, share in zip(self.guess, self.shares):
             start, length = self.interval(guess)
-            known = np.where((value >= start) & (value < start + length), guess, known)
-            inner -= share * (value >= start + length)
-        most = np.clip(((inner + 1) * self.total - 1) // self.rest, 0, self.total - 1)
-        found = np.searchsorted(self.cumulative, most, side="right") - 1
-        return np.where(known >= 0, known, found)
+            behind = value >= start + length
+            inner = inner - share * behind
+            guessed.append((value >= start) & ~behind)
+        place = ((inner + 1 << _COUNTS) - 1) // self.rest
+        ids = by_place.take(place, mode="clip").astype(np.int64)
+        for guess, hit in zip(self.guess, guessed):
+            np.copyto(ids, guess, where=hit)
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
         n = len(ids)
         for k in (0, 1):
             hit = self.guess[k] == ids
-            right = self.right[k][self.kinds[k]]
-            self.right[k][self.kinds[k]] = np.clip(right + ((hit * 4096 - right) >> 5), 40, 3680)
-            self.trust[k][self.slots[k]] = np.where(hit, np.minimum(self.trust[k][self.slots[k]] + 1, 3), 0)
-            self.guesses[k][self.slots[k]] = ids
+            # Moves towards a share that leaves room for other ids.
+            self.right[k][self.kinds[k]] = self.hits[k] + (hit * 3640 + 40 - self.hits[k] >> 5)
+            self.known[k][self.slots[k]] = ids << 2 | np.minimum(self.trust[k] + 1, 3) * hit
         self.last[1, :n] = self.last[0, :n]
         self.last[0, :n] = ids
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """Codes ids below 65,536 in segments of LANES blocks; no ids give no bytes."""
+    """Codes ids below 65,536 in equal segments of about LANES blocks; no ids give no bytes."""
     if len(ids) and int(ids.max()) >= VOCABULARY:
         raise ValueError("an id has more than 16 bits")
-    return b"".join(_segment(ids[i:i + LANES * BLOCK_IDS]) for i in range(0, len(ids), LANES * BLOCK_IDS))
+    blocks = -(-len(ids) // BLOCK_IDS)
+    size = -(-blocks // max(1, round(blocks / LANES))) * BLOCK_IDS
+    return b"".join(_segment(ids[i:i + size]) for i in range(0, len(ids), size or 1))
 
 
 def _segment(ids: np.ndarray) -> bytes:
@@ -102,12 +112,14 @@ def _segment(ids: np.ndarray) -> bytes:
     frequencies = np.bincount(ids, minlength=VOCABULARY)
     mixer = _Mixer(lanes, frequencies)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 60, np.int64)
-    digits, used = np.zeros((lanes, 2 * longest + 8), np.int32), np.zeros(lanes, np.int64)
+    # Lanes advance about evenly, so what a step writes lies close together.
+    digits, used = np.zeros((2 * longest + 8, lanes), np.int32), np.zeros(lanes, np.int64)
 
     def shift(which: np.ndarray) -> None:
-        digits[which, used[which]] = low[which] >> _TOP  # may hold a carry into the digit before
-        used[which] += 1
-        low[which] = (low[which] & (_LOW - 1)) << 16
+        at, value = used.take(which), low.take(which)
+        digits[at, which] = value >> _TOP  # may hold a carry into the digit before
+        used[which] = at + 1
+        low[which] = (value & (_LOW - 1)) << 16
 
     for t in range(longest):
         n = lanes if t < last else lanes - 1
@@ -125,13 +137,14 @@ def _segment(ids: np.ndarray) -> bytes:
         mixer.learn(steps[t, :n])
     for _ in range(4):
         shift(np.arange(lanes))
-    for k in range(digits.shape[1] - 1, 0, -1):
-        digits[:, k - 1] += digits[:, k] >> 16
+    for k in range(len(digits) - 1, 0, -1):
+        digits[k - 1] += digits[k] >> 16
+    codes = np.ascontiguousarray(digits.astype(np.uint16).T)
     table = zlib.compress(frequencies.astype("<u4").tobytes(), 6)
     out = [struct.pack(_SEGMENT, lanes, len(table), zlib.crc32(table)), table]
     for lane in range(lanes):
         own = ids[lane * BLOCK_IDS:(lane + 1) * BLOCK_IDS]
-        code = (digits[lane, :used[lane]] & 0xFFFF).astype("<u2").tobytes()
+        code = codes[lane, :used[lane]].astype("<u2").tobytes()
         out += [struct.pack(_HEADER, len(own), len(code), zlib.crc32(own.astype("<u4").tobytes())), code]
     return b"".join(out)
 
@@ -162,20 +175,23 @@ def decode_ids(data: bytes) -> np.ndarray:
 def _decoded(blocks: list[tuple], frequencies: np.ndarray) -> list[np.ndarray]:
     """The ids of a segment's blocks, of which only the last may be shorter."""
     lanes, lengths = len(blocks), [count for count, _, _ in blocks]
-    codes = np.zeros((lanes, max(len(code) for _, _, code in blocks) + 8), np.int64)
+    codes = np.zeros((lanes, max(len(code) for _, _, code in blocks) + 8), np.uint16)
     for lane, (_, _, code) in enumerate(blocks):
         codes[lane, :len(code)] = code
+    codes = np.ascontiguousarray(codes.T)
     mixer = _Mixer(lanes, frequencies)
+    by_place = mixer.ids_by_place()
     span, ahead_at = np.full(lanes, 1 << 60, np.int64), np.full(lanes, 4)
     # 60 bits of code are in view: three digits and 12 bits of a fourth, whose rest is spare.
-    ahead = (codes[:, 0] << 44) | (codes[:, 1] << 28) | (codes[:, 2] << 12) | (codes[:, 3] >> 4)
-    spare, spare_bits = codes[:, 3] & 15, 4
-    out = np.zeros((max(lengths), lanes), np.int64)
+    first = codes[:4].astype(np.int64)
+    ahead = (first[0] << 44) | (first[1] << 28) | (first[2] << 12) | (first[3] >> 4)
+    spare, spare_bits = first[3] & 15, 4
+    out = np.zeros((max(lengths), lanes), np.uint16)
     for t in range(len(out)):
         n = lanes if t < lengths[-1] else lanes - 1
         mixer.predict(n)
         unit = span[:n] >> _TOTAL
-        ids = mixer.find(np.minimum(ahead[:n] // unit, (1 << _TOTAL) - 1))
+        ids = mixer.find(np.minimum(ahead[:n] // unit, (1 << _TOTAL) - 1), by_place)
         start, length = mixer.interval(ids)
         ahead[:n] -= unit * start
         span[:n] = unit * length
@@ -184,10 +200,12 @@ def _decoded(blocks: list[tuple], frequencies: np.ndarray) -> list[np.ndarray]:
             if not len(short):
                 break
             span[short] <<= 16
-            fresh = codes[short, ahead_at[short]]
-            ahead[short] = ahead[short] << 16 | spare[short] << 12 | fresh >> spare_bits
+            at = ahead_at.take(short)
+            fresh = codes[at, short].astype(np.int64)
+            ahead[short] = ahead.take(short) << 16 | spare.take(short) << 12 | fresh >> spare_bits
             spare[short] = fresh & 15
-            ahead_at[short] += 1
+            ahead_at[short] = at + 1
         out[t, :n] = ids
         mixer.learn(ids)
-    return [out[:n, lane] for lane, n in enumerate(lengths)]
+    out = np.ascontiguousarray(out.T)
+    return [out[lane, :n] for lane, n in enumerate(lengths)]

@@ -8,7 +8,6 @@ files of finished tasks in order.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -16,47 +15,111 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from strata.llm.grams import in_slices
 from strata.llm.storage import archive_folder, stored, table
 from strata.llm.token_coder import decode_ids, encode_ids
+from strata.llm.words import distinct, text_bytes
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 #: Ids in a file before the next one begins.
 FILE_IDS = 1 << 22
 #: Pieces of text whose ids a task remembers.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
+#: Text that is tokenised together.
+SLICE_BYTES = 1 << 23
+#: Tasks that read files at most; each reads several beyond that.
+MOST_TASKS = 20_000
 _MAGIC = b"STRATOK1"
 _SIZES = "<II"
-#: Before a single blank between two other characters, this vocabulary's pre-tokeniser always cuts.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
+_CHUNK_BYTES = 1 << 11
+_BLANKS = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
 
 
-class _Encoder:
-    """Ids of whole texts; pieces that occur again are looked up."""
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Places of single blanks between two other characters, where this vocabulary's pre-tokeniser always cuts.
 
-    def __init__(self, path: str, end_id: int):
-        from tokenizers import Tokenizer
+    Characters that share their first bytes with wide blanks are taken for blanks: a cut may be missing.
+    """
+    at = np.flatnonzero(data[1:-1] == 0x20) + 1
+    at = at[~(_BLANKS[data[at - 1]] | _BLANKS[data[at + 1]])]
+    wide = np.flatnonzero((data[at - 1] | data[at + 1]) >= 0x80)
+    around = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(3, np.uint8)])
+    c, b, a, _, x, y = (around[at[wide] + k] for k in range(6))
 
-        self.tokenizer, self.end = Tokenizer.from_file(path), np.array([end_id], np.uint16)
-        self.known: dict[str, np.ndarray] = {}
+    def blank(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (first >= 0xE1) & (first <= 0xE3) & np.isin(second, [0x80, 0x81, 0x9A]) | (first == 0xC2) & np.isin(second, [0x85, 0xA0])
+    return np.delete(at, wide[blank(c, b) | blank(b, a) | blank(x, y)])
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        pieces = _CUT.split(text) if text else []
-        fresh = [p for p in set(pieces) if p not in self.known]
-        if fresh:
-            if len(self.known) > KNOWN_PIECES:
-                self.known.clear()
-                fresh = list(set(pieces))
-            for piece, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, np.uint16)
-        return np.concatenate([*map(self.known.__getitem__, pieces), self.end])
 
+class _Encoder:
+    """Ids of whole texts: each distinct piece between two cuts is tokenised once."""
+
+    def __init__(self, path: str, end_id: int):
+        from tokenizers import Tokenizer
 
-def _file_bytes(names: list, lengths: list[int], ids: np.ndarray) -> bytes:
+        self.tokenizer, self.end = Tokenizer.from_file(path), end_id
+        # A token's name has one character for each byte that it stands for.
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.sizes = np.array([len(name) for name in names])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.counts = pa.array([], pa.string()), np.zeros(0, np.uint16), np.zeros(0, np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint16) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.Array, inner: np.ndarray) -> None:
+        """Adds pieces. Inner ones have cuts on both sides, so they are tokenised many in a row."""
+        row, rest = pieces.filter(pa.array(inner)), pieces.filter(pa.array(~inner))
+        data, ends = text_bytes(row)
+        stops = np.unique(np.searchsorted(ends, np.append(np.arange(0, len(data), _CHUNK_BYTES), len(data))))
+        chunks = [data[ends[i]:ends[j]].tobytes().decode() for i, j in zip(stops, stops[1:])]
+        ids = np.concatenate([np.zeros(0, np.uint16), *self._encoded(chunks)])
+        reached = np.concatenate(([0], np.cumsum(self.sizes[ids])))
+        places = np.searchsorted(reached, ends)
+        if reached[-1] != len(data) or (reached[places] != ends).any():
+            raise ValueError("the vocabulary has tokens that reach over a blank between words")
+        alone = self._encoded(rest.to_pylist())
+        self.known = pa.concat_arrays([self.known, row, rest])
+        self.ids = np.concatenate([self.ids, ids, *alone])
+        self.counts = np.concatenate([self.counts, np.diff(places), np.array([len(x) for x in alone], np.int64)])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id, and their numbers."""
+        data, borders = text_bytes(texts)
+        ends = distinct(np.concatenate([_cuts(data), borders]))
+        border = np.zeros(len(ends), bool)
+        border[np.searchsorted(ends, borders)] = True
+        pieces = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
+        coded = pieces.dictionary_encode()
+        which, found = coded.indices.to_numpy(), coded.dictionary
+        inner = np.zeros(len(found), bool)
+        inner[which[~(border[1:] | border[:-1])]] = True
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        fresh = pc.is_null(pc.index_in(found, value_set=self.known))
+        self._learn(found.filter(fresh), inner[fresh.to_numpy(zero_copy_only=False)])
+        place = pc.index_in(found, value_set=self.known).to_numpy()[which]
+
+        counts = self.counts[place]
+        after = np.concatenate(([0], np.cumsum(counts)))
+        starts = (np.cumsum(self.counts) - self.counts)[place]
+        ids = self.ids[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])]
+        lengths = np.diff(after[np.searchsorted(ends, borders)]) + 1
+        out = np.full(len(ids) + len(lengths), self.end, np.uint16)
+        of_text = np.ones(len(out), bool)
+        of_text[np.cumsum(lengths) - 1] = False
+        out[of_text] = ids
+        return out, lengths
+
+
+def _file_bytes(names: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     docs = zlib.compress(np.array([names, lengths], dtype="<i8").tobytes(), 1)
     return _MAGIC + struct.pack(_SIZES, len(names), len(docs)) + docs + encode_ids(ids)
 
@@ -79,27 +142,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_colu
     text has the end id alone.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, names, parts, waiting = _Encoder(tokenizer_path, end_id), [], [], 0
+        encode, parts = _Encoder(tokenizer_path, end_id), []
         system, path = FileSystem.from_uri(folder)
 
         def closed() -> pa.RecordBatch:
             name = f"{uuid.uuid4().hex}.tokens"  # attempts of a task never share a file
+            names, ids, lengths = map(np.concatenate, zip(*parts))
             with system.open_output_stream(f"{path}/{name}", compression=None) as out:
-                out.write(_file_bytes(names, [len(p) for p in parts], np.concatenate(parts)))
+                out.write(_file_bytes(names, lengths, ids))
             return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([names[0]], pa.int64()),
-                                               pa.array([len(names)], pa.int64()), pa.array([waiting], pa.int64())],
+                                               pa.array([len(names)], pa.int64()), pa.array([len(ids)], pa.int64())],
                                               names=["file", "first_id", "n_docs", "n_ids"])
 
-        for batch in in_slices(batches, "text"):
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(value)
-                names.append(name)
-                parts.append(ids)
-                waiting += len(ids)
-                if waiting >= FILE_IDS:
-                    yield closed()
-                    names, parts, waiting = [], [], 0
-        if names:
+        for batch in in_slices(batches, "text", SLICE_BYTES, 1 << 16):
+            parts.append((batch.column(0).to_numpy(), *encode(batch.column(1))))
+            if sum(len(ids) for _, ids, _ in parts) >= FILE_IDS:
+                yield closed()
+                parts = []
+        if parts:
             yield closed()
 
     named = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-1)).alias("_id"), F.col(text).alias("text"))
@@ -128,7 +188,9 @@ def read_token_files(index: DataFrame, id_column: str = "doc_id") -> DataFrame:
                                                   pa.array(checks, pa.int64())],
                                                  names=[id_column, "start", "n_tokens", "ids_crc32"])
 
-    return placed.repartition("file").mapInArrow(read, f"`{id_column}` bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    # A set number of tasks isn't merged, however small the list of files is.
+    tasks = min(max(placed.count(), 1), MOST_TASKS)
+    return placed.repartitionByRange(tasks, "start").mapInArrow(read, f"`{id_column}` bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def tokenise_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ LEAST_SHARED_BYTES = 1000
 #: Ranges at most so far apart are read together, up to so many bytes.
 GAP_BYTES = 1 << 16
 READ_BYTES = 1 << 23
+#: Tasks that read records at most.
+MOST_TASKS = 20_000
 INDEX = "page_id string, file string, offset bigint, length bigint, url string, digest string"
 
 
@@ -109,7 +111,10 @@ def read_records(index: DataFrame) -> DataFrame:
                     names=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
                 start = stop
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # By the bytes to read: the index itself is so small that its partitions would be merged.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = min(size // READ_BYTES + 1, MOST_TASKS)
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, "page_id string, url string, payload_bytes bigint, payload_digest string, "
                                     "record_type string, refers_to string, payload binary")
 
