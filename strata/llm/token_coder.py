@@ -105,7 +105,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
 def _segment(ids: np.ndarray) -> bytes:
     """A frequency table, then blocks of a header and their code."""
     lanes, longest = -(-len(ids) // BLOCK_IDS), min(BLOCK_IDS, len(ids))
-    padded = np.zeros(lanes * BLOCK_IDS, np.int64)
+    padded = np.zeros(lanes * BLOCK_IDS, np.uint16)
     padded[:len(ids)] = ids
     steps = np.ascontiguousarray(padded.reshape(lanes, BLOCK_IDS).T)
     last = len(ids) - (lanes - 1) * BLOCK_IDS
@@ -124,7 +124,8 @@ def _segment(ids: np.ndarray) -> bytes:
     for t in range(longest):
         n = lanes if t < last else lanes - 1
         mixer.predict(n)
-        start, length = mixer.interval(steps[t, :n])
+        now = steps[t, :n].astype(np.int64)
+        start, length = mixer.interval(now)
         unit = span[:n] >> _TOTAL
         low[:n] += unit * start
         span[:n] = unit * length
@@ -134,7 +135,7 @@ def _segment(ids: np.ndarray) -> bytes:
                 break
             shift(short)
             span[short] <<= 16
-        mixer.learn(steps[t, :n])
+        mixer.learn(now)
     for _ in range(4):
         shift(np.arange(lanes))
     for k in range(len(digits) - 1, 0, -1):

@@ -29,14 +29,14 @@ END_ID = 0
 #: Ids in a file before the next one begins.
 FILE_IDS = 1 << 22
 #: Pieces of text whose ids a task remembers.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 500_000
 #: Text that is tokenised together.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 #: Tasks that read files at most; each reads several beyond that.
 MOST_TASKS = 20_000
 _MAGIC = b"STRATOK1"
 _SIZES = "<II"
-_CHUNK_BYTES = 1 << 11
+_CHUNK_BYTES, _GROUP = 1 << 11, 128
 _BLANKS = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
 
 
@@ -72,7 +72,10 @@ class _Encoder:
         self.known, self.ids, self.counts = pa.array([], pa.string()), np.zeros(0, np.uint16), np.zeros(0, np.int64)
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, np.uint16) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's results take far more memory than the ids, so only some are held at a time.
+        groups = (texts[i:i + _GROUP] for i in range(0, len(texts), _GROUP))
+        return [np.array(found.ids, np.uint16) for group in groups
+                for found in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
     def _learn(self, pieces: pa.Array, inner: np.ndarray) -> None:
         """Adds pieces. Inner ones have cuts on both sides, so they are tokenised many in a row."""
