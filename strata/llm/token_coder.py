@@ -138,6 +138,7 @@ def _segment(ids: np.ndarray) -> bytes:
         mixer.learn(now)
     for _ in range(4):
         shift(np.arange(lanes))
+    digits = digits[:used.max()]  # the rest was never touched and takes no memory
     for k in range(len(digits) - 1, 0, -1):
         digits[k - 1] += digits[k] >> 16
     codes = np.ascontiguousarray(digits.astype(np.uint16).T)
