@@ -110,14 +110,15 @@ class MalformedFeedError(RuntimeError):
     """A landed feed payload is not a JSON array of objects."""
 
 
-def read_json_feed(spark, paths, extras: Sequence[T.StructField] = (), fail_fast: bool = True
-                   ) -> DataFrame:
+def read_json_feed(spark, paths, extras: Sequence[T.StructField] = (), fail_fast: bool = True,
+                   extra_members: Sequence[str] = ()) -> DataFrame:
     """Product rows of landed JSON payload files (one JSON array per file).
 
     Each file is read whole as one text value and parsed like a fetched
     page, so files are spread over tasks and no payload passes through the
     driver.  With ``fail_fast`` a payload that does not parse fails the
-    read, like a failed fetch; otherwise it yields no rows.
+    read, like a failed fetch; otherwise it yields no rows.  ``extra_members``
+    are kept as text columns of their own names, beside those of ``extras``.
     """
     texts = spark.read.option("wholetext", True).text(list(paths) if not isinstance(paths, str)
                                                       else paths)
@@ -127,7 +128,8 @@ def read_json_feed(spark, paths, extras: Sequence[T.StructField] = (), fail_fast
         parsed = parsed.withColumn("parses", F.when(
             F.col("parses"), F.lit(True)).otherwise(F.raise_error(F.concat(
                 F.lit("malformed feed payload: "), F.col("source_file")))))
-    return explode_products(parsed, ["source_file"], extras)
+    named = [T.StructField(name, T.StringType()) for name in extra_members]
+    return explode_products(parsed, ["source_file"], [*extras, *named])
 
 
 def extra_members(parsed: DataFrame) -> list[str]:
