@@ -33,19 +33,36 @@ class ToxicityModel(NamedTuple):
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of either label each feature is, one row per task."""
-    counts = np.zeros((2, 1 << BITS), dtype=np.int32)
+    """The features of a task's texts, each with the number of texts of either label that have it."""
+    counts = np.zeros((2, 1 << BITS), dtype=np.int64)
     for batch in in_slices(batches, "text"):
         labels = np.asarray(batch.column(1)).astype(np.int64)
         owner, features = distinct_grams(batch.column(0), ORDERS, BITS)
         for label in (0, 1):
-            counts[label] += np.bincount(features[labels[owner] == label], minlength=1 << BITS).astype(np.int32)
-    yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
+            counts[label] += np.bincount(features[labels[owner] == label], minlength=1 << BITS)
+    found = np.flatnonzero(counts.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *counts[:, found])], names=["feature", "clean", "toxic"])
+
+
+def _strongest(sample: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """The FEATURES features that tell the labels apart best, and their log-count ratios.
+
+    The counts of all features are added up and ranked by the cluster; only these come to the driver.
+    """
+    unseen = sample.sparkSession.range(1 << BITS).select(F.col("id").alias("feature"), *[F.lit(0).cast("long").alias(c) for c in ("clean", "toxic")])
+    counts = (sample.mapInArrow(_counted, "feature bigint, clean bigint, toxic bigint").unionByName(unseen)
+              .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    shares = counts.select("feature", ((F.col("clean") + 0.5) / (clean + 1.0)).alias("clean"), ((F.col("toxic") + 0.5) / (toxic + 1.0)).alias("toxic"))
+    # Signed root of the likelihood gain: strong ratios that enough texts bear out.
+    mean = (F.col("clean") + F.col("toxic")) / 2
+    gain = F.abs(F.col("toxic") - F.col("clean")) / F.sqrt(mean * (1 - mean))
+    rows = shares.orderBy(gain.desc(), "feature").limit(FEATURES).collect()
+    return np.array([r.feature for r in rows]), np.log(np.array([r.toxic / r.clean for r in rows])).astype(np.float32)
 
 
 def _regression(values: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 12) -> tuple[np.ndarray, float]:
     """Logistic regression with an L2 penalty by Newton's method; the last weight is the offset."""
-    values = np.hstack([values, np.ones((len(values), 1))]).astype(np.float32)
+    values = np.hstack([values, np.ones((len(values), 1), np.float32)], dtype=np.float32)
     labels = labels.astype(np.float32)
     weights = np.zeros(values.shape[1], np.float32)
     ridge = np.full(values.shape[1], penalty, np.float32)
@@ -73,20 +90,12 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
     sample = stored(usable.where((F.pmod(F.xxhash64(id_column), F.lit(every)) == 0) & F.col(text).isNotNull())
                     .select(F.col(text).alias("text"), (F.col(label) != 0).cast("int").alias("label"))
                     .repartition(8), "toxicity-sample")
-    counts = np.zeros((2, 1 << BITS), dtype=np.int64)
-    for row in sample.mapInArrow(_counted, "counts binary").collect():  # as many rows as the sample has parts
-        counts += np.frombuffer(row.counts, dtype=np.int32).reshape(2, -1)
-    total = np.array([r["count"] for label in (0, 1) for r in sample.where(F.col("label") == label).groupBy().count().collect()])
-    if total.min() == 0:
+    total = [sample.where(F.col("label") == label).count() for label in (0, 1)]
+    if min(total) == 0:
         return ToxicityModel(np.full(1 << BITS, -1, np.int16), np.zeros(1), 30.0 if total[1] else -30.0)
-    share = (counts + 0.5) / (total[:, None] + 1.0)
-    ratios = np.log(share[1] / share[0])
-    # Signed root of the likelihood gain: strong ratios that enough texts bear out.
-    gain = np.abs(share[1] - share[0]) / np.sqrt(share.mean(0) * (1 - share.mean(0)))
-    features = np.argsort(-gain, kind="stable")[:FEATURES]
+    features, ratios = _strongest(sample, *total)
     chosen = np.full(1 << BITS, -1, dtype=np.int16)
     chosen[features] = np.arange(FEATURES)
-    ratios = ratios[features].astype(np.float32)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
