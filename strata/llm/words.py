@@ -19,6 +19,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(20260101).integers(1, 2**63, 256, dtype=np.uint64)
+#: Text whose words are hashed at a time; the steps in between take many times its size.
+_HASHED_BYTES = 1 << 19
 
 
 class Words(NamedTuple):
@@ -82,14 +84,16 @@ def hashed_words(column: pa.Array, lower: bool = True) -> Words:
     if not len(starts):
         return Words(first, np.zeros(0, np.uint64))
     values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
-    # Lay the bytes of each word out from power 0, so equal words sum to equal values.
-    lengths = ends - starts
-    powers = _powers(int(lengths.max()))
-    begin = np.cumsum(lengths) - lengths
-    inside = ~_SPACE[data]
-    place = np.arange(int(lengths.sum())) - np.repeat(begin, lengths)
-    sums = np.add.reduceat(values[data[inside]] * powers[place], begin)
-    return Words(first, mix(sums))
+    powers = _powers(int((ends - starts).max()))
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), _HASHED_BYTES)), len(starts)))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        # Lay the bytes of each word out from power 0, so equal words sum to equal values.
+        part, lengths = data[starts[a]:ends[b - 1]], ends[a:b] - starts[a:b]
+        begin = np.cumsum(lengths) - lengths
+        place = np.arange(int(lengths.sum())) - np.repeat(begin, lengths)
+        hashes[a:b] = np.add.reduceat(values[part[~_SPACE[part]]] * powers[place], begin)
+    return Words(first, mix(hashes))
 
 
 def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
