@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strata.llm.words import distinct, text_bytes
 
@@ -56,7 +57,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1
     """Cuts batches so that one slice has most_bytes of text or a single row, which bounds memory."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
-        ends = np.cumsum(np.diff(text_bytes(column)[1]))
+        ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(batch):
             before = ends[start - 1] if start else 0

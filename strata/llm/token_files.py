@@ -62,6 +62,7 @@ class _Encoder:
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory
         self.tokenizer, self.end = Tokenizer.from_file(path), end_id
         # A token's name has one character for each byte that it stands for.
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
@@ -77,8 +78,8 @@ class _Encoder:
         return [np.array(found.ids, np.uint16) for group in groups
                 for found in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
-    def _learn(self, pieces: pa.Array, inner: np.ndarray) -> None:
-        """Adds pieces. Inner ones have cuts on both sides, so they are tokenised many in a row."""
+    def _learn(self, pieces: pa.Array, inner: np.ndarray) -> np.ndarray:
+        """Adds pieces and returns their places. Inner ones have cuts on both sides, so they are tokenised many in a row."""
         row, rest = pieces.filter(pa.array(inner)), pieces.filter(pa.array(~inner))
         data, ends = text_bytes(row)
         stops = np.unique(np.searchsorted(ends, np.append(np.arange(0, len(data), _CHUNK_BYTES), len(data))))
@@ -89,9 +90,11 @@ class _Encoder:
         if reached[-1] != len(data) or (reached[places] != ends).any():
             raise ValueError("the vocabulary has tokens that reach over a blank between words")
         alone = self._encoded(rest.to_pylist())
+        added = len(self.known) + np.where(inner, np.cumsum(inner) - 1, len(row) + np.cumsum(~inner) - 1)
         self.known = pa.concat_arrays([self.known, row, rest])
         self.ids = np.concatenate([self.ids, ids, *alone])
         self.counts = np.concatenate([self.counts, np.diff(places), np.array([len(x) for x in alone], np.int64)])
+        return added
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and their numbers."""
@@ -106,9 +109,11 @@ class _Encoder:
         inner[which[~(border[1:] | border[:-1])]] = True
         if len(self.known) > KNOWN_PIECES:
             self._forget()
-        fresh = pc.is_null(pc.index_in(found, value_set=self.known))
-        self._learn(found.filter(fresh), inner[fresh.to_numpy(zero_copy_only=False)])
-        place = pc.index_in(found, value_set=self.known).to_numpy()[which]
+        at = pc.index_in(found, value_set=self.known)
+        fresh = at.is_null()
+        place, new = at.fill_null(0).to_numpy().astype(np.int64), fresh.to_numpy(zero_copy_only=False)
+        place[new] = self._learn(found.filter(fresh), inner[new])
+        place = place[which]
 
         counts = self.counts[place]
         after = np.concatenate(([0], np.cumsum(counts)))
