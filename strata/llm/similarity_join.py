@@ -11,14 +11,17 @@ Sets are large, so a pair first compares sketches: each shingle flips one of abo
 bits. The bits that differ are a lower bound of the shingles that differ, so a pair that is
 given up here cannot be similar.
 
+The place of a shingle in a document's order, rarest first, says more. If a pair's first
+shared shingle has i others before it, the overlap is n - i at most, so the partner can't have
+more than (100 n - 180 i) / 80 shingles. Each entry of a list carries this limit, and both
+documents of a pair have to keep to the other's. A copy with too many edits to be similar to its
+original has its own new shingles in front, so it isn't compared with the other copies either.
+
 Only groups of linked documents are asked for, so a long list of near copies is not spelt
-out in pairs. In a few rounds, each list names a guide and each document is compared with
-the guide that it shares most lists with, if they are not in one group yet. The first
-guides are the documents that share most of their shingles, such as the original of many
-copies; a document that links with one has it as its home. After that, only documents of
-different groups are compared one by one. Jaccard distance is a metric: two documents can
-only link if the similarity of their homes is 0.4 or more, so where the homes are further
-apart this is left out. No link between groups is missed.
+out in pairs. First each list names a guide, the document with the fewest rare shingles, such as
+the original of many copies, and each document is compared with the guide that it shares most
+lists with. After that, only documents of different groups are compared one by one. No link
+between groups is missed.
 """
 
 from __future__ import annotations
@@ -37,10 +40,6 @@ from strata.llm.words import mix, shingle_sets
 SHINGLE_WORDS = 5
 #: Least similarity in hundredths.
 SIMILARITY = 80
-#: Least similarity of the homes of two documents that link: three distances of 0.2 add up to 0.6.
-HOME_SIMILARITY = 40
-#: Rounds in which documents are compared with guides before all pairs that are left.
-ROUNDS = 2
 #: Shingles known to be frequent; they only steer which lists count as long, not the result.
 FREQUENT = 1 << 16
 #: Ids of texts whose sets are compared that are broadcast at most; beyond that they are joined by a shuffle.
@@ -95,7 +94,7 @@ def frequent_shingles(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def _short_lists(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The shingles left when the T - 1 with the longest lists are set aside."""
+    """The shingles left when the T - 1 with the longest lists are set aside, rarest first."""
     needed = -(-SIMILARITY * len(shingles) // 100)
     at = np.searchsorted(frequent, shingles).clip(0, max(len(frequent) - 1, 0))
     known = frequent[at] == shingles if len(frequent) else np.zeros(len(shingles), bool)
@@ -149,7 +148,7 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         last = bool(kept[-1]) or told and rows.shape[1] == 1
         kept[0] &= not told
         held, told = rows[:, -1:], last
-        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in rows], names=["shingle", "set_id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in rows], names=["shingle", "set_id", "n", "most"])
 
 
 def _close_enough(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
@@ -210,6 +209,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame
     return stored(both.select("a", "b", "_a", "_b").mapInArrow(_reaching, "a bigint, b bigint"), "linked-sets")
 
 
+def _fit() -> Column:
+    """Whether two entries of a list, the second one's columns with `_`, can be the first shingle that a similar pair shares."""
+    return (F.col("_n") <= F.col("most")) & (F.col("n") <= F.col("_most")) & _sizes_allow("n", "_n", SIMILARITY)
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of near copies of every document, over any chain of links.
 
@@ -220,42 +224,28 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """
     docs = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("text"))
     marked = stored(_marked(docs, frequent_shingles(docs)), "short-lists")
-    lists = stored(marked.select(F.explode("short").alias("shingle"), "set_id", F.col("n_shingles").alias("n"))
+    most = (F.col("n") * 100 - F.col("place") * (100 + SIMILARITY)) / SIMILARITY
+    lists = stored(marked.select(F.posexplode("short").alias("place", "shingle"), "set_id", F.col("n_shingles").alias("n"))
+                   .select("shingle", "set_id", "n", F.floor(most).alias("most"))
                    .repartition("shingle").sortWithinPartitions("shingle", "set_id")
-                   .mapInArrow(_shared_lists, "shingle bigint, set_id bigint, n bigint"), "shared-lists")
+                   .mapInArrow(_shared_lists, "shingle bigint, set_id bigint, n bigint, most bigint"), "shared-lists")
     sketches = stored(marked.where("sketch IS NOT NULL").select("set_id", "n_shingles", "sketch", "_id")
                       .join(lists.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sketches")
 
-    links, homes, groups = None, None, None
-    # How large a part of its short lists a set shares with others, in thousandths.
-    sharing = lists.groupBy("set_id").agg((F.count(F.lit(1)) * 5000 / (F.first("n") + 5)).cast("long").alias("part"))
-    placed = stored(lists.join(sharing, "set_id").withColumn("group", F.col("set_id")), "placed-lists")
-    for turn in range(ROUNDS):
-        order = F.xxhash64("set_id", F.lit(turn)) if turn else F.col("part")
-        guides = placed.groupBy("shingle").agg(F.max(F.struct(order, "set_id", "n", "group")).alias("_guide"))
-        found = placed.join(guides, "shingle").where(F.col("group") != F.col("_guide.group")).withColumn("_n", F.col("_guide.n"))
-        companions = (found.where(_sizes_allow("n", "_n", SIMILARITY)).groupBy(F.col("set_id").alias("a"), F.col("_guide.set_id").alias("b"))
-                      .agg(F.count(F.lit(1)).alias("lists")))
-        best = _close_enough(companions, sketches, SIMILARITY).groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
-        new = _linked(stored(best, "companions"), docs, sketches)
-        homes = homes or new.select(F.col("a").alias("set_id"), F.col("b").alias("home"))
-        links = links.unionByName(new) if links else new
-        groups = stored(connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group")), "groups")
-        placed = stored(lists.join(sharing, "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")), "placed-lists")
-
-    placed = placed.join(homes, "set_id", "left").withColumn("home", F.coalesce("home", "set_id"))
+    guides = lists.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "set_id", "n", "most")).alias("_guide"))
+    guides = guides.select("shingle", F.col("_guide.set_id").alias("b"), F.col("_guide.n").alias("_n"), F.col("_guide.most").alias("_most"))
+    companions = (lists.join(guides, "shingle").where((F.col("set_id") != F.col("b")) & _fit())
+                  .groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("lists")))
+    best = _close_enough(companions, sketches, SIMILARITY).groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
+    links = _linked(stored(best, "companions"), docs, sketches)
+    groups = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+
+    placed = lists.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
     placed = stored(placed.join(mixed, "shingle", "left_semi"), "placed-lists")
-    by_home = placed.groupBy("shingle", "home", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    other = by_home.select("shingle", F.col("home").alias("b"), F.col("group").alias("_group"), F.col("least").alias("_least"), F.col("most").alias("_most"))
-    # Some document of one home has to be about as long as one of the other.
-    fits = (F.col("most") * 100 >= SIMILARITY * F.col("_least")) & (F.col("_most") * 100 >= SIMILARITY * F.col("least"))
-    near = by_home.withColumnRenamed("home", "a").join(other, "shingle").where((F.col("a") < F.col("b")) & (F.col("group") != F.col("_group")) & fits).select("a", "b").distinct()
-    near = stored(_close_enough(near, sketches, HOME_SIMILARITY), "near-homes")
-    mine = placed.join(near.withColumnRenamed("a", "home"), "home").select("shingle", F.col("set_id").alias("_x"), "n", "b")
-    theirs = placed.select("shingle", F.col("set_id").alias("_y"), F.col("n").alias("_n"), F.col("home").alias("b"))
-    rest = (mine.join(theirs, ["shingle", "b"]).where(_sizes_allow("n", "_n", SIMILARITY))
-            .select(F.col("_x").alias("a"), F.col("_y").alias("b")).distinct())
+    other = placed.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("_n"), F.col("most").alias("_most"), F.col("group").alias("_group"))
+    rest = (placed.join(other, "shingle").where((F.col("set_id") < F.col("b")) & (F.col("group") != F.col("_group")) & _fit())
+            .select(F.col("set_id").alias("a"), "b").distinct())
     links = links.unionByName(_linked(stored(_close_enough(rest, sketches, SIMILARITY), "near-sets"), docs, sketches))
     groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
 
