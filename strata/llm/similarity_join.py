@@ -26,6 +26,7 @@ between groups is missed.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,27 +69,30 @@ def _differing_bits(a: bytes, b: bytes) -> int:
     return (long ^ int.from_bytes(a, "little")).bit_count()
 
 
+def _often_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that several of a task's texts share, with counts; texts are hashed in smaller parts than they are counted in."""
+    known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in in_slices(batches, "text", 1 << 24, 10_000):
+        sets = (shingle_sets(part.column(0), SHINGLE_WORDS) for part in in_slices(iter([batch]), "text"))
+        values = np.sort(np.concatenate([known[:0], *itertools.chain.from_iterable(sets)]))
+        starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[:len(values)])
+        times = np.diff(np.append(starts, len(values)))
+        often = times > 1
+        both = np.concatenate([known, values[starts[often]]])
+        order = np.argsort(both, kind="stable")
+        both, times = both[order], np.concatenate([counts, times[often]])[order]
+        starts = np.flatnonzero(np.concatenate(([True], both[1:] != both[:-1]))[:len(both)])
+        known, counts = both[starts], np.add.reduceat(times, starts) if len(starts) else times[:0]
+        if len(known) > FREQUENT:
+            kept = np.argpartition(-counts, FREQUENT)[:FREQUENT]
+            known, counts = known[kept], counts[kept]
+    top = np.argsort(-counts, kind="stable")[:FREQUENT // 4]
+    yield pa.RecordBatch.from_arrays([pa.array(known[top].astype(np.int64)), pa.array(counts[top])], names=["shingle", "n"])
+
+
 def frequent_shingles(docs: DataFrame, text: str = "text") -> np.ndarray:
     """About FREQUENT shingles that many documents share, the most frequent first."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in in_slices(batches, text, 1 << 24, 10_000):
-            values = np.sort(np.concatenate([known[:0], *shingle_sets(batch.column(0), SHINGLE_WORDS)]))
-            starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[:len(values)])
-            times = np.diff(np.append(starts, len(values)))
-            often = times > 1
-            both = np.concatenate([known, values[starts[often]]])
-            order = np.argsort(both, kind="stable")
-            both, times = both[order], np.concatenate([counts, times[often]])[order]
-            starts = np.flatnonzero(np.concatenate(([True], both[1:] != both[:-1]))[:len(both)])
-            known, counts = both[starts], np.add.reduceat(times, starts) if len(starts) else times[:0]
-            if len(known) > FREQUENT:
-                kept = np.argpartition(-counts, FREQUENT)[:FREQUENT]
-                known, counts = known[kept], counts[kept]
-        top = np.argsort(-counts, kind="stable")[:FREQUENT // 4]
-        yield pa.RecordBatch.from_arrays([pa.array(known[top].astype(np.int64)), pa.array(counts[top])], names=["shingle", "n"])
-
-    rows = (docs.select(text).mapInArrow(counted, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = (docs.select(F.col(text).alias("text")).mapInArrow(_often_shared, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").collect())
     return np.array([row.shingle for row in rows], dtype=np.int64).view(np.uint64)
 

@@ -8,6 +8,7 @@ import tracemalloc
 import pyarrow as pa
 
 from strata.llm.mixing import with_word_counts
+from strata.llm.similarity_join import _often_shared
 from strata.llm.toxicity import train_toxicity_model
 from strata.llm.words import hashed_words
 
@@ -26,6 +27,11 @@ def test_hashing_words_takes_a_few_times_the_text():
     assert peak_of(lambda: hashed_words(pa.array([text]))) < 12 * len(text)
 
 
+def test_counting_shingles_takes_a_few_times_the_texts():
+    texts = pa.record_batch({"text": [f"text {i} has some words " * 500 for i in range(1_300)]})
+    assert peak_of(lambda: list(_often_shared(iter([texts])))) < 5 * texts.nbytes
+
+
 def test_words_have_the_same_hash_wherever_they_stand():
     long = "x" * 600_000  # longer than what is hashed at a time
     words = hashed_words(pa.array([f"{long} one " + "two " * 300_000 + f"one {long}", None, "one"]))
