@@ -19,8 +19,7 @@ VOCABULARY = 1 << 16
 BLOCK_IDS = 2_048
 #: Blocks coded side by side, which share a table of id frequencies.
 LANES = 2_048
-_TOTAL = 30                       # bits of the probability scale
-_LOW, _TOP = np.int64(1) << np.int64(44), np.int64(44)
+_LOW, _TOP = 1 << 32, 32           # a span has 33 to 48 bits and gives up 16 at a time
 _COUNTS = 20                      # bits of the sum of frequencies
 _SLOTS = 10                       # bits of a context table
 _SEGMENT = "<III"  # blocks, bytes and crc32 of the frequency table
@@ -31,64 +30,62 @@ class _Mixer:
     """What a block's coder knows after each id, for all lanes."""
 
     def __init__(self, lanes: int, frequencies: np.ndarray):
-        self.lane = np.arange(lanes)
+        self.first_slot, self.first_kind = np.arange(lanes) << _SLOTS, np.arange(lanes) << 2
         seen = np.concatenate(([0], np.cumsum(frequencies > 0)))
         counts = np.concatenate(([0], np.cumsum(frequencies)))
         # Frequencies add up to a power of two, and every id that occurs keeps a part of it.
         self.cumulative = counts * ((1 << _COUNTS) - seen[-1]) // counts[-1] + seen
+        self.sizes = np.diff(self.cumulative)
         self.known = [np.zeros(lanes << _SLOTS, np.int32) for _ in range(2)]  # an id and two bits of trust in it
         self.right = [np.full(lanes * 4, 400, np.int64) for _ in range(2)]
         self.last = np.zeros((2, lanes), np.int64)
 
     def ids_by_place(self) -> np.ndarray:
-        return np.repeat(np.arange(VOCABULARY, dtype=np.uint16), np.diff(self.cumulative))
+        return np.repeat(np.arange(VOCABULARY, dtype=np.uint16), self.sizes)
 
-    def predict(self, n: int) -> None:
-        """Guessed ids and their shares of the scale for the first n lanes."""
-        one, two, lane = self.last[0, :n] * 40503, self.last[1, :n] * 30011, self.lane[:n]
-        base, mask = lane << _SLOTS, (1 << _SLOTS) - 1
+    def predict(self, span: np.ndarray) -> None:
+        """Guesses the ids of the first lanes and divides their spans: a part for each guess, the rest by frequency."""
+        n = len(span)
+        one, two, base, mask = self.last[0, :n] * 40503, self.last[1, :n] * 30011, self.first_slot[:n], (1 << _SLOTS) - 1
         self.slots = [base | (one >> 4 & mask), base | ((one ^ two) >> 3 & mask)]
         entries = [known.take(slots) for known, slots in zip(self.known, self.slots)]
         self.trust = [entry & 3 for entry in entries]
         self.guess = [entry >> 2 for entry in entries]
-        self.kinds = [lane << 2 | trust for trust in self.trust]
+        self.kinds = [self.first_kind[:n] + trust for trust in self.trust]
         self.hits = [right.take(kinds) for right, kinds in zip(self.right, self.kinds)]
-        share_two = self.hits[1] << (_TOTAL - 12)
-        left = (1 << _TOTAL) - share_two
-        share_one = (left >> 12) * self.hits[0]
-        self.shares = [share_one, share_two]
-        self.rest = left - share_one
+        part_two = (span >> 12) * self.hits[1]
+        left = span - part_two
+        part_one = (left >> 12) * self.hits[0]
+        self.parts = [part_one, part_two]
+        self.guessed = part_one + part_two
+        self.unit = span - self.guessed >> _COUNTS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length of the ids' parts of the scale."""
-        start = self.rest * self.cumulative.take(ids) >> _COUNTS
-        length = (self.rest * self.cumulative.take(ids + 1) >> _COUNTS) - start
-        for guess, share in zip(self.guess, self.shares):
-            start += share * (guess < ids)
-            length += share * (guess == ids)
+        """Start and length of the ids' parts of the spans."""
+        one, two = self.hit = [guess == ids for guess in self.guess]
+        start = self.guessed + self.unit * self.cumulative.take(ids)
+        length = self.unit * self.sizes.take(ids)
+        hit = np.flatnonzero(one | two)
+        one, two, part_one, part_two = (x.take(hit) for x in (one, two, *self.parts))
+        start[hit] = part_two * ~two
+        length[hit] = part_one * one + part_two * two  # both, side by side, if the guesses agree
         return start, length
 
-    def find(self, value: np.ndarray, by_place: np.ndarray) -> np.ndarray:
-        """The ids whose parts of the scale hold the values."""
-        inner, guessed = value, []
-        for guess, share in zip(self.guess, self.shares):
-            start, length = self.interval(guess)
-            behind = value >= start + length
-            inner = inner - share * behind
-            guessed.append((value >= start) & ~behind)
-        place = ((inner + 1 << _COUNTS) - 1) // self.rest
-        ids = by_place.take(place, mode="clip").astype(np.int64)
-        for guess, hit in zip(self.guess, guessed):
-            np.copyto(ids, guess, where=hit)
+    def find(self, ahead: np.ndarray, by_place: np.ndarray) -> np.ndarray:
+        """The ids whose parts of the spans hold the values."""
+        # Quotients have 20 bits and divisors at most 28, so floating point gives them exactly.
+        ids = by_place.take(((ahead - self.guessed) / self.unit).astype(np.int64), mode="clip").astype(np.int64)
+        np.copyto(ids, self.guess[0], where=ahead < self.guessed)
+        np.copyto(ids, self.guess[1], where=ahead < self.parts[1])
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        for k in (0, 1):
-            hit = self.guess[k] == ids
+        """Takes in the ids that `interval` was called with."""
+        n, entry = len(ids), ids.astype(np.int32) << 2
+        for k, hit in enumerate(self.hit):
             # Moves towards a share that leaves room for other ids.
             self.right[k][self.kinds[k]] = self.hits[k] + (hit * 3640 + 40 - self.hits[k] >> 5)
-            self.known[k][self.slots[k]] = ids << 2 | np.minimum(self.trust[k] + 1, 3) * hit
+            self.known[k][self.slots[k]] = entry | np.minimum(self.trust[k] + 1, 3) * hit
         self.last[1, :n] = self.last[0, :n]
         self.last[0, :n] = ids
 
@@ -111,7 +108,7 @@ def _segment(ids: np.ndarray) -> bytes:
     last = len(ids) - (lanes - 1) * BLOCK_IDS
     frequencies = np.bincount(ids, minlength=VOCABULARY)
     mixer = _Mixer(lanes, frequencies)
-    low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 60, np.int64)
+    low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48, np.int64)
     # Lanes advance about evenly, so what a step writes lies close together.
     digits, used = np.zeros((2 * longest + 8, lanes), np.int32), np.zeros(lanes, np.int64)
 
@@ -123,12 +120,10 @@ def _segment(ids: np.ndarray) -> bytes:
 
     for t in range(longest):
         n = lanes if t < last else lanes - 1
-        mixer.predict(n)
+        mixer.predict(span[:n])
         now = steps[t, :n].astype(np.int64)
-        start, length = mixer.interval(now)
-        unit = span[:n] >> _TOTAL
-        low[:n] += unit * start
-        span[:n] = unit * length
+        start, span[:n] = mixer.interval(now)
+        low[:n] += start
         for _ in range(2):
             short = np.flatnonzero(span[:n] < _LOW)
             if not len(short):
@@ -136,7 +131,7 @@ def _segment(ids: np.ndarray) -> bytes:
             shift(short)
             span[short] <<= 16
         mixer.learn(now)
-    for _ in range(4):
+    for _ in range(3):
         shift(np.arange(lanes))
     digits = digits[:used.max()]  # the rest was never touched and takes no memory
     for k in range(len(digits) - 1, 0, -1):
@@ -183,29 +178,24 @@ def _decoded(blocks: list[tuple], frequencies: np.ndarray) -> list[np.ndarray]:
     codes = np.ascontiguousarray(codes.T)
     mixer = _Mixer(lanes, frequencies)
     by_place = mixer.ids_by_place()
-    span, ahead_at = np.full(lanes, 1 << 60, np.int64), np.full(lanes, 4)
-    # 60 bits of code are in view: three digits and 12 bits of a fourth, whose rest is spare.
-    first = codes[:4].astype(np.int64)
-    ahead = (first[0] << 44) | (first[1] << 28) | (first[2] << 12) | (first[3] >> 4)
-    spare, spare_bits = first[3] & 15, 4
+    # Three digits of code are in view.
+    span, ahead_at = np.full(lanes, 1 << 48, np.int64), np.full(lanes, 3)
+    first = codes[:3].astype(np.int64)
+    ahead = (first[0] << 32) | (first[1] << 16) | first[2]
     out = np.zeros((max(lengths), lanes), np.uint16)
     for t in range(len(out)):
         n = lanes if t < lengths[-1] else lanes - 1
-        mixer.predict(n)
-        unit = span[:n] >> _TOTAL
-        ids = mixer.find(np.minimum(ahead[:n] // unit, (1 << _TOTAL) - 1), by_place)
-        start, length = mixer.interval(ids)
-        ahead[:n] -= unit * start
-        span[:n] = unit * length
+        mixer.predict(span[:n])
+        ids = mixer.find(ahead[:n], by_place)
+        start, span[:n] = mixer.interval(ids)
+        ahead[:n] -= start
         for _ in range(2):
             short = np.flatnonzero(span[:n] < _LOW)
             if not len(short):
                 break
             span[short] <<= 16
             at = ahead_at.take(short)
-            fresh = codes[at, short].astype(np.int64)
-            ahead[short] = ahead.take(short) << 16 | spare.take(short) << 12 | fresh >> spare_bits
-            spare[short] = fresh & 15
+            ahead[short] = ahead.take(short) << 16 | codes[at, short]
             ahead_at[short] = at + 1
         out[t, :n] = ids
         mixer.learn(ids)

@@ -7,6 +7,7 @@ files of finished tasks in order.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import uuid
@@ -28,20 +29,38 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 #: Ids in a file before the next one begins.
 FILE_IDS = 1 << 22
-#: Pieces of text whose ids a task remembers.
-KNOWN_PIECES = 500_000
+#: Pieces of text whose ids a process remembers.
+KNOWN_PIECES = 1_000_000
 #: Text that is tokenised together.
 SLICE_BYTES = 1 << 22
 #: Tasks that read files at most; each reads several beyond that.
 MOST_TASKS = 20_000
-_MAGIC = b"STRATOK1"
+_MAGIC = b"STRATOK2"
 _SIZES = "<II"
 _CHUNK_BYTES, _GROUP = 1 << 11, 128
 _BLANKS = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
+_LETTERS = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+#: First bytes of two-byte characters that are all letters, but for the two signs among those of 0xC3.
+_LETTER_PAIRS = np.isin(np.arange(256), [*range(0xC3, 0xCA), 0xD0, 0xD1])
+#: Characters that end a run of letters and occur in no special token.
+_MARKS = np.isin(np.arange(256), [*b"\n.,;:!?)'\""])
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Places of single blanks between two other characters, where this vocabulary's pre-tokeniser always cuts.
+    """Places where this vocabulary's pre-tokeniser always cuts: single blanks between words, and marks after letters."""
+    return np.concatenate([_blank_cuts(data), _mark_cuts(data)])
+
+
+def _mark_cuts(data: np.ndarray) -> np.ndarray:
+    """Places of marks right after a letter; behind rarer letters a cut may be missing."""
+    at = np.flatnonzero(_MARKS[data[2:]]) + 2
+    last, first = data[at - 1], data[at - 2]
+    sign = (first == 0xC3) & ((last == 0x97) | (last == 0xB7))
+    return at[_LETTERS[last] | (last >= 0x80) & _LETTER_PAIRS[first] & ~sign]
+
+
+def _blank_cuts(data: np.ndarray) -> np.ndarray:
+    """Places of single blanks between two other characters.
 
     Characters that share their first bytes with wide blanks are taken for blanks: a cut may be missing.
     """
@@ -79,7 +98,8 @@ class _Encoder:
                 for found in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
     def _learn(self, pieces: pa.Array, inner: np.ndarray) -> np.ndarray:
-        """Adds pieces and returns their places. Inner ones have cuts on both sides, so they are tokenised many in a row."""
+        """Adds pieces and returns their places. Inner ones start with a blank and have cuts on both sides, so they are
+        tokenised many in a row."""
         row, rest = pieces.filter(pa.array(inner)), pieces.filter(pa.array(~inner))
         data, ends = text_bytes(row)
         stops = np.unique(np.searchsorted(ends, np.append(np.arange(0, len(data), _CHUNK_BYTES), len(data))))
@@ -91,9 +111,10 @@ class _Encoder:
             raise ValueError("the vocabulary has tokens that reach over a blank between words")
         alone = self._encoded(rest.to_pylist())
         added = len(self.known) + np.where(inner, np.cumsum(inner) - 1, len(row) + np.cumsum(~inner) - 1)
-        self.known = pa.concat_arrays([self.known, row, rest])
-        self.ids = np.concatenate([self.ids, ids, *alone])
-        self.counts = np.concatenate([self.counts, np.diff(places), np.array([len(x) for x in alone], np.int64)])
+        # All or none are replaced, as a process's next task goes on with them.
+        self.known, self.ids, self.counts = (
+            pa.concat_arrays([self.known, row, rest]), np.concatenate([self.ids, ids, *alone]),
+            np.concatenate([self.counts, np.diff(places), np.array([len(x) for x in alone], np.int64)]))
         return added
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +127,7 @@ class _Encoder:
         coded = pieces.dictionary_encode()
         which, found = coded.indices.to_numpy(), coded.dictionary
         inner = np.zeros(len(found), bool)
-        inner[which[~(border[1:] | border[:-1])]] = True
+        inner[which[~(border[1:] | border[:-1]) & (data[ends[:-1]] == 0x20)]] = True
         if len(self.known) > KNOWN_PIECES:
             self._forget()
         at = pc.index_in(found, value_set=self.known)
@@ -127,6 +148,12 @@ class _Encoder:
         return out, lengths
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> _Encoder:
+    """A process's encoder: its next tasks need not tokenise again what is known."""
+    return _Encoder(path, end_id)
+
+
 def _file_bytes(names: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     docs = zlib.compress(np.array([names, lengths], dtype="<i8").tobytes(), 1)
     return _MAGIC + struct.pack(_SIZES, len(names), len(docs)) + docs + encode_ids(ids)
@@ -135,7 +162,7 @@ def _file_bytes(names: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> byte
 def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document ids, their numbers of token ids, and all token ids of a file."""
     if data[:8] != _MAGIC:
-        raise ValueError("not a token file")
+        raise ValueError("not a token file of this format")
     _, size = struct.unpack_from(_SIZES, data, 8)
     docs = np.frombuffer(zlib.decompress(data[16:16 + size]), "<i8").reshape(2, -1)
     return docs[0], docs[1], decode_ids(data[16 + size:])
@@ -150,7 +177,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_colu
     text has the end id alone.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, parts = _Encoder(tokenizer_path, end_id), []
+        encode, parts = _encoder(tokenizer_path, end_id), []
         system, path = FileSystem.from_uri(folder)
 
         def closed() -> pa.RecordBatch:

@@ -24,3 +24,22 @@ def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
             assert ids[at:at + length].tolist() == encode.tokenizer.encode(text or "", add_special_tokens=False).ids + [0], text
             at += length
         assert at == len(ids)
+
+
+def test_marks_after_letters_give_the_ids_of_whole_texts():
+    """Made-up texts of letters, signs that look like letters in UTF-8, and marks."""
+    encode = token_files._Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), 0)
+    random.seed(2)
+    parts = [*"aZéÿ×÷ɏыѿ҂日»’9|", "e\u0301", *"\n.,;:!?)'\"", "'s", "'ll", " ", " ", "  ", "<|endoftext|>"]
+    texts = ["".join(random.choices(parts, k=random.randrange(1, 25))) for _ in range(3000)]
+    ids, lengths = encode(pa.array(texts))
+    expected = [encode.tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts]
+    assert lengths.tolist() == [len(own) for own in expected]
+    assert ids.tolist() == [i for own in expected for i in own]
+
+
+def test_a_word_is_tokenised_once_whatever_mark_follows():
+    encode = token_files._Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), 0)
+    words = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    encode(pa.array(["start " + " ".join(word + mark for word in words for mark in ".,;:!?") + " end"]))
+    assert len(encode.known) == len(words) + len(".,;:!?") + len(["start", " end"])
